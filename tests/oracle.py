@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["user_behavior", "sensor_readings", "sensor_lines", "event_lines", "kafka_records",
@@ -23,20 +25,34 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """Canonical form of a value so Spark and DuckDB results compare equal."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return round(float(v), 6)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        t = pd.Timestamp(v)
+        return t.tz_convert(None) if t.tzinfo else t
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
+            return tuple(sorted(zip((_norm(k) for k in v["key"]), (_norm(x) for x in v["value"]))))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not isinstance(v, str):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
+        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v):
+            return tuple(sorted((_norm(a), _norm(b)) for a, b in v))
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
