@@ -49,3 +49,52 @@ def strict_datetime(text) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` naming a real UTC calendar time, or null."""
     t = _c(text)
     return F.when(t.rlike(DATETIME_TEXT), F.try_to_timestamp(t, F.lit(DATETIME_PATTERN)))
+
+
+# --- JSON ------------------------------------------------------------------------------
+
+def json_value(text) -> Column:
+    """The text parsed as one JSON value (a variant), or null when it is not JSON."""
+    return F.try_parse_json(_c(text))
+
+
+def is_json_object(text, value: Column) -> Column:
+    """True when ``text`` is exactly one JSON object (white space around it allowed).
+
+    The parser stops after the first complete value, so the closing brace must
+    also be the last non-blank character of the text.
+    """
+    t = strip_ws(text)
+    return (value.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
+            & t.endswith("}"))
+
+
+def json_type(value: Column, field_name: str) -> Column:
+    """The JSON type of an object field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, ..."""
+    return F.schema_of_variant(F.try_variant_get(value, f"$.{field_name}", "variant"))
+
+
+def json_string(value: Column, field_name: str) -> Column:
+    """An object field when it is a JSON string, else null."""
+    return F.when(json_type(value, field_name) == "STRING",
+                  F.try_variant_get(value, f"$.{field_name}", "string"))
+
+
+def json_int(value: Column, field_name: str) -> Column:
+    """An object field as a 32-bit integer.
+
+    A JSON integer keeps its value; a string of optional sign and digits is
+    read as that integer; a number with a fraction or exponent is truncated
+    toward zero; anything else, or a value outside the 32-bit range, is null.
+    """
+    kind = json_type(value, field_name)
+    path = f"$.{field_name}"
+    as_text = F.try_variant_get(value, path, "string")
+    integral = F.try_variant_get(value, path, "bigint").try_cast("int")
+    from_text = F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("int"))
+    from_decimal = F.regexp_extract(as_text, r"^(-?[0-9]+)", 1).try_cast("int")
+    from_double = F.try_variant_get(value, path, "double").try_cast("int")
+    return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), integral)
+            .when(kind == "STRING", from_text)
+            .when(kind.startswith("DECIMAL"), from_decimal)
+            .when(kind.isin("DOUBLE", "FLOAT"), from_double))

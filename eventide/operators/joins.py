@@ -1,0 +1,23 @@
+"""Joins with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
+                           max_rows: int = 1_000_000) -> DataFrame:
+    """Join, broadcasting ``small`` only when its row count is proven below ``max_rows``.
+
+    Beyond the bound the join is left to the planner (a shuffle join), so the
+    result is the same either way and no executor is handed an unbounded table.
+    """
+    if fits(small, max_rows):
+        return large.join(F.broadcast(small), on, how)
+    return large.join(small, on, how)
