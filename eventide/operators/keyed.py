@@ -1,0 +1,123 @@
+"""Per-key processing with state and timers over a table.
+
+Rows are hash-partitioned by key and sorted by (key, order) within each
+partition; a pandas iterator then walks the partition batch by batch, carrying
+one key's state across batch boundaries.  Memory per task is one Arrow batch
+plus the state of the current key, however many rows a key has.
+
+A :class:`KeyedProcessor` sees each row of a key in order.  Timers are due
+times on a per-key clock column: before a row with clock ``c`` every timer due
+at or before ``c`` fires (``on_timer``), and after a key's last row all
+remaining timers fire in due order (end of input).  This is the batch form of
+a keyed process function; the streaming form runs the same processor inside
+``transformWithStateInPandas``.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+class Timers:
+    """Pending due times of one key."""
+
+    def __init__(self):
+        self._heap: list[int] = []
+        self._deleted: dict[int, int] = {}
+
+    def register(self, due: int) -> None:
+        heapq.heappush(self._heap, int(due))
+
+    def delete(self, due: int) -> None:
+        self._deleted[int(due)] = self._deleted.get(int(due), 0) + 1
+
+    def pop_due(self, clock: int | None) -> int | None:
+        """Remove and return the earliest timer due at or before ``clock`` (all if None)."""
+        while self._heap:
+            due = self._heap[0]
+            if self._deleted.get(due):
+                heapq.heappop(self._heap)
+                self._deleted[due] -= 1
+                continue
+            if clock is not None and due > clock:
+                return None
+            return heapq.heappop(self._heap)
+        return None
+
+
+class KeyedProcessor:
+    """User logic for one key at a time.  Subclasses override the hooks."""
+
+    def initial_state(self, key):
+        return None
+
+    def on_row(self, key, clock, row, state, timers: Timers, emit):
+        """Handle one row; return the new state."""
+        return state
+
+    def on_timer(self, key, due, state, timers: Timers, emit):
+        """Handle a timer that became due; return the new state."""
+        return state
+
+
+def _run(processor: KeyedProcessor, key_cols: list[str], clock_col: str,
+         out_cols: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur_key, state, timers = None, None, None
+        started = False
+        out: list[tuple] = []
+        emit = out.append
+
+        def finish():
+            nonlocal state
+            while True:
+                due = timers.pop_due(None)
+                if due is None:
+                    return
+                state = processor.on_timer(cur_key, due, state, timers, emit)
+
+        for pdf in batches:
+            keys = pdf[key_cols].itertuples(index=False, name=None)
+            clocks = pdf[clock_col].to_numpy()
+            rows = pdf.itertuples(index=False)
+            for k, c, row in zip(keys, clocks, rows):
+                k = k if len(key_cols) > 1 else k[0]
+                if not started or k != cur_key:
+                    if started:
+                        finish()
+                    cur_key, started = k, True
+                    state, timers = processor.initial_state(k), Timers()
+                c = int(c)
+                while True:
+                    due = timers.pop_due(c)
+                    if due is None:
+                        break
+                    state = processor.on_timer(cur_key, due, state, timers, emit)
+                state = processor.on_row(cur_key, c, row, state, timers, emit)
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+                out.clear()
+        if started:
+            finish()
+        if out:
+            yield pd.DataFrame(out, columns=out_cols)
+    return run
+
+
+def keyed_process(df: DataFrame, keys: list[str] | str, order: list[str], clock: str,
+                  processor: KeyedProcessor, schema: T.StructType | str) -> DataFrame:
+    """Run ``processor`` over each key's rows in ``order``; returns what it emits.
+
+    ``clock`` is a non-decreasing integral column within a key that drives the
+    timers.  Output rows are tuples matching ``schema``.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    clustered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return clustered.mapInPandas(_run(processor, keys, clock, schema.fieldNames()), schema)

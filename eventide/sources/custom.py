@@ -1,0 +1,122 @@
+"""User-defined connectors on Spark's Python data source API.
+
+* ``eventide_rowgroups`` -- reads Parquet files with one input partition per
+  row group, so each reader task opens only its own slice of a file.
+* ``eventide_jsonl``     -- a sink that hands every task's rows to user-visible
+  JSON-lines files, committed atomically by the driver after all tasks succeed.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter,
+                                    InputPartition, WriterCommitMessage)
+
+
+@dataclass
+class RowGroup(InputPartition):
+    path: str
+    index: int
+
+
+def _parquet_files(path: str) -> list[str]:
+    if os.path.isfile(path):
+        return [path]
+    out = []
+    for root, _, files in os.walk(path):
+        out += [os.path.join(root, f) for f in sorted(files)
+                if f.endswith(".parquet") and not f.startswith(("_", "."))]
+    return sorted(out)
+
+
+class RowGroupReader(DataSourceReader):
+    def __init__(self, path: str, columns: list[str]):
+        self.path, self.columns = path, columns
+
+    def partitions(self):
+        import pyarrow.parquet as pq
+        parts = []
+        for f in _parquet_files(self.path):
+            n = pq.ParquetFile(f).metadata.num_row_groups
+            parts += [RowGroup(f, i) for i in range(n)]
+        return parts
+
+    def read(self, partition: RowGroup):
+        import pyarrow.parquet as pq
+        table = pq.ParquetFile(partition.path).read_row_group(partition.index,
+                                                              columns=self.columns)
+        yield from table.to_batches()
+
+
+class RowGroupSource(DataSource):
+    """``spark.read.format("eventide_rowgroups").schema(ddl).load(path)``."""
+
+    @classmethod
+    def name(cls):
+        return "eventide_rowgroups"
+
+    def schema(self):
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+        first = _parquet_files(self.options["path"])[0]
+        return from_arrow_schema(pq.read_schema(first))
+
+    def reader(self, schema):
+        return RowGroupReader(self.options["path"], schema.fieldNames())
+
+
+@dataclass
+class WrittenFile(WriterCommitMessage):
+    temp: str
+    final: str
+
+
+class JsonLinesWriter(DataSourceWriter):
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, iterator):
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        os.makedirs(self.path, exist_ok=True)
+        name = f"part-{part:05d}-{uuid.uuid4().hex[:8]}.jsonl"
+        temp = os.path.join(self.path, f".{name}.inprogress")
+        with open(temp, "w", encoding="utf-8") as fh:
+            for row in iterator:
+                fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        return WrittenFile(temp, os.path.join(self.path, name))
+
+    def commit(self, messages):
+        for m in messages:
+            if m is not None:
+                os.replace(m.temp, m.final)
+        with open(os.path.join(self.path, "_SUCCESS"), "w"):
+            pass
+
+    def abort(self, messages):
+        for m in messages:
+            if m is not None and os.path.exists(m.temp):
+                os.remove(m.temp)
+
+
+class JsonLinesSink(DataSource):
+    """``df.write.format("eventide_jsonl").mode("append").save(path)``."""
+
+    @classmethod
+    def name(cls):
+        return "eventide_jsonl"
+
+    def writer(self, schema, overwrite):
+        return JsonLinesWriter(self.options["path"])
+
+
+def register(spark: SparkSession) -> None:
+    """Make both connectors available to ``spark.read``/``df.write`` by name."""
+    spark.dataSource.register(RowGroupSource)
+    spark.dataSource.register(JsonLinesSink)
