@@ -124,3 +124,25 @@ SELECT a.seq, a.name, a."timestamp", s.b_marks, s.b_latest_timestamp
 FROM marks_a a LEFT JOIN (SELECT name, count(*) AS b_marks, max("timestamp") AS b_latest_timestamp
                           FROM marks_b GROUP BY name) s ON a.name = s.name
 """
+
+
+def window_join_dropping_late(a: DataFrame, b: DataFrame, size_ms: int = JOIN_WINDOW_MS,
+                              delay_ms: int = 1_000, **scan) -> DataFrame:
+    """The window join with rows behind the joint watermark left out.
+
+    Before each row (in the shared ``seq`` order) each side's watermark is its
+    largest earlier time minus ``delay_ms``; the joint watermark is the smaller
+    of the two and exists once both sides have a row.  A row is late when the
+    joint watermark reaches its window's last millisecond.  This is the batch
+    form of the streaming join.
+    """
+    both = (a.select("seq", "name", "timestamp", F.lit("a").alias("side"))
+            .unionByName(b.select("seq", "name", "timestamp", F.lit("b").alias("side"))))
+    s = prefix_scan(both, "seq", [
+        Agg("ba", "max", F.when(F.col("side") == "a", F.col("timestamp"))),
+        Agg("bb", "max", F.when(F.col("side") == "b", F.col("timestamp")))], exclusive=True, **scan)
+    wm = F.least("ba", "bb") - delay_ms
+    end = window_start("timestamp", size_ms) + size_ms
+    live = s.where(F.col("ba").isNull() | F.col("bb").isNull() | (wm < end - 1))
+    return window_join(live.where(F.col("side") == "a").drop("side"),
+                       live.where(F.col("side") == "b").drop("side"), size_ms)
