@@ -414,3 +414,9 @@ o AS (SELECT *, row_number() OVER (PARTITION BY id, window_end
                                    ORDER BY temperature, received_ms, seq) AS rn FROM r)
 SELECT id, window_end, seq, "timestamp", temperature FROM o WHERE rn = 1
 """
+
+SENSOR_LABELLED_LINES_SQL = f"""
+SELECT 'result> (' || id || ',' || CAST(min_timestamp AS VARCHAR) || ','
+       || CAST(min_temperature AS VARCHAR) || ')' AS line
+FROM ({SENSOR_WINDOW_MIN_SQL})
+"""
