@@ -132,9 +132,16 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
         carry_exprs.append(e.alias(carry[a.name]))
     carry_df = seg.select(*keys, bkt, *carry_exprs)
 
-    # 4. join the carry back; the unkeyed table has `buckets` rows at most
+    # 4. join the carry back (null keys form a group, so keys match null-safely);
+    #    the unkeyed carry table has `buckets` rows at most and is broadcast
     if keys:
-        joined = base.join(carry_df, on=[*keys, bkt], how="left")
+        renamed = carry_df.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
+                                  F.col(bkt).alias("__cb"), *[F.col(c) for c in carry.values()])
+        cond = F.col(bkt) == F.col("__cb")
+        for i, k in enumerate(keys):
+            cond = cond & base[k].eqNullSafe(F.col(f"__key{i}"))
+        joined = base.join(renamed, cond, "left").drop(
+            "__cb", *[f"__key{i}" for i in range(len(keys))])
     else:
         joined = base.join(F.broadcast(carry_df), on=[bkt], how="left")
 
