@@ -7,7 +7,7 @@ turning them into nulls.  All checks are built-in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and base-10 digits.
@@ -61,12 +61,13 @@ def json_value(text) -> Column:
 def is_json_object(text, value: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space around it allowed).
 
-    The parser stops after the first complete value, so the closing brace must
-    also be the last non-blank character of the text.
+    ``value`` is the parsed text; a JSON value whose text starts with ``{`` is
+    an object.  The parser stops after the first complete value, so the
+    closing brace must also be the last non-blank character.  Both checks look
+    at the text only, which is far cheaper than inspecting the parsed value.
     """
     t = strip_ws(text)
-    return (value.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
-            & t.endswith("}"))
+    return value.isNotNull() & t.startswith("{") & t.endswith("}")
 
 
 def json_type(value: Column, field_name: str) -> Column:
@@ -98,3 +99,17 @@ def json_int(value: Column, field_name: str) -> Column:
             .when(kind == "STRING", from_text)
             .when(kind.startswith("DECIMAL"), from_decimal)
             .when(kind.isin("DOUBLE", "FLOAT"), from_double))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-element generator.
+
+    The optimizer pushes a filter on a derived column down to the scan by
+    copying the column's expression into the filter; for an expensive parse
+    that means parsing each row once per reference.  Predicates on a
+    generator's output cannot move below it, so a filter applied after this
+    reads the computed columns instead.  The generator itself is a cheap,
+    code-generated pass-through.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -57,10 +57,17 @@ def _default_parallelism(df: DataFrame) -> int:
         return 8
 
 
+def order_bounds(df: DataFrame, column: str) -> tuple:
+    """``(min, max, rows)`` of an order column: one small aggregate over one column."""
+    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    return stats["lo"], stats["hi"], stats["n"]
+
+
 def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
                 keys: list[str] | str | None = None, exclusive: bool = False,
                 rows_per_bucket: int = 2_000_000, min_buckets: int | None = None,
-                max_buckets: int = 50_000) -> DataFrame:
+                max_buckets: int = 50_000, bounds: tuple | None = None) -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
     ``order`` lists the columns that order rows within a key; the first must be
@@ -69,6 +76,10 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
     (the value "before" the row), otherwise the row itself is included.
     A running ``sum``/``max``/``min``/``last``/``first`` is null while no
     non-null value has been seen; ``count`` starts at 0.
+
+    ``bounds`` may give ``(lo, hi, rows)`` of the first order column, taken
+    for instance from the raw table before an expensive parse or filter; any
+    range covering the rows is correct, it only shapes the buckets.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = [keys] if isinstance(keys, str) else list(keys or [])
@@ -79,9 +90,9 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
     if min_buckets is None:
         min_buckets = _default_parallelism(df)
 
-    stats = df.agg(F.min(o0).alias("lo"), F.max(o0).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    if bounds is None:
+        bounds = order_bounds(df, o0)
+    lo, hi, n = bounds
     if n == 0 or lo is None:
         lo, hi = 0, 0
     buckets = bucket_count(n, rows_per_bucket, min_buckets, max_buckets)

@@ -48,7 +48,7 @@ _STAMP = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
 
 def _events_of_lines(pdf: pd.DataFrame) -> pd.DataFrame:
     """Zero or one event per JSON line, parsed with the standard library."""
-    out = []
+    seqs, names, stamps = [], [], []
     for seq, line in zip(pdf["seq"].to_numpy(), pdf["line"]):
         if not line:
             continue
@@ -61,11 +61,14 @@ def _events_of_lines(pdf: pd.DataFrame) -> pd.DataFrame:
         name, stamp = obj.get("name"), obj.get("datetime")
         if not isinstance(name, str) or not isinstance(stamp, str) or not _STAMP.match(stamp):
             continue
-        ts = pd.to_datetime(stamp, format="%Y-%m-%d %H:%M:%S", errors="coerce")
-        if pd.isna(ts):
-            continue
-        out.append((int(seq), name, ts))
-    return pd.DataFrame(out, columns=["seq", "name", "event_time"])
+        seqs.append(int(seq))
+        names.append(name)
+        stamps.append(stamp)
+    times = pd.to_datetime(pd.Series(stamps, dtype="object"), format="%Y-%m-%d %H:%M:%S",
+                           errors="coerce")
+    out = pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "name": names,
+                        "event_time": times})
+    return out[out["event_time"].notna()]
 
 
 def flat_map_events(lines: DataFrame) -> DataFrame:

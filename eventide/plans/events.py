@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import (is_json_object, json_string, json_value,
-                                        strict_datetime)
+from eventide.functions.parsing import (evaluate_once, is_json_object, json_string,
+                                        json_value, strict_datetime)
 from eventide.operators.lateness import with_watermark
+from eventide.operators.scan import order_bounds
 from eventide.sources.tables import event_lines as read_lines
 
 DELAY = "INTERVAL 10 SECONDS"
@@ -26,16 +27,18 @@ def judge_event_lines(lines: DataFrame) -> DataFrame:
 
     Null and empty lines are dropped.  A line is valid when it is one JSON
     object whose ``name`` is a JSON string and whose ``datetime`` is a JSON
-    string of the form yyyy-MM-dd HH:mm:ss naming a real UTC time.
+    string of the form yyyy-MM-dd HH:mm:ss naming a real UTC time.  Each line
+    is parsed once; the fields are read from the parsed value.
     """
     kept = lines.where(F.col("line").isNotNull() & (F.col("line") != ""))
-    v = json_value("line")
+    parsed = kept.select("seq", "line", json_value("line").alias("__v"))
+    v = F.col("__v")
     obj = is_json_object(F.col("line"), v)
     name = F.when(obj, json_string(v, "name"))
     when_ = strict_datetime(F.when(obj, json_string(v, "datetime")))
-    judged = kept.select("seq", "line", name.alias("name"), when_.alias("event_time"))
+    judged = parsed.select("seq", "line", name.alias("name"), when_.alias("event_time"))
     valid = F.col("name").isNotNull() & F.col("event_time").isNotNull()
-    return judged.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return evaluate_once(judged.withColumn("valid", F.coalesce(valid, F.lit(False))))
 
 
 def json_event_parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,21 +68,30 @@ def event_windows(classified: DataFrame) -> DataFrame:
              F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
+def _scan_kw(lines: DataFrame, kw: dict) -> dict:
+    """Bucket the arrival order by the raw lines' seq range, so the parse runs
+    only in the passes that need parsed events."""
+    kw = dict(kw)
+    kw.setdefault("bounds", order_bounds(lines, "seq"))
+    return kw
+
+
 def json_event_windows(lines: DataFrame, **kw) -> DataFrame:
     events, _ = json_event_parse(lines)
-    return event_windows(classified_events(events, **kw))
+    return event_windows(classified_events(events, **_scan_kw(lines, kw)))
 
 
 def json_event_late_lines(lines: DataFrame, **kw) -> DataFrame:
     """Events that arrive after their window has closed."""
     events, _ = json_event_parse(lines)
-    c = classified_events(events, **kw)
+    c = classified_events(events, **_scan_kw(lines, kw))
     return c.where(~F.col("accepted")).select("seq", "name", "event_time")
 
 
 def watermark_audit(lines: DataFrame, delay: str = DELAY, **scan) -> DataFrame:
     """Every valid event with the running maximum event time and the watermark."""
     events, _ = json_event_parse(lines)
+    scan = _scan_kw(lines, scan)
     e = with_watermark(events, "event_time", F.expr(delay), name="__wm_before",
                        inclusive_max="max_event_time", **scan)
     return e.select("seq", "name", "event_time", "max_event_time",

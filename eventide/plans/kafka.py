@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import is_json_object, json_int, json_string, json_value
+from eventide.functions.parsing import (evaluate_once, is_json_object, json_int,
+                                        json_string, json_value)
 from eventide.functions.text import double_text
 from eventide.sources.tables import kafka_records as read_records
 from eventide.sources.tables import sensor_readings as read_readings
@@ -29,12 +30,14 @@ def decode_people(records: DataFrame, topic: str = PEOPLE_TOPIC
     A value that is null or not one JSON object goes to quarantine with its
     topic, partition and offset.
     """
-    r = records.where(F.col("topic") == topic)
-    text = F.col("value").cast("string")
-    v = json_value(text)
-    judged = r.select("topic", "partition", "offset", "value",
-                      is_json_object(text, v).alias("ok"),
-                      json_string(v, "name").alias("name"), json_int(v, "age").alias("age"))
+    r = records.where(F.col("topic") == topic).select(
+        "topic", "partition", "offset", "value", F.col("value").cast("string").alias("__text"))
+    parsed = r.select("*", json_value("__text").alias("__v"))
+    v = F.col("__v")
+    judged = parsed.select("topic", "partition", "offset", "value",
+                           is_json_object(F.col("__text"), v).alias("ok"),
+                           json_string(v, "name").alias("name"), json_int(v, "age").alias("age"))
+    judged = evaluate_once(judged)
     ok = F.coalesce(F.col("ok"), F.lit(False))
     return (judged.where(ok).select("partition", "offset", "name", "age"),
             judged.where(~ok).select("topic", "partition", "offset", "value"))

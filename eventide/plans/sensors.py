@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import field, strict_double, strict_long, strip_ws
+from eventide.functions.parsing import (evaluate_once, field, strict_double, strict_long,
+                                        strip_ws)
 from eventide.functions.text import double_text, labelled_tuple
 from eventide.operators.routing import select_tags, side_output, tag_rows
 from eventide.operators.scan import Agg, prefix_scan
@@ -45,7 +46,7 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
                        temp.alias("temperature"))
     valid = (F.col("line").isNotNull() & (F.size(parts) >= 3) & (F.length("id") > 0)
              & F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return evaluate_once(out.withColumn("valid", F.coalesce(valid, F.lit(False))))
 
 
 def sensor_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
