@@ -8,6 +8,7 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session setting ``spark.checkpoint.dir``, falling back to the
-    SparkContext checkpoint folder.  Raises if neither is set: a job must not
-    invent a machine-local location.
+    SparkContext checkpoint folder.  A local-mode session with neither gets a
+    fresh temporary folder (there is only one machine); on a cluster the
+    setting is required, since a machine-local folder would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            sc = spark.sparkContext
+            root = sc.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
+    if not root and sc is not None and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir on the session")
