@@ -152,3 +152,15 @@ SELECT seq, name, event_time, max(event_time) OVER (ORDER BY seq) AS max_event_t
        max(event_time) OVER (ORDER BY seq) - INTERVAL 10 SECOND AS watermark
 FROM valid
 """
+
+
+def json_event_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty event lines that do not parse, with their seq and raw text."""
+    return json_event_parse(read_lines(spark, folder))[1]
+
+
+JSON_EVENT_QUARANTINE_SQL = f"""
+WITH {_EVENTS_SQL}
+SELECT seq, line FROM event_lines
+WHERE line IS NOT NULL AND line <> '' AND seq NOT IN (SELECT seq FROM valid)
+"""

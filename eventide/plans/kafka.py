@@ -149,3 +149,17 @@ WITH d AS ({KAFKA_PEOPLE_DECODE_SQL}),
 c AS (SELECT unnest(regexp_split_to_array(name, '')) AS ch FROM d WHERE name IS NOT NULL)
 SELECT ch AS "char", count(*) AS occurrences FROM c WHERE ch <> '' GROUP BY ch
 """
+
+
+def kafka_people_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People-topic records whose value is null or not one JSON object."""
+    return decode_people(read_records(spark, folder))[1].select("topic", "partition", "offset")
+
+
+KAFKA_PEOPLE_QUARANTINE_SQL = """
+SELECT topic, "partition", "offset" FROM kafka_records
+WHERE topic = 'people'
+  AND CASE WHEN value IS NULL THEN true
+           WHEN NOT json_valid(decode(value)) THEN true
+           ELSE json_type(decode(value)) <> 'OBJECT' END
+"""

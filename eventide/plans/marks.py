@@ -146,3 +146,23 @@ def window_join_dropping_late(a: DataFrame, b: DataFrame, size_ms: int = JOIN_WI
     live = s.where(F.col("ba").isNull() | F.col("bb").isNull() | (wm < end - 1))
     return window_join(live.where(F.col("side") == "a").drop("side"),
                        live.where(F.col("side") == "b").drop("side"), size_ms)
+
+
+def marks_window_join_on_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The window join without marks that arrive behind the joint 1-second watermark."""
+    return window_join_dropping_late(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
+
+
+MARKS_WINDOW_JOIN_ON_TIME_SQL = """
+WITH u AS (SELECT seq, name, "timestamp", 'a' AS side FROM marks_a
+           UNION ALL SELECT seq, name, "timestamp", 'b' FROM marks_b),
+w AS (SELECT *,
+        max(CASE WHEN side = 'a' THEN "timestamp" END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ma,
+        max(CASE WHEN side = 'b' THEN "timestamp" END) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb,
+        "timestamp" - "timestamp" % 3000 + 3000 AS window_end FROM u),
+live AS (SELECT * FROM w WHERE ma IS NULL OR mb IS NULL OR least(ma, mb) - 1000 < window_end - 1)
+SELECT a.window_end, a.name, a.seq AS a_seq, b.seq AS b_seq, a."timestamp" AS a_timestamp,
+       b."timestamp" AS b_timestamp
+FROM live a JOIN live b ON a.side = 'a' AND b.side = 'b' AND a.name = b.name
+                       AND a.window_end = b.window_end
+"""

@@ -421,3 +421,13 @@ SELECT 'result> (' || id || ',' || CAST(min_timestamp AS VARCHAR) || ','
        || CAST(min_temperature AS VARCHAR) || ')' AS line
 FROM ({SENSOR_WINDOW_MIN_SQL})
 """
+
+
+def sensor_ingest_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor lines that do not parse, with their seq and raw text."""
+    return sensor_ingest(read_lines(spark, folder))[1]
+
+
+SENSOR_INGEST_QUARANTINE_SQL = f"""
+SELECT seq, line FROM sensor_lines WHERE seq NOT IN (SELECT seq FROM ({SENSOR_INGEST_SQL}))
+"""

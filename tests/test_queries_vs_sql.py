@@ -31,6 +31,8 @@ CASES = [
     (sensor_lateness, "sensor_sliding_late_rows"),
     (alarms, "sensor_rising_alerts"), (alarms, "keyed_process"),
     (custom, "udf_scalar"), (custom, "udaf_mergeable"),
+    (events, "json_event_quarantine"), (sensors, "sensor_ingest_quarantine"),
+    (kafka, "kafka_people_quarantine"), (marks, "marks_window_join_on_time"),
 ]
 
 
