@@ -16,6 +16,7 @@ from eventide.operators.lateness import (CORRECTION, LATE, ON_TIME, classify,
                                          first_reaching, with_watermark)
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import assign_sliding, window_start
+from eventide.session import materialize
 from eventide.sources.tables import sensor_readings as read_readings
 
 SIZE_S = 15
@@ -36,7 +37,11 @@ def classified_readings(readings: DataFrame, size_s: int = SIZE_S, delay_ms: int
 
 
 def window_emissions(classified: DataFrame, delay_ms: int = DELAY_MS, **scan) -> DataFrame:
-    """Every emission of the windowed minimum: firings, corrections and flushes."""
+    """Every emission of the windowed minimum: firings, corrections and flushes.
+
+    ``classified`` feeds three branches (on-time aggregates, firing search,
+    corrections); callers pass a materialized table so it is computed once.
+    """
     on_time = classified.where(F.col("cls") == ON_TIME)
     base = on_time.groupBy("id", "window_start", "last").agg(
         F.min("timestamp").alias("on_ts"), F.min("temperature").alias("on_temp"))
@@ -63,7 +68,8 @@ def window_emissions(classified: DataFrame, delay_ms: int = DELAY_MS, **scan) ->
 
 def sensor_window_emissions(readings: DataFrame, **kw) -> DataFrame:
     scan = {k: kw.pop(k) for k in list(kw) if k in ("rows_per_bucket", "min_buckets")}
-    return window_emissions(classified_readings(readings, **kw, **scan), **scan)
+    classified = materialize(classified_readings(readings, **kw, **scan))
+    return window_emissions(classified, **scan)
 
 
 def sensor_late_rows(readings: DataFrame, **kw) -> DataFrame:
@@ -75,7 +81,7 @@ def sensor_late_rows(readings: DataFrame, **kw) -> DataFrame:
 def late_job_outputs(readings: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
     """Main (emissions) and late outputs from one classification of the readings."""
     scan = {k: kw.pop(k) for k in list(kw) if k in ("rows_per_bucket", "min_buckets")}
-    c = classified_readings(readings, **kw, **scan)
+    c = materialize(classified_readings(readings, **kw, **scan))
     late = c.where(F.col("cls") == LATE).select("seq", "id", "timestamp", "temperature")
     return window_emissions(c, **scan), late
 

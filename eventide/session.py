@@ -71,3 +71,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an intermediate result that several branches of a job consume: each
+    branch reads the checkpointed table instead of recomputing its lineage,
+    and the table survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

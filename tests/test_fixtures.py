@@ -146,3 +146,21 @@ def test_rising_alarm_cases(spark):
         r = spark.createDataFrame(rows, SENSOR_READINGS)
         got = sorted(x.fired_ms // 1000 for x in alarms.sensor_rising_alerts(r).collect())
         assert got == expected, case
+
+
+def test_rising_alarm_cases_by_doubling(spark):
+    for case, expected in fx.RISING_CASES:
+        rows = [(i + 1, "s", 0, t, c * 1000) for i, (c, t) in enumerate(case)]
+        r = spark.createDataFrame(rows, SENSOR_READINGS)
+        got = sorted(x.fired_ms // 1000 for x in alarms.rising_alarms_by_doubling(r).collect())
+        assert got == expected, case
+
+
+def test_rising_alarms_doubling_equals_serial(spark, tiny):
+    from eventide.sources.tables import sensor_readings
+    r = sensor_readings(spark, tiny)
+    a = alarms.rising_alarms_by_doubling(r, min_buckets=5)
+    b = alarms.sensor_rising_alerts(r)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = alarms.sensor_rising_alerts(r, serial_limit=0)
+    assert c.exceptAll(b).count() == 0 and b.exceptAll(c).count() == 0
