@@ -113,3 +113,34 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     """
     cols = df.columns
     return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def parse_delimited(df: DataFrame, column: str, fields: list[tuple[str, str]],
+                    sep: str = ",", trim: bool = True, keep: list[str] | None = None
+                    ) -> DataFrame:
+    """Typed fields by position from delimited text, with a ``valid`` flag.
+
+    ``fields`` lists ``(name, type)`` for the leading fields; extra fields are
+    ignored.  ``sep`` is a regular expression (``","`` or ``" "``).  A field
+    that is missing, empty or not of its type makes the row invalid; integral
+    and fractional types accept only plain decimal text.
+    """
+    parts = F.split(F.col(column), sep, -1)
+    out = [F.col(c) for c in (keep or [])]
+    checks = [F.col(column).isNotNull() & (F.size(parts) >= len(fields))]
+    for i, (name, kind) in enumerate(fields, start=1):
+        raw = field(parts, i)
+        raw = strip_ws(raw) if trim else raw
+        if kind in ("long", "bigint", "int", "integer", "short", "smallint"):
+            val = strict_long(raw).try_cast(kind)
+        elif kind in ("double", "float"):
+            val = strict_double(raw).try_cast(kind)
+        else:
+            val = F.when(F.length(raw) > 0, raw.try_cast(kind))
+        out.append(val.alias(name))
+        checks.append(F.col(name).isNotNull())
+    typed = df.select(*out, F.col(column))
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    return evaluate_once(typed.withColumn("valid", F.coalesce(valid, F.lit(False))))

@@ -47,3 +47,19 @@ def merge(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def drop_empty_lines(df: DataFrame, column: str = "value") -> DataFrame:
+    """Drop null and empty lines; lines of white space only are kept."""
+    return df.where(F.col(column).isNotNull() & (F.col(column) != ""))
+
+
+def explode_tokens(df: DataFrame, column: str, pattern: str = "", lower: bool = False,
+                   name: str = "token") -> DataFrame:
+    """One row per non-empty piece of ``column`` split at ``pattern``.
+
+    An empty pattern yields one row per character (Unicode code point).
+    """
+    text = F.lower(F.col(column)) if lower else F.col(column)
+    out = df.select("*", F.explode(F.split(text, pattern)).alias(name))
+    return out.where(F.col(name) != "")
