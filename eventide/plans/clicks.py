@@ -6,9 +6,10 @@ very large and very skewed (one item may hold a large share of all views).
 The plan is
 
     scan (2 columns, behavior filter pushed to Parquet)
-    -> partial count per (item, 5-minute slice)       map-side combine
+    -> partial count per (item, 5-minute slice)       map-side combine, shuffle
+    -> cluster slice counts by item                    at most one row per slice
     -> fan each slice count out to its 12 windows     12x of slices, not of rows
-    -> sum per (item, window)                          one shuffle on (item, window)
+    -> sum per (item, window)                          no shuffle: clustered by item
     -> row_number per window, rank <= N                partial WindowGroupLimit
 
 A hot item only ever contributes one partial count per map task and slice, so
@@ -40,9 +41,12 @@ def views(clicks: DataFrame, behavior: str = "pv") -> DataFrame:
 def item_window_counts(clicks: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S,
                        behavior: str = "pv") -> DataFrame:
     """View count of every item in every sliding window (window_end in epoch ms)."""
+    # Slice counts are few per item (one per slide), so clustering them by item
+    # is skew-free and lets the fan-out and window sums run without a shuffle.
     sliced = (views(clicks, behavior)
               .groupBy("item_id", window_start("timestamp", slide_s).alias("slice"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .repartition("item_id"))
     per_window = (slices_to_windows(sliced, "slice", size_s, slide_s)
                   .groupBy("item_id", "window_end")
                   .agg(F.sum("n").alias("view_count")))
@@ -150,7 +154,8 @@ def hot_items_approx(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
     pre = views(clicks, behavior).select(
         "item_id", window_start("timestamp", slide_s).alias("slice"))
     summaries = pre.mapInPandas(_heavy_hitters(counters), schema)
-    merged = summaries.groupBy("slice", "item_id").agg(F.sum("n").alias("n"))
+    merged = (summaries.groupBy("slice", "item_id").agg(F.sum("n").alias("n"))
+              .repartition("item_id"))
     counts = (slices_to_windows(merged, "slice", size_s, slide_s)
               .groupBy("item_id", "window_end").agg(F.sum("n").alias("view_count"))
               .select("item_id", (F.col("window_end") * 1000).alias("window_end"),
