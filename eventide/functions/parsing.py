@@ -46,9 +46,14 @@ def strict_double(text) -> Column:
 
 
 def strict_datetime(text) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` naming a real UTC calendar time, or null."""
+    """``yyyy-MM-dd HH:mm:ss`` naming a real UTC calendar time, or null.
+
+    The text is read as UTC whatever the session time zone.
+    """
     t = _c(text)
-    return F.when(t.rlike(DATETIME_TEXT), F.try_to_timestamp(t, F.lit(DATETIME_PATTERN)))
+    utc = F.concat(t, F.lit("Z"))
+    return F.when(t.rlike(DATETIME_TEXT),
+                  F.try_to_timestamp(utc, F.lit(DATETIME_PATTERN + "X")))
 
 
 # --- JSON ------------------------------------------------------------------------------

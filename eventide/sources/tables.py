@@ -85,7 +85,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table from ``folder`` with its declared schema."""
+    """Read one table from ``folder`` with its declared schema.
+
+    All jobs compute and render times in UTC, so the session time zone is
+    pinned to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -64,3 +64,19 @@ def test_event_time_units(spark):
     df = spark.createDataFrame([(1622450400, 1622450400123)], "s long, ms long")
     r = with_event_time(with_event_time(df, "s"), "ms", "ms", "t2").first()
     assert r.event_time.year == 2021 and r.t2.microsecond == 123000
+
+
+def test_line_stream_reads_arriving_files(spark, tmp_path):
+    from eventide.sources.text import line_stream
+    watched = tmp_path / "in"
+    watched.mkdir()
+    (watched / "a.txt").write_text("sensor_1,1,2.0\nsensor_2,2,3.5\n")
+    (watched / "b.txt").write_text("sensor_1,3,1.0\n")
+    out = str(tmp_path / "out")
+    q = (line_stream(spark, str(watched), files_per_batch=1).writeStream
+         .format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == [
+        "sensor_1,1,2.0", "sensor_1,3,1.0", "sensor_2,2,3.5"]
