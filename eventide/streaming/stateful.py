@@ -37,40 +37,6 @@ def _scalar(df: DataFrame, col: str):
     return None if row is None else row[0]
 
 
-# --- jump alerts ------------------------------------------------------------------------
-
-LAST_READING = T.StructType([T.StructField("id", T.StringType()),
-                             T.StructField("seq", T.LongType()),
-                             T.StructField("temperature", T.DoubleType())])
-
-
-def start_jump_alerts(readings: DataFrame, out: str, checkpoint: str, threshold: float = 1.7,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Jump alerts with each sensor's last temperature carried as state."""
-    spark = readings.sparkSession
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        state = read_state(spark, out, "state", batch_id - 1, LAST_READING)
-        rows = batch.where(F.col("temperature").isNotNull()).select(
-            "id", "seq", "temperature", F.lit(False).alias("seed"))
-        both = rows.unionByName(state.withColumn("seed", F.lit(True))).persist()
-        s = prefix_scan(both, "seq", [Agg("prev", "last", "temperature")], keys="id",
-                        exclusive=True)
-        diff = F.abs(F.col("temperature") - F.col("prev"))
-        alerts = s.where(~F.col("seed")).select("seq", "id", "temperature",
-                                                diff.alias("difference"))
-        write_batch(alerts.where(F.col("difference") >= threshold), out, "alerts", batch_id)
-        last = both.groupBy("id").agg(F.max_by(F.struct("seq", "temperature"), "seq").alias("l"))
-        write_batch(last.select("id", "l.seq", "l.temperature"), out, "state", batch_id)
-        both.unpersist()
-
-    return _start(readings, per_batch, checkpoint, trigger)
-
-
-def read_jump_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_outputs(spark, out, "alerts")
-
-
 # --- JSON event windows ---------------------------------------------------------------------
 
 CLOCK = T.StructType([T.StructField("max_time", T.TimestampType())])
