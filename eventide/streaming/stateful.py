@@ -13,7 +13,7 @@ files, so outputs are exactly-once.  Batches must arrive in ``seq`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,7 @@ from eventide.operators.lateness import CORRECTION, LATE, ON_TIME, classify, fir
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import window_start
 from eventide.plans.events import judge_event_lines
-from eventide.streaming.runner import read_outputs, read_state, write_batch
+from eventide.streaming.runner import read_state, write_batch
 from eventide.streaming.simple import AVAILABLE_NOW
 
 
