@@ -72,8 +72,9 @@ def broadcast_connect(a: DataFrame, b: DataFrame, max_rows: int = 1_000_000) ->
     """
     summary = b.groupBy("name").agg(F.count(F.lit(1)).alias("b_marks"),
                                     F.max("timestamp").alias("b_latest_timestamp"))
-    return checked_broadcast_join(a.select("seq", "name", "timestamp"), summary, "name",
-                                  how="left", max_rows=max_rows)
+    joined = checked_broadcast_join(a.select("seq", "name", "timestamp"), summary, "name",
+                                    how="left", max_rows=max_rows)
+    return joined.select("seq", "name", "timestamp", "b_marks", "b_latest_timestamp")
 
 
 def marks_window_join_job(spark: SparkSession, folder: str) -> DataFrame:
