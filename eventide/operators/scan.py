@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KINDS = ("sum", "count", "max", "min", "last", "first")
 
@@ -103,8 +104,20 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
     carry = {a.name: f"__c_{a.name}" for a in aggs}
     ord_struct = F.struct(*[F.col(c) for c in order])
 
-    base = df.withColumn(bkt, F.expr(f"({o0} - {int(lo)}L) div {int(width)}L"))
-    base = base.select("*", *[a.col().alias(val[a.name]) for a in aggs])
+    # Segment keys: each key as a non-null value plus a null flag, so that null
+    # keys form their own group and the window and the carry join can use the
+    # same plain equality keys (and so the same partitioning).
+    seg_cols, seg_exprs_keys = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        filler = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0)
+        seg_exprs_keys += [F.coalesce(F.col(k), filler.cast(dtype)).alias(f"__kf{i}"),
+                           F.col(k).isNull().alias(f"__kn{i}")]
+        seg_cols += [f"__kf{i}", f"__kn{i}"]
+
+    base = df.select("*", *seg_exprs_keys,
+                     F.expr(f"({o0} - {int(lo)}L) div {int(width)}L").alias(bkt),
+                     *[a.col().alias(val[a.name]) for a in aggs])
 
     # 2. one row per (key, bucket) segment
     seg_exprs = []
@@ -123,10 +136,10 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
         else:
             e = F.min_by(v, F.when(v.isNotNull(), ord_struct))
         seg_exprs.append(e.alias(val[a.name]))
-    seg = base.groupBy(*keys, bkt).agg(*seg_exprs)
+    seg = base.groupBy(*seg_cols, bkt).agg(*seg_exprs)
 
     # 3. carry-in: aggregate of all earlier buckets of the same key
-    wseg = Window.partitionBy(*keys).orderBy(bkt).rowsBetween(Window.unboundedPreceding, -1)
+    wseg = Window.partitionBy(*seg_cols).orderBy(bkt).rowsBetween(Window.unboundedPreceding, -1)
     carry_exprs = []
     for a in aggs:
         v = F.col(val[a.name])
@@ -141,45 +154,55 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
         else:
             e = F.first(v, ignorenulls=True).over(wseg)
         carry_exprs.append(e.alias(carry[a.name]))
-    carry_df = seg.select(*keys, bkt, *carry_exprs)
+    carry_df = seg.select(*seg_cols, bkt, *carry_exprs)
 
-    # 4. join the carry back (null keys form a group, so keys match null-safely);
-    #    the unkeyed carry table has `buckets` rows at most and is broadcast
+    # 4. running value inside each segment: the only shuffle of the full table
+    end = -1 if exclusive else 0
+    wrow = (Window.partitionBy(*seg_cols, bkt).orderBy(*[F.col(c) for c in order])
+            .rowsBetween(Window.unboundedPreceding, end))
+    inner = {}
+    for a in aggs:
+        v = F.col(val[a.name])
+        if a.kind == "sum":
+            e = F.sum(v).over(wrow)
+        elif a.kind == "count":
+            e = F.count(v).over(wrow)
+        elif a.kind == "max":
+            e = F.max(v).over(wrow)
+        elif a.kind == "min":
+            e = F.min(v).over(wrow)
+        elif a.kind == "last":
+            e = F.last(v, ignorenulls=True).over(wrow)
+        else:
+            e = F.first(v, ignorenulls=True).over(wrow)
+        inner[a.name] = f"__i_{a.name}"
+        base = base.withColumn(inner[a.name], e)
+
+    # 5. join the carry on the segment keys (rows are already clustered by
+    #    them); the unkeyed carry table has `buckets` rows at most and is broadcast
     if keys:
-        renamed = carry_df.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
-                                  F.col(bkt).alias("__cb"), *[F.col(c) for c in carry.values()])
-        cond = F.col(bkt) == F.col("__cb")
-        for i, k in enumerate(keys):
-            cond = cond & base[k].eqNullSafe(F.col(f"__key{i}"))
-        joined = base.join(renamed, cond, "left").drop(
-            "__cb", *[f"__key{i}" for i in range(len(keys))])
+        joined = base.join(carry_df, on=[*seg_cols, bkt], how="left")
     else:
         joined = base.join(F.broadcast(carry_df), on=[bkt], how="left")
 
-    # 5. combine with the running value inside the segment
-    end = -1 if exclusive else 0
-    wrow = (Window.partitionBy(*keys, bkt).orderBy(*[F.col(c) for c in order])
-            .rowsBetween(Window.unboundedPreceding, end))
     outs = []
     for a in aggs:
-        v, c = F.col(val[a.name]), F.col(carry[a.name])
+        i, c = F.col(inner[a.name]), F.col(carry[a.name])
         if a.kind == "sum":
-            inner = F.sum(v).over(wrow)
-            e = F.when(c.isNull() & inner.isNull(), F.lit(None)).otherwise(
-                F.coalesce(c, F.lit(0)) + F.coalesce(inner, F.lit(0)))
+            e = F.when(c.isNull() & i.isNull(), F.lit(None)).otherwise(
+                F.coalesce(c, F.lit(0)) + F.coalesce(i, F.lit(0)))
         elif a.kind == "count":
-            e = F.coalesce(c, F.lit(0)) + F.count(v).over(wrow)
+            e = F.coalesce(c, F.lit(0)) + i
         elif a.kind == "max":
-            e = F.greatest(c, F.max(v).over(wrow))
+            e = F.greatest(c, i)
         elif a.kind == "min":
-            e = F.least(c, F.min(v).over(wrow))
+            e = F.least(c, i)
         elif a.kind == "last":
-            e = F.coalesce(F.last(v, ignorenulls=True).over(wrow), c)
+            e = F.coalesce(i, c)
         else:
-            e = F.coalesce(c, F.first(v, ignorenulls=True).over(wrow))
+            e = F.coalesce(c, i)
         outs.append(e.alias(a.name))
-    drop = [bkt, *val.values(), *carry.values()]
-    return joined.select("*", *outs).drop(*drop)
+    return joined.select(*[F.col(c) for c in df.columns], *outs)
 
 
 def running_count(df: DataFrame, order, keys=None, name: str = "n", **kw) -> DataFrame:
