@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,61 @@ def rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
                          "item_id", "view_count")
 
 
+def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str) -> DataFrame:
+    return (views(clicks, behavior)
+            .groupBy("item_id", window_start("timestamp", slide_s).alias("slice"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .repartition("item_id"))
+
+
+def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    return (slices_to_windows(sliced, "slice", size_s, slide_s)
+            .groupBy("item_id", "window_end").agg(F.sum("n").alias("view_count")))
+
+
 def hot_items(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
               slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
-    """Top ``n`` most viewed items in every sliding window."""
-    return rank_items(item_window_counts(clicks, size_s, slide_s, behavior), n)
+    """Top ``n`` most viewed items in every sliding window, with exact pruning.
+
+    Most items can never reach a window's top ``n``.  A lower bound ``L(w)`` on
+    every window's n-th count comes from the exact window counts of a few
+    candidates (the top ``n`` items of each slice).  An (item, slice) count is
+    kept only if the item's views within one window length of the slice reach
+    the smallest bound among the windows covering that slice.  Any item that truly ranks in a window keeps
+    all its slices in that window, so its count there is exact, and items
+    with pruned slices are undercounted below the window's n-th count: the
+    ranking of what remains equals the ranking of all counts.  The candidate
+    and bound tables hold a few rows per slice (bounded by the time span);
+    adaptive execution broadcasts them once their measured size is small.
+    """
+    sliced = _slice_counts(clicks, slide_s, behavior)
+    # Views of the item within one window length either side of the slice:
+    # at least its count in any window that covers the slice.
+    reach = (Window.partitionBy("item_id").orderBy("slice")
+             .rangeBetween(-(size_s - slide_s), size_s - slide_s))
+    totals = sliced.withColumn("total", F.sum("n").over(reach))
+    # candidates: the top n items of every slice, counted exactly per window
+    per_slice = top_n(sliced, "slice", [F.desc("n"), F.asc("item_id")], n)
+    candidates = per_slice.select("item_id").distinct()
+    cand_slices = sliced.join(candidates, "item_id", "left_semi")
+    cand_counts = _window_sums(cand_slices, size_s, slide_s)
+    nth = (top_n(cand_counts, "window_end", [F.desc("view_count"), F.asc("item_id")], n)
+           .groupBy("window_end").agg(F.count(F.lit(1)).alias("k"),
+                                      F.min("view_count").alias("nth")))
+    bound = nth.select("window_end",
+                       F.when(F.col("k") >= n, F.col("nth")).otherwise(F.lit(0)).alias("lb"))
+    # the smallest bound among the windows covering each slice
+    covering = slices_to_windows(bound.select(
+        (F.col("window_end") - size_s).alias("slice0"), "lb"), "slice0", size_s, slide_s)
+    slice_bound = covering.select(
+        (F.col("window_end") - slide_s).alias("slice"), "lb").groupBy("slice").agg(
+        F.min("lb").alias("need"))
+    kept = (totals.join(slice_bound, "slice", "left")
+            .where(F.col("need").isNull() | (F.col("total") >= F.col("need")))
+            .select("item_id", "slice", "n"))
+    counts = _window_sums(kept, size_s, slide_s).select(
+        "item_id", (F.col("window_end") * 1000).alias("window_end"), "view_count")
+    return rank_items(counts, n)
 
 
 def leaderboard_report(ranked: DataFrame, time_label: str = "time: ",

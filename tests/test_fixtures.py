@@ -164,3 +164,11 @@ def test_rising_alarms_doubling_equals_serial(spark, tiny):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = alarms.sensor_rising_alerts(r, serial_limit=0)
     assert c.exceptAll(b).count() == 0 and b.exceptAll(c).count() == 0
+
+
+def test_pruned_top_n_equals_full_ranking(spark, small):
+    from eventide.sources.tables import clicks as read_clicks
+    log = read_clicks(spark, small)
+    full = clicks.rank_items(clicks.item_window_counts(log))
+    pruned = clicks.hot_items(log)
+    assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
