@@ -217,18 +217,22 @@ def hot_items_approx(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
 # --- jobs over a folder of tables ------------------------------------------------
 
 def item_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """View count of every item in every 60-minute window sliding by 5 minutes."""
     return item_window_counts(read_clicks(spark, folder))
 
 
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 viewed items in every 60-minute window sliding by 5 minutes."""
     return hot_items(read_clicks(spark, folder))
 
 
 def hot_items_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One text report per sliding window listing its top 3 items."""
     return hot_items_report(read_clicks(spark, folder))
 
 
 def hot_items_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate top 3 items per sliding window from mergeable heavy-hitter summaries."""
     return hot_items_approx(read_clicks(spark, folder))
 
 

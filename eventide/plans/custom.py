@@ -177,26 +177,32 @@ def described_event_windows(lines: DataFrame, size: str = "5 seconds") -> DataFr
 
 
 def udf_scalar_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings converted to Fahrenheit by a user function, filtered by a user predicate."""
     return fahrenheit_readings(sensor_readings(spark, folder))
 
 
 def udtf_flat_map_job(spark, folder):
+    """JSON event lines flat-mapped by a user function into zero or one event."""
     return flat_map_events(event_lines(spark, folder))
 
 
 def partition_function_job(spark, folder):
+    """Counted sales tagged by a per-partition function, with partition summaries."""
     return partition_tagged_sales(category_sales(spark, folder))
 
 
 def udaf_mergeable_job(spark, folder):
+    """Views and mean view time per item through a mergeable user accumulator."""
     return item_view_stats(clicks(spark, folder))
 
 
 def ordered_fold_job(spark, folder):
+    """Per sensor, readings folded in arrival order into a smoothed level."""
     return smoothed_temperatures(sensor_readings(spark, folder))
 
 
 def window_apply_job(spark, folder):
+    """A user function describing every (name, 5-second window) of JSON events."""
     return described_event_windows(event_lines(spark, folder))
 
 

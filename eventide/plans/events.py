@@ -99,18 +99,22 @@ def watermark_audit(lines: DataFrame, delay: str = DELAY, **scan) -> DataFrame:
 
 
 def json_event_parse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid JSON events (seq, name, event_time); invalid lines go to quarantine."""
     return json_event_parse(read_lines(spark, folder))[0]
 
 
 def json_event_windows_job(spark, folder):
+    """Per-name 5-second windows of accepted events under a 10-second watermark."""
     return json_event_windows(read_lines(spark, folder))
 
 
 def json_event_late_lines_job(spark, folder):
+    """JSON events that arrive after their 5-second window has closed."""
     return json_event_late_lines(read_lines(spark, folder))
 
 
 def watermark_audit_job(spark, folder):
+    """Every valid event with the running maximum event time and the watermark."""
     return watermark_audit(read_lines(spark, folder))
 
 

@@ -102,22 +102,27 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def kafka_people_decode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People-topic records decoded into (partition, offset, name, age)."""
     return decode_people(read_records(spark, folder))[0]
 
 
 def kafka_name_char_count_job(spark, folder):
+    """Occurrences of every character in the decoded people names."""
     return char_count(decode_people(read_records(spark, folder))[0])
 
 
 def kafka_word_count_job(spark, folder):
+    """Occurrences of every lower-cased word of the text-lines topic."""
     return word_count(read_records(spark, folder))
 
 
 def kafka_line_decode_job(spark, folder):
+    """The text-lines topic as UTF-8 strings with partition and offset."""
     return read_lines_topic(read_records(spark, folder))
 
 
 def kafka_temperature_sink_job(spark, folder):
+    """Each reading's temperature as a text message value (with its seq)."""
     return temperature_messages(read_readings(spark, folder))
 
 

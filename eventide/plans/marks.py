@@ -78,22 +78,27 @@ def broadcast_connect(a: DataFrame, b: DataFrame, max_rows: int = 1_000_000) ->
 
 
 def marks_window_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of marks with equal name in the same 3-second window."""
     return window_join(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 
 def marks_union_job(spark, folder):
+    """Both mark streams merged, repeats kept."""
     return union_marks(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 
 def marks_connect_swap_job(spark, folder):
+    """Every mark of either stream as (seq, timestamp, name)."""
     return connect_swap(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 
 def marks_latest_enrich_job(spark, folder):
+    """Each first-stream mark with the time of the latest earlier second-stream mark."""
     return latest_enrich(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 
 def broadcast_connect_job(spark, folder):
+    """First-stream marks with a broadcast per-name summary of the second stream."""
     return broadcast_connect(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 

@@ -49,10 +49,12 @@ def payment_amount_sliding_avg(payments: DataFrame, size_ms: int = 3_600_000,
 
 
 def payment_channel_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three composite lookup keys of every distinct payment record."""
     return payment_channel_keys(read_payments(spark, folder))
 
 
 def payment_amount_sliding_avg_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer-truncated average created amount per channel, 1 h windows sliding by 10 min."""
     return payment_amount_sliding_avg(read_payments(spark, folder))
 
 

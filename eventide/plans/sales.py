@@ -66,18 +66,22 @@ def category_totals_snapshot(sales: DataFrame, max_categories: int = 4096,
 
 
 def category_running_sum_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative quantity of each category after every counted sale."""
     return category_running_sum(read_sales(spark, folder))
 
 
 def category_running_grand_total_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total quantity over all categories after every counted sale."""
     return category_running_grand_total(read_sales(spark, folder))
 
 
 def category_final_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Final total quantity and number of counted sales per category."""
     return category_final_totals(read_sales(spark, folder))
 
 
 def category_totals_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """After every counted sale, the map of all categories' running totals."""
     return category_totals_snapshot(read_sales(spark, folder))
 
 

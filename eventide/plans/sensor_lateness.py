@@ -133,22 +133,27 @@ def sensor_sliding_late_rows(readings: DataFrame, size_s: int = 2, slide_s: int
 # --- jobs over a folder of tables -----------------------------------------------------------
 
 def sensor_window_emissions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every firing, correction and flush of the 15-second windowed minimums."""
     return sensor_window_emissions(read_readings(spark, folder))
 
 
 def sensor_late_rows_job(spark, folder):
+    """Readings that arrive after their window's allowed lateness expired."""
     return sensor_late_rows(read_readings(spark, folder))
 
 
 def sensor_window_latest_job(spark, folder):
+    """Each window's final minimum after all corrections, with its emission count."""
     return sensor_window_latest(read_readings(spark, folder))
 
 
 def sensor_sliding_collect_job(spark, folder):
+    """Accepted timestamps per sensor and 2-second window sliding by 1 second."""
     return sensor_sliding_collect(read_readings(spark, folder))
 
 
 def sensor_sliding_late_rows_job(spark, folder):
+    """Readings rejected by every sliding window they belong to."""
     return sensor_sliding_late_rows(read_readings(spark, folder))
 
 

@@ -250,66 +250,82 @@ def arrival_tumbling_argmin(readings: DataFrame, size_ms: int = 10_000) -> DataF
 # --- jobs over a folder of tables ----------------------------------------------------------
 
 def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings parsed from the raw sensor lines."""
     return sensor_ingest(read_lines(spark, folder))[0]
 
 
 def temperature_split_job(spark, folder):
+    """Readings tagged high (above 30) or low."""
     return temperature_split(read_readings(spark, folder))
 
 
 def sensor_warning_merge_job(spark, folder):
+    """High readings as warnings and low readings as a bare status, merged."""
     return sensor_warning_merge(read_readings(spark, folder))
 
 
 def freezing_alarms_job(spark, folder):
+    """The freezing-alarm side output: one message per reading below 32.0."""
     return freezing_alarms(read_readings(spark, folder))[1]
 
 
 def sensor_jump_alerts_job(spark, folder):
+    """Readings that differ from the sensor's previous reading by at least 1.7."""
     return sensor_jump_alerts(read_readings(spark, folder))
 
 
 def sensor_jump_alerts_seeded_job(spark, folder):
+    """Jump alerts with a previous value of 0 before each sensor's first reading."""
     return sensor_jump_alerts(read_readings(spark, folder), seed=0.0)
 
 
 def sensor_running_reduce_job(spark, folder):
+    """The n-th reading of each sensor as (first timestamp + n - 1, temperature)."""
     return sensor_running_reduce(read_readings(spark, folder))
 
 
 def sensor_count_window_max_job(spark, folder):
+    """Maximum temperature of each full group of 5 consecutive readings of a sensor."""
     return sensor_count_window_max(read_readings(spark, folder))
 
 
 def sensor_window_min_job(spark, folder):
+    """Minimum timestamp and temperature per sensor and 15-second window."""
     return sensor_window_min(read_readings(spark, folder))
 
 
 def sensor_labelled_lines_job(spark, folder):
+    """The window minimums as labelled text lines."""
     return sensor_labelled_lines(read_readings(spark, folder))
 
 
 def sensor_table_windows_job(spark, folder):
+    """Row count and mean temperature per sensor and 10-second window."""
     return sensor_table_windows(read_readings(spark, folder))
 
 
 def sensor_sql_windows_job(spark, folder):
+    """The 10-second window count and mean written as SQL over a view."""
     return sensor_sql_windows(read_readings(spark, folder))
 
 
 def sensor_view_filter_job(spark, folder):
+    """The readings of sensor_1, selected with expression strings."""
     return sensor_view_filter(read_readings(spark, folder))
 
 
 def arrival_tumbling_min_last_job(spark, folder):
+    """Per sensor and 15-second arrival window: minimum temperature, last arrival's time."""
     return arrival_tumbling_min_last(read_readings(spark, folder))
 
 
 def arrival_sliding_min_last_job(spark, folder):
+    """The same over 15-second arrival windows sliding by 5 seconds."""
     return arrival_sliding_min_last(read_readings(spark, folder))
 
 
 def arrival_tumbling_argmin_job(spark, folder):
+    """Per sensor and 10-second arrival window: the reading with the lowest temperature."""
     return arrival_tumbling_argmin(read_readings(spark, folder))
 
 
