@@ -6,19 +6,21 @@ current)``.  Over a whole table, or over one key that holds a large share of the
 rows, such a window puts every row of the partition on one task.  This module
 splits the order into ranges ("buckets") instead:
 
-1. each row gets ``bucket = (order - lo) div width``, monotone in the order;
+1. each row gets a bucket that is monotone in the order: equal-width ranges
+   of the first order column, or ranges cut at its approximate quantiles when
+   its values are unevenly spread (``balance="quantile"``);
 2. each (key, bucket) segment is aggregated with an ordinary, partially
    aggregated ``groupBy`` (one row per segment);
 3. the carry-in of every segment -- the aggregate of all earlier buckets of its
    key -- is a window over the small segment table;
-4. the carry is joined back on (key, bucket) and combined with a window over
-   the segment itself.
+4. a window over each segment gives the running value inside it (the one
+   shuffle of the full table), and the carry is joined on the same keys.
 
 Only associative aggregates qualify: sum, count, max, min and "last/first
-non-null value in order".  A segment holds at most one bucket's rows of one
-key, so no task sees more than ``rows / buckets`` rows even for a hot key.  The
-unkeyed segment table has exactly ``buckets`` rows (capped by ``max_buckets``)
-and is broadcast; keyed segment tables are joined like any other table.
+non-null value in order".  A segment holds one bucket's rows of one key, so a
+hot key is spread over as many tasks as there are buckets.  The unkeyed
+segment table has exactly ``buckets`` rows (capped by ``max_buckets``) and is
+broadcast; keyed segment tables are joined like any other table.
 """
 
 from __future__ import annotations
@@ -65,10 +67,28 @@ def order_bounds(df: DataFrame, column: str) -> tuple:
     return stats["lo"], stats["hi"], stats["n"]
 
 
+def _quantile_buckets(df: DataFrame, column: str, buckets: int, out: str) -> DataFrame:
+    """Add bucket index ``out`` from cut points at approximate quantiles of ``column``.
+
+    The cut points (at most ``buckets - 1`` numbers) come from one distributed
+    sketch pass; a JVM-side binary search (``Bucketizer``) places each row.
+    The index is monotone in the value, as the scan requires.
+    """
+    from pyspark.ml.feature import Bucketizer
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(column, probs, 1.0 / (4 * buckets))))
+    splits = [float("-inf"), *cuts, float("inf")]
+    tmp = f"{out}_value"
+    placed = Bucketizer(splits=splits, inputCol=tmp, outputCol=f"{out}_d").transform(
+        df.withColumn(tmp, F.col(column).cast("double")))
+    return placed.withColumn(out, F.col(f"{out}_d").cast("long")).drop(tmp, f"{out}_d")
+
+
 def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
                 keys: list[str] | str | None = None, exclusive: bool = False,
                 rows_per_bucket: int = 2_000_000, min_buckets: int | None = None,
-                max_buckets: int = 50_000, bounds: tuple | None = None) -> DataFrame:
+                max_buckets: int = 50_000, bounds: tuple | None = None,
+                balance: str = "width") -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
     ``order`` lists the columns that order rows within a key; the first must be
@@ -80,7 +100,10 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
 
     ``bounds`` may give ``(lo, hi, rows)`` of the first order column, taken
     for instance from the raw table before an expensive parse or filter; any
-    range covering the rows is correct, it only shapes the buckets.
+    range covering the rows is correct, it only shapes the buckets.  With
+    ``balance="quantile"`` the buckets are cut at approximate quantiles of the
+    first order column instead, so each holds about the same number of rows
+    however the values are spread.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = [keys] if isinstance(keys, str) else list(keys or [])
@@ -115,9 +138,12 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
                            F.col(k).isNull().alias(f"__kn{i}")]
         seg_cols += [f"__kf{i}", f"__kn{i}"]
 
-    base = df.select("*", *seg_exprs_keys,
-                     F.expr(f"({o0} - {int(lo)}L) div {int(width)}L").alias(bkt),
-                     *[a.col().alias(val[a.name]) for a in aggs])
+    if balance == "quantile" and buckets > 1:
+        placed = _quantile_buckets(df, o0, buckets, bkt)
+    else:
+        placed = df.withColumn(bkt, F.expr(f"({o0} - {int(lo)}L) div {int(width)}L"))
+    base = placed.select(*[F.col(c) for c in df.columns], *seg_exprs_keys, F.col(bkt),
+                         *[a.col().alias(val[a.name]) for a in aggs])
 
     # 2. one row per (key, bucket) segment
     seg_exprs = []

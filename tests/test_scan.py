@@ -32,14 +32,16 @@ def brute(rows, exclusive):
 
 
 @settings(max_examples=6, deadline=None)
-@given(rows=ROWS, exclusive=st.booleans(), buckets=st.integers(1, 9))
-def test_keyed_scan_matches_brute_force(spark, rows, exclusive, buckets):
+@given(rows=ROWS, exclusive=st.booleans(), buckets=st.integers(1, 9),
+       balance=st.sampled_from(["width", "quantile"]))
+def test_keyed_scan_matches_brute_force(spark, rows, exclusive, buckets, balance):
     data = [(seq * 7 + 3, k, v) for seq, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(pd.DataFrame(data, columns=["seq", "k", "v"]).astype({"v": "Int64"}),
                                "seq long, k string, v long")
     aggs = [Agg(n, n, F.col("v")) for n in ("sum", "count", "max", "last", "first")]
     got = {r.seq: r for r in prefix_scan(df, "seq", aggs, keys="k", exclusive=exclusive,
-                                         min_buckets=buckets, rows_per_bucket=3).collect()}
+                                         min_buckets=buckets, rows_per_bucket=3,
+                                         balance=balance).collect()}
     want = brute(rows, exclusive)
     for seq, w in want.items():
         g = got[seq]
@@ -62,3 +64,13 @@ def test_unkeyed_scan_plan_has_no_single_partition_window(spark, small):
     plan = category_running_grand_total(category_sales(spark, small))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "SinglePartition" not in plan or "BroadcastExchange" in plan
+
+
+def test_quantile_buckets_on_clustered_order(spark):
+    """Order values bunched at one end still give equal results with both bucketings."""
+    rows = [(i if i < 995 else 10**12 + i, "k" if i % 3 else "h", i % 11) for i in range(1000)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    aggs = [Agg("s", "sum", F.col("v")), Agg("m", "max", F.col("v"))]
+    a = prefix_scan(df, "seq", aggs, keys="k", min_buckets=10, balance="width")
+    b = prefix_scan(df, "seq", aggs, keys="k", min_buckets=10, balance="quantile")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
