@@ -172,3 +172,50 @@ def test_pruned_top_n_equals_full_ranking(spark, small):
     full = clicks.rank_items(clicks.item_window_counts(log))
     pruned = clicks.hot_items(log)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
+
+
+def test_inline_argmin_earliest_wins(spark):
+    # Six rows at one arrival time: (key, value, tag); the lowest value per key, earliest first.
+    rows = [("a", 1, 1), ("b", 1, 2), ("c", 1, 3), ("d", 1, 4), ("b", 2, 5), ("a", 5, 6)]
+    data = [(tag, key, 0, float(v), 1_000) for key, v, tag in rows]
+    r = spark.createDataFrame(data, SENSOR_READINGS)
+    got = sorted((x.id, x.temperature, x.seq) for x in sensors.arrival_tumbling_argmin(r).collect())
+    assert got == [("a", 1.0, 1), ("b", 1.0, 2), ("c", 1.0, 3), ("d", 1.0, 4)]
+
+
+def test_keyed_connect_swaps_fields(spark):
+    from eventide.plans import marks
+    from eventide.sources.tables import MARKS
+    left = [("a", 1), ("b", 1), ("c", 1), ("d", 1), ("b", 2), ("a", 5)]
+    right = [("d", 1), ("b", 1), ("c", 1), ("d", 1), ("b", 2), ("a", 5)]
+    a = spark.createDataFrame([(2 * i, k, v) for i, (k, v) in enumerate(left)], MARKS)
+    b = spark.createDataFrame([(2 * i + 1, k, v) for i, (k, v) in enumerate(right)], MARKS)
+    got = sorted((x.timestamp, x.name) for x in marks.connect_swap(a, b).collect())
+    assert got == sorted((v, k) for k, v in left + right)
+
+
+def test_latest_value_enrich_follows_arrival(spark):
+    from eventide.plans import marks
+    from eventide.sources.tables import MARKS
+    a = spark.createDataFrame([(1, "x", 10), (4, "y", 11), (5, "x", 12), (9, "z", 13)], MARKS)
+    b = spark.createDataFrame([(2, "n", 100), (3, "n", 200), (7, "n", 300)], MARKS)
+    got = [(x.seq, x.latest_b_timestamp)
+           for x in marks.latest_enrich(a, b, min_buckets=3).orderBy("seq").collect()]
+    assert got == [(1, 0), (4, 200), (5, 200), (9, 300)]
+
+
+def test_partition_function_keeps_matching_index(spark):
+    import pandas as pd
+    from eventide.operators.udf import PartitionFunction, map_partitions
+
+    class KeepMatching(PartitionFunction):
+        def open(self, partition_index):
+            self.index = partition_index
+
+        def process(self, pdf):
+            keep = pdf[pdf["x"] % 2 == self.index]
+            return pd.DataFrame({"index": self.index, "x": keep["x"]})
+
+    df = spark.createDataFrame([(i,) for i in range(1, 6)], "x int").coalesce(1)
+    got = sorted(tuple(r) for r in map_partitions(df, KeepMatching, "index int, x int").collect())
+    assert got == [(0, 2), (0, 4)]
