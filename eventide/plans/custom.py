@@ -208,8 +208,10 @@ def window_apply_job(spark, folder):
 
 def custom_source_job(spark, folder):
     """Sensor readings read through the row-group connector."""
+    from eventide.sources.tables import SENSOR_READINGS
     custom.register(spark)
-    return spark.read.format("eventide_rowgroups").load(table_path(folder, "sensor_readings"))
+    return (spark.read.format("eventide_rowgroups").schema(SENSOR_READINGS)
+            .load(table_path(folder, "sensor_readings")))
 
 
 def custom_sink_job(spark, folder):
