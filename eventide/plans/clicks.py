@@ -73,8 +73,36 @@ def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
             .groupBy("item_id", "window_end").agg(F.sum("n").alias("view_count")))
 
 
+# Input splits (of about spark.sql.files.maxPartitionBytes each) from which the
+# pruning pass pays for its extra small stages.
+PRUNE_FROM_SPLITS = 64
+
+
+def _input_splits(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return PRUNE_FROM_SPLITS
+
+
 def hot_items(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
-              slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
+              slide_s: int = SLIDE_S, behavior: str = "pv",
+              prune: bool | None = None) -> DataFrame:
+    """Top ``n`` most viewed items in every sliding window.
+
+    Large logs go through :func:`hot_items_pruned`; a log read in fewer than
+    ``PRUNE_FROM_SPLITS`` input splits is ranked directly from all window
+    counts.  ``prune`` forces either plan; both give the same rows.
+    """
+    if prune is None:
+        prune = _input_splits(clicks) >= PRUNE_FROM_SPLITS
+    if not prune:
+        return rank_items(item_window_counts(clicks, size_s, slide_s, behavior), n)
+    return hot_items_pruned(clicks, n, size_s, slide_s, behavior)
+
+
+def hot_items_pruned(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
+                     slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
     """Top ``n`` most viewed items in every sliding window, with exact pruning.
 
     Most items can never reach a window's top ``n``.  A lower bound ``L(w)`` on

@@ -169,8 +169,8 @@ def test_rising_alarms_doubling_equals_serial(spark, tiny):
 def test_pruned_top_n_equals_full_ranking(spark, small):
     from eventide.sources.tables import clicks as read_clicks
     log = read_clicks(spark, small)
-    full = clicks.rank_items(clicks.item_window_counts(log))
-    pruned = clicks.hot_items(log)
+    full = clicks.hot_items(log, prune=False)
+    pruned = clicks.hot_items(log, prune=True)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
 
 
@@ -219,3 +219,11 @@ def test_partition_function_keeps_matching_index(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 6)], "x int").coalesce(1)
     got = sorted(tuple(r) for r in map_partitions(df, KeepMatching, "index int, x int").collect())
     assert got == [(0, 2), (0, 4)]
+
+
+def test_pruned_top_n_on_odd_rows(spark, odd):
+    from eventide.sources.tables import clicks as read_clicks
+    log = read_clicks(spark, odd)
+    full = clicks.hot_items(log, prune=False)
+    pruned = clicks.hot_items_pruned(log)
+    assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
