@@ -33,32 +33,41 @@ SLIDE_S = 300
 TOP_N = 3
 
 
-def views(clicks: DataFrame, behavior: str = "pv") -> DataFrame:
+def views(clicks: DataFrame, behavior: str = "pv", key: str = "item_id") -> DataFrame:
     """Rows whose behavior is exactly ``behavior`` (no trimming or case folding)."""
-    return clicks.where(F.col("behavior") == F.lit(behavior)).select("item_id", "timestamp")
+    return clicks.where(F.col("behavior") == F.lit(behavior)).select(key, "timestamp")
 
 
 def item_window_counts(clicks: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S,
-                       behavior: str = "pv") -> DataFrame:
-    """View count of every item in every sliding window (window_end in epoch ms)."""
+                       behavior: str = "pv", key: str = "item_id") -> DataFrame:
+    """View count of every item (or other ``key``) in every sliding window (window_end in ms)."""
     # Slice counts are few per item (one per slide), so clustering them by item
     # is skew-free and lets the fan-out and window sums run without a shuffle.
-    sliced = (views(clicks, behavior)
-              .groupBy("item_id", window_start("timestamp", slide_s).alias("slice"))
+    sliced = (views(clicks, behavior, key)
+              .groupBy(key, window_start("timestamp", slide_s).alias("slice"))
               .agg(F.count(F.lit(1)).alias("n"))
-              .repartition("item_id"))
+              .repartition(key))
     per_window = (slices_to_windows(sliced, "slice", size_s, slide_s)
-                  .groupBy("item_id", "window_end")
+                  .groupBy(key, "window_end")
                   .agg(F.sum("n").alias("view_count")))
     return per_window.select(
-        "item_id", (F.col("window_end") * 1000).alias("window_end"), "view_count")
+        key, (F.col("window_end") * 1000).alias("window_end"), "view_count")
 
 
-def rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` items per window by count, ties broken by ascending item id."""
-    ranked = top_n(counts, "window_end", [F.desc("view_count"), F.asc("item_id")], n)
+def rank_items(counts: DataFrame, n: int = TOP_N, key: str = "item_id") -> DataFrame:
+    """Top ``n`` keys per window by count, ties broken by the ascending key."""
+    ranked = top_n(counts, "window_end", [F.desc("view_count"), F.asc(key)], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"),
-                         "item_id", "view_count")
+                         key, "view_count")
+
+
+def hot_categories(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
+                   slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
+    """Top ``n`` categories by views in every sliding window (views without a category
+    are left out)."""
+    known = clicks.where(F.col("category_id").isNotNull())
+    return rank_items(item_window_counts(known, size_s, slide_s, behavior, "category_id"), n,
+                      "category_id")
 
 
 def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str) -> DataFrame:
@@ -259,6 +268,11 @@ def hot_items_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return hot_items_report(read_clicks(spark, folder))
 
 
+def hot_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 categories by views in every 60-minute window sliding by 5 minutes."""
+    return hot_categories(read_clicks(spark, folder))
+
+
 def hot_items_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate top 3 items per sliding window from mergeable heavy-hitter summaries."""
     return hot_items_approx(read_clicks(spark, folder))
@@ -287,3 +301,14 @@ SELECT window_end,
                   ORDER BY rank) AS report
 FROM r GROUP BY window_end
 """
+
+HOT_CATEGORIES_SQL = """
+WITH v AS (SELECT category_id, "timestamp" AS t FROM user_behavior
+           WHERE behavior = 'pv' AND category_id IS NOT NULL),
+w AS (SELECT category_id, (t - (t % 300)) - k * 300 AS ws FROM v, range(0, 12) r(k)),
+c AS (SELECT category_id, CAST((ws + 3600) * 1000 AS BIGINT) AS window_end, count(*) AS view_count
+      FROM w GROUP BY category_id, ws)
+SELECT window_end, CAST(rk AS INTEGER) AS rank, category_id, view_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, category_id) AS rk
+  FROM c) WHERE rk <= 3
+"""

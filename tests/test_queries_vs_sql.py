@@ -33,6 +33,7 @@ CASES = [
     (custom, "udf_scalar"), (custom, "udaf_mergeable"),
     (events, "json_event_quarantine"), (sensors, "sensor_ingest_quarantine"),
     (kafka, "kafka_people_quarantine"), (marks, "marks_window_join_on_time"),
+    (clicks, "hot_categories"),
 ]
 
 
