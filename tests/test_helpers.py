@@ -80,3 +80,26 @@ def test_line_stream_reads_arriving_files(spark, tmp_path):
     q.awaitTermination(120)
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == [
         "sensor_1,1,2.0", "sensor_1,3,1.0", "sensor_2,2,3.5"]
+
+
+def test_labelled_lines_written_as_text(spark, tmp_path, tiny):
+    from eventide.plans import sensors
+    from eventide.sources.tables import sensor_readings
+    lines = sensors.sensor_labelled_lines(sensor_readings(spark, tiny))
+    path = str(tmp_path / "lines")
+    sensors.write_lines(lines, path)
+    back = spark.read.text(path).withColumnRenamed("value", "line")
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+    assert back.where(~F.col("line").rlike(r"^result> \(.+,\d+,-?\d+\.\d+\)$")).count() == 0
+
+
+def test_ingest_written_as_typed_tables(spark, tmp_path, tiny):
+    from eventide.plans import sensors
+    from eventide.sources.tables import sensor_lines
+    lines = sensor_lines(spark, tiny)
+    good_path, bad_path = str(tmp_path / "readings"), str(tmp_path / "quarantine")
+    sensors.write_ingest(lines, good_path, bad_path)
+    good, bad = spark.read.parquet(good_path), spark.read.parquet(bad_path)
+    assert dict(good.dtypes) == {"seq": "bigint", "id": "string", "timestamp": "bigint",
+                                 "temperature": "double"}
+    assert good.count() + bad.count() == lines.count()
