@@ -103,3 +103,14 @@ def test_ingest_written_as_typed_tables(spark, tmp_path, tiny):
     assert dict(good.dtypes) == {"seq": "bigint", "id": "string", "timestamp": "bigint",
                                  "temperature": "double"}
     assert good.count() + bad.count() == lines.count()
+
+
+def test_command_line_runner(spark, tmp_path, tiny):
+    from eventide.__main__ import main
+    from eventide.jobs import BATCH_JOBS
+    assert "hot_items" in BATCH_JOBS and all(f.__doc__ for f in BATCH_JOBS.values())
+    out = str(tmp_path / "hot")
+    assert main(["run", "hot_items", "--tables", tiny, "--out", out]) == 0
+    from eventide.plans import clicks
+    got, want = spark.read.parquet(out), clicks.hot_items_job(spark, tiny)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
