@@ -61,7 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir on the session")
-    return root.rstrip("/")
+    return local_path(root).rstrip("/")
+
+
+def local_path(path: str) -> str:
+    """``file:`` URIs as plain paths; other paths and URIs unchanged."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        if rest.startswith("//"):
+            rest = rest[2:]
+        return "/" + rest.lstrip("/")
+    return path
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

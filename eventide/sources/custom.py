@@ -40,8 +40,9 @@ class RowGroupReader(DataSourceReader):
 
     def partitions(self):
         import pyarrow.parquet as pq
+        from eventide.session import local_path
         parts = []
-        for f in _parquet_files(self.path):
+        for f in _parquet_files(local_path(self.path)):
             n = pq.ParquetFile(f).metadata.num_row_groups
             parts += [RowGroup(f, i) for i in range(n)]
         return parts
@@ -63,7 +64,8 @@ class RowGroupSource(DataSource):
     def schema(self):
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import from_arrow_schema
-        first = _parquet_files(self.options["path"])[0]
+        from eventide.session import local_path
+        first = _parquet_files(local_path(self.options["path"]))[0]
         return from_arrow_schema(pq.read_schema(first))
 
     def reader(self, schema):
@@ -77,8 +79,12 @@ class WrittenFile(WriterCommitMessage):
 
 
 class JsonLinesWriter(DataSourceWriter):
+    """Writes through the file system API, so ``path`` must be mounted on every
+    executor (a shared folder or a ``file:`` URI of one)."""
+
     def __init__(self, path: str):
-        self.path = path
+        from eventide.session import local_path
+        self.path = local_path(path)
 
     def write(self, iterator):
         from pyspark import TaskContext
