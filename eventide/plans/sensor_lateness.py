@@ -66,10 +66,12 @@ def window_emissions(classified: DataFrame, delay_ms: int = DELAY_MS, **scan) ->
     return fired.unionByName(corrections)
 
 
-def sensor_window_emissions(readings: DataFrame, **kw) -> DataFrame:
-    scan = {k: kw.pop(k) for k in list(kw) if k in ("rows_per_bucket", "min_buckets")}
-    classified = materialize(classified_readings(readings, **kw, **scan))
-    return window_emissions(classified, **scan)
+def sensor_window_emissions(readings: DataFrame, size_s: int = SIZE_S,
+                            delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
+                            **scan) -> DataFrame:
+    """Every firing, correction and end-of-input flush of the windowed minimums."""
+    classified = materialize(classified_readings(readings, size_s, delay_ms, lateness_ms, **scan))
+    return window_emissions(classified, delay_ms, **scan)
 
 
 def sensor_late_rows(readings: DataFrame, **kw) -> DataFrame:
@@ -78,12 +80,12 @@ def sensor_late_rows(readings: DataFrame, **kw) -> DataFrame:
     return c.where(F.col("cls") == LATE).select("seq", "id", "timestamp", "temperature")
 
 
-def late_job_outputs(readings: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
+def late_job_outputs(readings: DataFrame, size_s: int = SIZE_S, delay_ms: int = DELAY_MS,
+                     lateness_ms: int = LATENESS_MS, **scan) -> tuple[DataFrame, DataFrame]:
     """Main (emissions) and late outputs from one classification of the readings."""
-    scan = {k: kw.pop(k) for k in list(kw) if k in ("rows_per_bucket", "min_buckets")}
-    c = materialize(classified_readings(readings, **kw, **scan))
+    c = materialize(classified_readings(readings, size_s, delay_ms, lateness_ms, **scan))
     late = c.where(F.col("cls") == LATE).select("seq", "id", "timestamp", "temperature")
-    return window_emissions(c, **scan), late
+    return window_emissions(c, delay_ms, **scan), late
 
 
 def sensor_window_latest(readings: DataFrame, **kw) -> DataFrame:
