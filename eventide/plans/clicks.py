@@ -278,7 +278,7 @@ def hot_items_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return hot_items_approx(read_clicks(spark, folder))
 
 
-# Reference SQL (DuckDB) over a view named user_behavior.
+# The same results as DuckDB SQL, an independent check used by the tests, over a view named user_behavior.
 ITEM_WINDOW_COUNTS_SQL = """
 WITH v AS (SELECT item_id, "timestamp" AS t FROM user_behavior WHERE behavior = 'pv'),
 w AS (SELECT item_id, (t - (t % 300)) - k * 300 AS ws FROM v, range(0, 12) r(k))

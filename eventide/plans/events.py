@@ -118,7 +118,7 @@ def watermark_audit_job(spark, folder):
     return watermark_audit(read_lines(spark, folder))
 
 
-# Reference SQL (DuckDB) over a view named event_lines.
+# The same results as DuckDB SQL, an independent check used by the tests, over a view named event_lines.
 _EVENTS_SQL = """
 ev AS (SELECT seq, line ->> '$.name' AS name,
               try_strptime(line ->> '$.datetime', '%Y-%m-%d %H:%M:%S') AS event_time

@@ -126,7 +126,7 @@ def kafka_temperature_sink_job(spark, folder):
     return temperature_messages(read_readings(spark, folder))
 
 
-# Reference SQL (DuckDB) over views named kafka_records and sensor_readings.
+# The same results as DuckDB SQL, an independent check used by the tests, over views named kafka_records and sensor_readings.
 KAFKA_LINE_DECODE_SQL = """
 SELECT "partition", "offset", decode(value) AS value FROM kafka_records WHERE topic = 'lines'
 """

@@ -102,7 +102,7 @@ def broadcast_connect_job(spark, folder):
     return broadcast_connect(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
 
 
-# Reference SQL (DuckDB) over views named marks_a and marks_b.
+# The same results as DuckDB SQL, an independent check used by the tests, over views named marks_a and marks_b.
 MARKS_WINDOW_JOIN_SQL = """
 SELECT a."timestamp" - a."timestamp" % 3000 + 3000 AS window_end, a.name,
        a.seq AS a_seq, b.seq AS b_seq, a."timestamp" AS a_timestamp, b."timestamp" AS b_timestamp

@@ -58,7 +58,7 @@ def payment_amount_sliding_avg_job(spark: SparkSession, folder: str) -> DataFram
     return payment_amount_sliding_avg(read_payments(spark, folder))
 
 
-# Reference SQL (DuckDB) over a view named payments.
+# The same results as DuckDB SQL, an independent check used by the tests, over a view named payments.
 PAYMENT_CHANNEL_KEYS_SQL = """
 SELECT DISTINCT id,
   coalesce(pay_channel, 'null') || chr(1) || CAST(pay_type AS VARCHAR) AS channel_business,

@@ -85,7 +85,7 @@ def category_totals_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_totals_snapshot(read_sales(spark, folder))
 
 
-# Reference SQL (DuckDB) over a view named category_sales.
+# The same results as DuckDB SQL, an independent check used by the tests, over a view named category_sales.
 CATEGORY_RUNNING_SUM_SQL = """
 SELECT seq, category,
        CAST(sum(quantity) OVER (PARTITION BY category ORDER BY seq) AS BIGINT) AS running_quantity

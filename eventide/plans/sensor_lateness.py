@@ -159,7 +159,7 @@ def sensor_sliding_late_rows_job(spark, folder):
     return sensor_sliding_late_rows(read_readings(spark, folder))
 
 
-# Reference SQL (DuckDB) over a view named sensor_readings.
+# The same results as DuckDB SQL, an independent check used by the tests, over a view named sensor_readings.
 _CLASSIFIED_SQL = """
 r AS (SELECT seq, id, "timestamp" AS ts, temperature, "timestamp" * 1000 AS t,
              "timestamp" - "timestamp" % 15 AS ws

@@ -329,7 +329,7 @@ def arrival_tumbling_argmin_job(spark, folder):
     return arrival_tumbling_argmin(read_readings(spark, folder))
 
 
-# Reference SQL (DuckDB) over views named sensor_readings and sensor_lines.
+# The same results as DuckDB SQL, an independent check used by the tests, over views named sensor_readings and sensor_lines.
 SENSOR_INGEST_SQL = r"""
 WITH p AS (SELECT seq, line, string_split(line, ',') AS parts FROM sensor_lines),
 f AS (SELECT seq, line, len(parts) AS n,
