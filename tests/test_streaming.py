@@ -75,3 +75,21 @@ def test_json_event_stream_equals_batch(spark, tmp_path):
     assert sorted(r.seq for r in read_outputs(spark, out, "quarantine").collect()) == \
         sorted(r.seq for r in bad.collect())
     assert os.path.isdir(ckpt)
+
+
+def test_trace_a_as_a_stream(spark, tmp_path):
+    from eventide.sources.tables import SENSOR_READINGS
+    from tests import fixtures as fx
+    rows = [(i + 1, f"sensor_{n}", fx.TRACE_A_BASE + off, temp, (fx.TRACE_A_BASE + off) * 1000)
+            for i, (n, off, temp) in enumerate(fx.TRACE_A)]
+    watched, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _write_parts(spark, rows, SENSOR_READINGS, watched, 3)
+    stream = (spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1)
+              .parquet(watched))
+    stateful.start_sensor_late(stream, out, ckpt).awaitTermination(180)
+    got = sorted(((r.emit_seq, int(r.id.split("_")[1]), r.window_start - fx.TRACE_A_BASE,
+                   r.min_timestamp - fx.TRACE_A_BASE, round(r.min_temperature, 6),
+                   r.is_correction) for r in read_outputs(spark, out, "emissions").collect()))
+    want = sorted(e for e in fx.TRACE_A_EMISSIONS if e[0] is not None)
+    assert got == want
+    assert sorted(r.seq for r in read_outputs(spark, out, "late").collect()) == fx.TRACE_A_LATE
