@@ -93,3 +93,25 @@ def test_trace_a_as_a_stream(spark, tmp_path):
     want = sorted(e for e in fx.TRACE_A_EMISSIONS if e[0] is not None)
     assert got == want
     assert sorted(r.seq for r in read_outputs(spark, out, "late").collect()) == fx.TRACE_A_LATE
+
+
+def test_mark_join_stream_drops_late_marks(spark, tmp_path):
+    from eventide.plans import marks
+    from eventide.sources.tables import MARKS
+    # Shared arrival order across the two sides; the mark at seq 9 arrives behind the
+    # joint watermark of its window and must join nothing.
+    a = [(1, "t0", 1_000), (3, "t1", 2_500), (5, "t0", 4_000), (7, "t0", 9_000), (9, "t0", 1_500)]
+    b = [(2, "t0", 1_200), (4, "t1", 2_900), (6, "t0", 4_500), (8, "t0", 9_100), (10, "t0", 1_600)]
+    wa, wb = str(tmp_path / "a"), str(tmp_path / "b")
+    for side, rows, folder in (("a", a, wa), ("b", b, wb)):
+        _write_parts(spark, rows, MARKS, folder, 2)
+    sa = spark.readStream.schema(MARKS).option("maxFilesPerTrigger", 1).parquet(wa)
+    sb = spark.readStream.schema(MARKS).option("maxFilesPerTrigger", 1).parquet(wb)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stateful.start_mark_join(stateful.mark_streams(sa, sb), out, ckpt).awaitTermination(180)
+    got = read_outputs(spark, out, "pairs")
+    want = marks.window_join_dropping_late(spark.createDataFrame(a, MARKS),
+                                           spark.createDataFrame(b, MARKS))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    pairs = {(r.a_seq, r.b_seq) for r in got.collect()}
+    assert (1, 2) in pairs and (3, 4) in pairs and all(9 not in p and 10 not in p for p in pairs)
