@@ -51,11 +51,17 @@ def category_totals_snapshot(sales: DataFrame, max_categories: int = 4096,
     prefix scan over the whole table.
     """
     rows = counted(sales)
-    cats = [r[0] for r in rows.select("category").distinct()
-            .limit(max_categories + 1).collect()]
-    if len(cats) > max_categories:
+    # One small aggregate gives the category list and the scan's seq range.
+    per_cat = (rows.groupBy("category")
+               .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                    F.count(F.lit(1)).alias("n"))
+               .limit(max_categories + 1).collect())
+    if len(per_cat) > max_categories:
         raise ValueError(f"more than {max_categories} categories; a per-row map is unsuitable")
-    cats.sort()
+    cats = sorted(r["category"] for r in per_cat)
+    if per_cat:
+        scan.setdefault("bounds", (min(r["lo"] for r in per_cat), max(r["hi"] for r in per_cat),
+                                   sum(r["n"] for r in per_cat)))
     aggs = [Agg(f"__t{i}", "sum", F.when(F.col("category") == F.lit(c), F.col("quantity")))
             for i, c in enumerate(cats)]
     scanned = prefix_scan(rows, "seq", aggs, **scan)
