@@ -98,3 +98,28 @@ def test_json_lines_sink_round_trip(spark, tiny):
     want = sales.category_final_totals(category_sales(spark, tiny))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     connectors.register(spark)
+
+
+def test_pandas_operators_across_small_arrow_batches(spark, tiny):
+    """Keys that straddle Arrow batch boundaries keep their state and partials."""
+    from eventide.plans import alarms
+    r = sensor_readings(spark, tiny)
+    views = read_clicks(spark, tiny)
+    base = {
+        "rising": alarms.sensor_rising_alerts(r).collect(),
+        "fold": custom.smoothed_temperatures(r).collect(),
+        "udaf": custom.item_view_stats(views).collect(),
+    }
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        small = {
+            "rising": alarms.sensor_rising_alerts(r).collect(),
+            "fold": custom.smoothed_temperatures(r).collect(),
+            "udaf": custom.item_view_stats(views).collect(),
+        }
+    finally:
+        spark.conf.set(key, old)
+    for name in base:
+        assert sorted(map(tuple, base[name])) == sorted(map(tuple, small[name])), name
