@@ -78,3 +78,33 @@ def run_available(query: StreamingQuery, timeout_s: float = 600) -> StreamingQue
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+class StateRetention:
+    """Removes carried state that is no longer needed, written by this run only.
+
+    A retried or restarted batch ``n`` reads the state of batch ``n - 1``, so
+    once batch ``n`` has written its own state, the state of batch ``n - 2``
+    can go -- but only the folders this query run wrote itself; state left by
+    an earlier run stays untouched.  Removal works on local or mounted paths;
+    on other file systems the folders are kept.
+    """
+
+    def __init__(self, root: str, names: list[str], keep: int = 2):
+        self.root, self.names, self.keep = root, list(names), keep
+        self.written: set[int] = set()
+
+    def wrote(self, batch_id: int) -> None:
+        import os
+        import shutil
+
+        from eventide.session import local_path
+        self.written.add(int(batch_id))
+        old = int(batch_id) - self.keep
+        if old not in self.written:
+            return
+        for name in self.names:
+            path = local_path(batch_path(self.root, name, old))
+            if "://" not in path and os.path.isdir(path):
+                shutil.rmtree(path)
+        self.written.discard(old)

@@ -22,7 +22,7 @@ from eventide.operators.lateness import CORRECTION, LATE, ON_TIME, classify, fir
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import window_start
 from eventide.plans.events import judge_event_lines
-from eventide.streaming.runner import read_state, write_batch
+from eventide.streaming.runner import StateRetention, read_state, write_batch
 from eventide.streaming.simple import AVAILABLE_NOW
 
 
@@ -53,6 +53,7 @@ def start_json_event_windows(lines: DataFrame, out: str, checkpoint: str,
     """Per-name event windows; closed windows, late events and quarantine per batch."""
     spark = lines.sparkSession
     d = F.expr(delay)
+    retention = StateRetention(out, ["windows", "clock"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         clock = _scalar(read_state(spark, out, "clock", batch_id - 1, CLOCK), "max_time")
@@ -93,6 +94,7 @@ def start_json_event_windows(lines: DataFrame, out: str, checkpoint: str,
                     out, "windows_closed", batch_id)
         write_batch(merged.where(~F.col("closed")).drop("closed"), out, "windows", batch_id)
         write_batch(spark.createDataFrame([(new_clock,)], CLOCK), out, "clock", batch_id)
+        retention.wrote(batch_id)
         for df in (judged, e, merged):
             df.unpersist()
 
@@ -114,6 +116,7 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
                       trigger: dict | None = None) -> StreamingQuery:
     """Window minimums with firings, corrections and late rows, carried across batches."""
     spark = readings.sparkSession
+    retention = StateRetention(out, ["windows", "clock"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         clock = _scalar(read_state(spark, out, "clock", batch_id - 1, CLOCK_MS), "max_ms")
@@ -181,6 +184,7 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
             nxt = nxt.where(F.lit(new_clock - delay_ms) < F.col("last") + lateness_ms)
         write_batch(nxt, out, "windows", batch_id)
         write_batch(spark.createDataFrame([(new_clock,)], CLOCK_MS), out, "clock", batch_id)
+        retention.wrote(batch_id)
         r.unpersist()
         merged.unpersist()
 
@@ -210,6 +214,7 @@ def start_mark_join(marks: DataFrame, out: str, checkpoint: str, size_ms: int =
                     delay_ms: int = 1_000, trigger: dict | None = None) -> StreamingQuery:
     """Name-keyed tumbling-window join; rows behind the joint watermark join nothing."""
     spark = marks.sparkSession
+    retention = StateRetention(out, ["open", "clock"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         clocks = read_state(spark, out, "clock", batch_id - 1, SIDE_CLOCKS).first()
@@ -248,6 +253,7 @@ def start_mark_join(marks: DataFrame, out: str, checkpoint: str, size_ms: int =
             keep = keep.where(F.lit(min(na, nb) - delay_ms) < F.col("window_end") - 1)
         write_batch(keep, out, "open", batch_id)
         write_batch(spark.createDataFrame([(na, nb)], SIDE_CLOCKS), out, "clock", batch_id)
+        retention.wrote(batch_id)
         live.unpersist()
 
     return _start(marks, per_batch, checkpoint, trigger)

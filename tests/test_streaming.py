@@ -115,3 +115,17 @@ def test_mark_join_stream_drops_late_marks(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     pairs = {(r.a_seq, r.b_seq) for r in got.collect()}
     assert (1, 2) in pairs and (3, 4) in pairs and all(9 not in p and 10 not in p for p in pairs)
+
+
+def test_state_retention_removes_only_own_old_state(spark, tmp_path):
+    from eventide.streaming.runner import StateRetention, batch_path
+    out = str(tmp_path / "out")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_batch(df, out, "windows", 0)          # left by an earlier run
+    keep = StateRetention(out, ["windows"])
+    for b in (1, 2, 3, 4):
+        write_batch(df, out, "windows", b)
+        keep.wrote(b)
+    left = sorted(p.name for p in (tmp_path / "out" / "windows").iterdir())
+    assert left == ["batch_id=0", "batch_id=3", "batch_id=4"]
+    assert os.path.isdir(batch_path(out, "windows", 4))
