@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.lateness import CORRECTION, LATE, ON_TIME, classify, first_reaching
-from eventide.operators.scan import Agg, prefix_scan
+from eventide.operators.scan import Agg, order_bounds, prefix_scan
 from eventide.operators.windows import window_start
 from eventide.plans.events import judge_event_lines
 from eventide.streaming.runner import StateRetention, read_state, write_batch
@@ -124,7 +124,8 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
         r = (batch.where(F.col("temperature").isNotNull())
              .select("seq", "id", "timestamp", "temperature",
                      (F.col("timestamp") * 1000).alias("t_ms")))
-        r = prefix_scan(r, "seq", [Agg("before", "max", "t_ms")], exclusive=True)
+        bounds = order_bounds(r, "seq")
+        r = prefix_scan(r, "seq", [Agg("before", "max", "t_ms")], exclusive=True, bounds=bounds)
         r = r.withColumn("wm", F.greatest(F.lit(clock).cast("long"), F.col("before")) - delay_ms)
         r = r.withColumn("window_start", window_start("timestamp", size_s))
         r = r.withColumn("last", (F.col("window_start") + size_s) * 1000 - 1)
@@ -157,7 +158,7 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
                                                           "timestamp", "temperature")
         corr = prefix_scan(corr, "seq", [Agg("run_ts", "min", "timestamp"),
                                          Agg("run_temp", "min", "temperature")],
-                           keys=["id", "window_start"])
+                           keys=["id", "window_start"], bounds=bounds)
         corr = corr.join(merged.select("id", "window_start", "on_ts", "on_temp", "acc_ts",
                                        "acc_temp"), ["id", "window_start"], "left")
         corrections = corr.select(
