@@ -227,3 +227,13 @@ def test_pruned_top_n_on_odd_rows(spark, odd):
     full = clicks.hot_items(log, prune=False)
     pruned = clicks.hot_items_pruned(log)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
+
+
+def test_top_n_plan_switch_follows_input_splits(spark, tiny):
+    from eventide.sources.tables import clicks as read_clicks
+    log = read_clicks(spark, tiny)
+    assert clicks._input_splits(log) < clicks.PRUNE_FROM_SPLITS
+    wide = log.repartition(clicks.PRUNE_FROM_SPLITS)
+    assert clicks._input_splits(wide) >= clicks.PRUNE_FROM_SPLITS
+    a, b = clicks.hot_items(wide), clicks.hot_items(log)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
