@@ -9,8 +9,8 @@ A :class:`KeyedProcessor` sees each row of a key in order.  Timers are due
 times on a per-key clock column: before a row with clock ``c`` every timer due
 at or before ``c`` fires (``on_timer``), and after a key's last row all
 remaining timers fire in due order (end of input).  This is the batch form of
-a keyed process function; the streaming form runs the same processor inside
-``transformWithStateInPandas``.
+a keyed process function; the streaming jobs keep the same kind of state and
+timers in ``transformWithStateInPandas`` processors (``eventide.streaming.timers``).
 """
 
 from __future__ import annotations
