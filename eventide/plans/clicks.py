@@ -13,7 +13,9 @@ The plan is
     -> row_number per window, rank <= N                partial WindowGroupLimit
 
 A hot item only ever contributes one partial count per map task and slice, so
-skew never reaches a single reducer.
+skew never reaches a single reducer.  For large logs :func:`hot_items_pruned`
+first drops the slice counts of items that cannot reach any covering window's
+top N, so the fan-out touches only the contenders.
 """
 
 from __future__ import annotations
