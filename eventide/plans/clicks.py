@@ -20,6 +20,8 @@ top N, so the fan-out touches only the contenders.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -231,13 +233,17 @@ def _heavy_hitters(counters: int):
 
 def hot_items_approx(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
                      slide_s: int = SLIDE_S, behavior: str = "pv",
-                     counters: int = 400) -> DataFrame:
-    """Approximate top ``n`` per window with count error below ``N / (counters+1)``.
-
-    Each map task keeps only ``counters`` items per slice, so the shuffle
-    carries at most ``counters`` rows per (task, slice) however many distinct
-    items the log holds.  Reported counts never exceed the exact counts.
+                     max_error: float = 0.0025, counters: int | None = None) -> DataFrame:
+    """Approximate top ``n`` per window; counts are low by less than ``max_error * N``.
+
+    ``N`` is a window's number of views.  Each map task keeps only
+    ``counters = ceil(1 / max_error)`` items per slice (or the given number),
+    so the shuffle carries at most that many rows per (task, slice) however
+    many distinct items the log holds; the error is below ``N / (counters + 1)``.
+    Reported counts never exceed the exact counts.
     """
+    if counters is None:
+        counters = int(math.ceil(1.0 / max_error))
     schema = T.StructType([T.StructField("slice", T.LongType()),
                            T.StructField("item_id", T.LongType()),
                            T.StructField("n", T.LongType())])
