@@ -69,8 +69,9 @@ def similar_components(shared: DataFrame, verify, percent: int) -> DataFrame:
     Returns (id, component) for every id with a link.
     """
     both = Window.partitionBy("bucket")
-    links = materialize(verify(shared.where("id <> pivot")
-                               .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()))
+    near = materialize(shared.where("id <> pivot").groupBy("id", "pivot", "need").count().where("count >= need")
+                       .select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    links = materialize(verify(near))
     groups = components(links)
     grouped = shared.drop("pivot").join(groups, "id", "left").select(
         "bucket", "id", "size", "need", F.coalesce("component", "id").alias("group"))
@@ -81,9 +82,10 @@ def similar_components(shared: DataFrame, verify, percent: int) -> DataFrame:
               .groupBy("id", "size", "need", "other").count().where("count >= need"))
     member = grouped.select(F.col("id").alias("b"), F.col("group").alias("other"),
                             F.col("size").alias("b_size")).distinct()
-    pairs = materialize(opened.join(member, "other")
-                        .where(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
-                        .select(F.col("id").alias("a"), "b").distinct())
+    pairs = (opened.join(member, "other")
+             .where(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
+             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+    pairs = materialize(pairs.join(near, ["a", "b"], "left_anti"))
     if pairs.isEmpty():
         return groups
     return components(links.union(materialize(verify(pairs))))

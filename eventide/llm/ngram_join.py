@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.filters import bitmap, passes, slot
 from eventide.llm.graph import shared_buckets, similar_components
 from eventide.llm.words import Words, chunks, mix, runs, words
 from eventide.session import materialize
 
-MATCHES = 3
+MATCHES = 6
 #: One document in so many is read to find n-grams that are frequent.  They only change the order
 #: in which n-grams are listed, never the result.
 SAMPLE = 16
@@ -93,13 +94,25 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(top.to_numpy().view(np.uint64))
 
 
-def _verifier(texts: DataFrame, ids: DataFrame, size: int, percent: int):
+def _verifier(texts: DataFrame, size: int, percent: int):
     """Compare pairs on the full n-gram sets of their texts."""
-    def pack(batches):
-        for own, n, _, hashes in _sets(batches, size):
-            ends = np.concatenate(([0], np.cumsum(n) * 8)).astype(np.int32)
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
-            yield pa.RecordBatch.from_arrays([own, packed], ["id", "grams"])
+    def verify(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        wanted = bitmap(ids, "id")
+
+        def pack(batches):
+            batches = (b.filter(pa.array(passes(wanted, b.column(2).to_numpy()))) for b in batches)
+            for own, n, _, hashes in _sets(batches, size):
+                ends = np.concatenate(([0], np.cumsum(n) * 8)).astype(np.int32)
+                packed = pa.BinaryArray.from_buffers(
+                    pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
+                yield pa.RecordBatch.from_arrays([own, packed], ["id", "grams"])
+
+        sets = materialize(texts.select("id", "text", slot("id")).mapInArrow(pack, "id long, grams binary"))
+        left = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
+        right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
+        return (pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
+                .mapInArrow(compare, "a long, b long"))
 
     def compare(batches):
         for batch in batches:
@@ -111,13 +124,6 @@ def _verifier(texts: DataFrame, ids: DataFrame, size: int, percent: int):
                 keep.append(100 * same >= percent * (len(x) + len(y) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = materialize(texts.join(ids, "id", "left_semi").mapInArrow(pack, "id long, grams binary"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
-        right = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
-        return (pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
-                .mapInArrow(compare, "a long, b long"))
     return verify
 
 
@@ -139,8 +145,7 @@ def ngram_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     buckets = (sets.join(equal.select(F.col("first").alias("id")), "id", "left_semi")
                .select(F.explode("listed").alias("bucket"), "id", F.col("n").alias("size"), needed.alias("need")))
     shared = shared_buckets(buckets)
-    verify = _verifier(texts, shared.select("id").distinct(), size, percent)
-    found = similar_components(shared, verify, percent)
+    found = similar_components(shared, _verifier(texts, size, percent), percent)
     return (sets.join(equal, ["n", "sum1", "sum2"], "left")
             .join(found.select(F.col("id").alias("first"), "component"), "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
