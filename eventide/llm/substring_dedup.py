@@ -27,6 +27,10 @@ def _places(found: Words, first: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _anchors(window: int):
+    """Anchors of each text: 48 bits of their hash, then the last 16 of their place.
+
+    A place beyond 65,536 stands for all that end alike, which only adds windows to compare.
+    """
     def run(batches):
         for batch in batches:
             for row, data, offsets in chunks(batch.column(1)):
@@ -36,14 +40,16 @@ def _anchors(window: int):
                 place = _places(found, first, texts)
                 keep = np.isin(place % PERIOD, COVER) & long[found.text[first]]
                 ids = batch.column(0).slice(row, texts).take(pa.array(found.text[first][keep]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), ids, pa.array(place[keep].astype(np.int32))],
-                    ["anchor", "id", "place"])
+                anchor = hashes[keep] & ~np.uint64(0xFFFF) | place[keep].astype(np.uint64) & np.uint64(0xFFFF)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), ids], ["anchor", "id"])
     return run
 
 
 def _windows(window: int):
-    """Hash the windows of each text that hold one of its repeated anchors."""
+    """Hash the windows of each text that hold one of its repeated anchors.
+
+    A window has 96 bits of hash; the last 32 bits of ``rest`` are its place.
+    """
     def run(batches):
         for batch in batches:
             anchors = batch.column(2)
@@ -54,16 +60,19 @@ def _windows(window: int):
                 own = anchors.slice(row, texts)
                 count = np.bincount(found.text, minlength=texts)
                 begin = np.cumsum(count) - count
-                at = np.repeat(begin, own.value_lengths().to_numpy()) + own.flatten().to_numpy()
-                held = np.zeros(len(found.text) + PERIOD, np.int32)
-                np.add.at(held, at, 1)
+                of = np.repeat(np.arange(texts), own.value_lengths().to_numpy())
+                at, held = own.flatten().to_numpy(), np.zeros(len(found.text) + PERIOD, bool)
+                while len(of):
+                    held[begin[of] + at] = True
+                    more = at + 65_536 < count[of]
+                    of, at = of[more], at[more] + 65_536
                 held = np.concatenate(([0], np.cumsum(held)))
                 keep = held[first + PERIOD] > held[first]
                 first = first[keep]
+                rest = two[keep] & ~np.uint64(0xFFFFFFFF) | _places(found, first, texts).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(one[keep].view(np.int64)), pa.array(two[keep].view(np.int64)),
-                     batch.column(0).slice(row, texts).take(pa.array(found.text[first])),
-                     pa.array(_places(found, first, texts).astype(np.int32))], ["one", "two", "id", "place"])
+                    [pa.array(one[keep].view(np.int64)), pa.array(rest.view(np.int64)),
+                     batch.column(0).slice(row, texts).take(pa.array(found.text[first]))], ["one", "rest", "id"])
     return run
 
 
@@ -87,11 +96,14 @@ def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < PERIOD:
         raise ValueError(f"a window needs {PERIOD} words at least")
-    anchors = texts.mapInArrow(_anchors(window), "anchor long, id long, place int")
-    again = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-             .where("n > 1").groupBy("id").agg(F.collect_list("place").alias("places")))
+    anchors = texts.mapInArrow(_anchors(window), "anchor long, id long").repartition(F.shiftright("anchor", 16))
+    again = (anchors.withColumn("key", F.shiftright("anchor", 16))
+             .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+             .groupBy("id").agg(F.collect_list(F.expr("cast(anchor & 65535 as int)")).alias("places")))
     windows = (texts.join(again, "id").select("id", "text", "places")
-               .mapInArrow(_windows(window), "one long, two long, id long, place int"))
+               .mapInArrow(_windows(window), "one long, rest long, id long").repartition("one")
+               .select("one", F.shiftright("rest", 32).alias("two"), "id",
+                       F.expr("cast(rest & 4294967295 as int)").alias("place")))
     place = F.struct("id", "place")
     return (windows.withColumn("first", F.min(place).over(Window.partitionBy("one", "two")))
             .where(place > F.col("first")).groupBy("id").agg(F.collect_list("place").alias("starts")))
