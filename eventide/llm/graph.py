@@ -44,6 +44,20 @@ def components(links: DataFrame) -> DataFrame:
             .union(edges.select("b", "b").distinct()))
 
 
+def neighbour_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids that connect each bucket of ``buckets(bucket, id)`` several times over.
+
+    Every id is paired with the first, the last and the previous id of each of its buckets, so the
+    number of pairs grows with the rows, not with the square of a bucket.
+    """
+    own = Window.partitionBy("bucket").orderBy("id")
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    others = F.array(F.min("id").over(whole), F.max("id").over(whole), F.lag("id").over(own))
+    return (buckets.select("id", others.alias("others")).select("id", F.explode("others").alias("other"))
+            .where("id <> other")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets(bucket, id, ...)`` that hold more than one id, with the smallest as ``pivot``."""
     own = Window.partitionBy("bucket")
@@ -51,39 +65,41 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
                        .where("pivot < last").drop("last"))
 
 
-def similar_components(shared: DataFrame, verify, percent: int) -> DataFrame:
+def similar_components(shared: DataFrame, verify, need) -> DataFrame:
     """Components of the ids that ``verify`` links, from buckets that hold candidates together.
 
-    ``shared``, from ``shared_buckets``, has one row (bucket, id, size, need, pivot) for each bucket
-    of an id: two ids can only be linked if their sizes differ by no more than ``percent`` allows
-    and they share at least ``need`` buckets.  ``verify`` takes pairs (a, b) and returns those that
-    are linked.
+    ``shared``, from ``shared_buckets``, has one row (bucket, id, size, pivot) for each bucket of an
+    id.  ``need(size, low, high)`` is the number of buckets that an id of this size must share with
+    one of a size between ``low`` and ``high`` if they are linked, or null if no such id can be.
+    ``verify`` takes pairs (a, b) and returns those that are linked.
 
     A bucket of near copies holds far too many pairs, so links are found in two steps.  First
-    every id is compared with the smallest id of each of its buckets, which joins ids into
-    groups.  Then the buckets are turned into a table of groups, in which a group has each
-    bucket of any member once; the buckets an id shares with a whole group bound what it shares
-    with a member, and only groups that reach ``need`` are opened and compared member by member.
-    Pairs inside a group need no comparison: they are connected already.
+    every id is compared with the smallest id of its buckets, which joins ids into groups.  Then
+    the buckets are turned into a table of groups, in which a group has each bucket of any member
+    once; the buckets an id shares with a whole group bound what it shares with a member, and only
+    groups that reach the number needed are opened and compared member by member.  Pairs inside a
+    group need no comparison: they are connected already.
 
     Returns (id, component) for every id with a link.
     """
     both = Window.partitionBy("bucket")
-    near = materialize(shared.where("id <> pivot").groupBy("id", "pivot", "need").count().where("count >= need")
+    size = F.col("size")
+    near = materialize(shared.where("id <> pivot").groupBy("id", "size", "pivot").count()
+                       .where(F.col("count") >= need(size, size, size))
                        .select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     links = materialize(verify(near))
     groups = components(links)
-    grouped = shared.drop("pivot").join(groups, "id", "left").select(
-        "bucket", "id", "size", "need", F.coalesce("component", "id").alias("group"))
+    grouped = materialize(shared.drop("pivot").join(groups, "id", "left").select(
+        "bucket", "id", "size", F.coalesce("component", "id").alias("group")))
+    member = grouped.select(F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("b_size")).distinct()
+    sizes = member.groupBy("other").agg(F.min("b_size").alias("low"), F.max("b_size").alias("high"))
     matrix = (grouped.select("bucket", "group").distinct()
-              .select("*", F.min("group").over(both).alias("low"), F.max("group").over(both).alias("high"))
-              .where("low < high").select("bucket", F.col("group").alias("other")))
-    opened = (grouped.join(matrix, "bucket").where("group > other")
-              .groupBy("id", "size", "need", "other").count().where("count >= need"))
-    member = grouped.select(F.col("id").alias("b"), F.col("group").alias("other"),
-                            F.col("size").alias("b_size")).distinct()
+              .select("*", F.min("group").over(both).alias("least"), F.max("group").over(both).alias("most"))
+              .where("least < most").select("bucket", F.col("group").alias("other")))
+    opened = (grouped.join(matrix, "bucket").where("group > other").groupBy("id", "size", "other").count()
+              .join(sizes, "other").where(F.col("count") >= need(size, F.col("low"), F.col("high"))))
     pairs = (opened.join(member, "other")
-             .where(f"100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
+             .where(F.col("count") >= need(size, F.col("b_size"), F.col("b_size")))
              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
     pairs = materialize(pairs.join(near, ["a", "b"], "left_anti"))
     if pairs.isEmpty():
