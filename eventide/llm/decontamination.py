@@ -37,7 +37,8 @@ def _passages(batches: Iterator[pa.RecordBatch]):
             out = []
             for k in range(len(offsets) - 1):
                 own = found.hash[begin[k]:begin[k + 1]]
-                for part in np.array_split(own, max(1, -(-len(own) // PASSAGE))):
+                parts = np.array_split(own, max(1, -(-len(own) // PASSAGE)))
+                for part in {part.tobytes(): part for part in parts}.values():
                     if len(part) >= SEED:
                         one = found._replace(text=np.zeros(len(part), int), hash=part)
                         out.append((batch.column(0)[row + k].as_py(), part.tobytes(),
@@ -74,11 +75,13 @@ def _blocks(marked: np.ndarray):
                 start = np.flatnonzero(new)
                 at = begin[text[start]] + 2 * PASSAGE * block[start]
                 stop = np.minimum(at + 4 * PASSAGE, (begin + length)[text[start]])
+                blocks = [found.hash[a:b].tobytes() for a, b in zip(at, stop)]
+                once = {key: k for k, key in enumerate(zip(text[start], blocks))}  # a text may repeat itself
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(length)).take(pa.array(text[start])),
-                     pa.array([found.hash[a:b].tobytes() for a, b in zip(at, stop)], pa.binary()),
+                    [batch.column(0).slice(row, len(length)).take(pa.array(text[start])), pa.array(blocks, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.append(start, len(text)).astype(np.int32)),
-                                              pa.array(grams.view(np.int64)))], ["id", "block", "grams"])
+                                              pa.array(grams.view(np.int64)))], ["id", "block", "grams"]
+                ).take(pa.array(list(once.values()), pa.int64()))
     return run
 
 
