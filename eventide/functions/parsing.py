@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and base-10 digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fractional part, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # The one accepted date-time layout: yyyy-MM-dd HH:mm:ss.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -42,7 +42,8 @@ def strict_long(text) -> Column:
 def strict_double(text) -> Column:
     """A plain decimal number (no NaN, infinity or type suffix), or null."""
     t = _c(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def strict_datetime(text) -> Column:
@@ -59,20 +60,23 @@ def strict_datetime(text) -> Column:
 # --- JSON ------------------------------------------------------------------------------
 
 def json_value(text) -> Column:
-    """The text parsed as one JSON value (a variant), or null when it is not JSON."""
-    return F.try_parse_json(_c(text))
+    """The text parsed as exactly one JSON value (a variant), or null when it is anything else.
+
+    The parser stops after the first complete value, so the text is parsed as the first element
+    of an array that ends in a mark: text behind the value would move or hide the mark.
+    """
+    mark = "end of text"
+    both = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{mark}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_json_object(text, value: Column) -> Column:
     """True when ``text`` is exactly one JSON object (white space around it allowed).
 
-    ``value`` is the parsed text; a JSON value whose text starts with ``{`` is
-    an object.  The parser stops after the first complete value, so the
-    closing brace must also be the last non-blank character.  Both checks look
-    at the text only, which is far cheaper than inspecting the parsed value.
+    ``value`` is the text parsed by ``json_value``; a JSON value whose text starts with ``{`` is
+    an object.
     """
-    t = strip_ws(text)
-    return value.isNotNull() & t.startswith("{") & t.endswith("}")
+    return value.isNotNull() & strip_ws(text).startswith("{")
 
 
 def json_type(value: Column, field_name: str) -> Column:

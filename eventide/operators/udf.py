@@ -140,7 +140,7 @@ def mergeable_aggregate(df: DataFrame, keys: list[str] | str, acc: Accumulator)
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             merged = acc.merge(pdf, keys)
             last = merged[keys].iloc[-1]
-            tail = (merged[keys] == last).all(axis=1)
+            tail = ((merged[keys] == last) | (merged[keys].isna() & last.isna())).all(axis=1)
             carry = merged[tail][part_cols]
             done = merged[~tail]
             if len(done):

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,32 +85,10 @@ def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
             .groupBy("item_id", "window_end").agg(F.sum("n").alias("view_count")))
 
 
-# Input splits (of about spark.sql.files.maxPartitionBytes each) from which the
-# pruning pass pays for its extra small stages.
-PRUNE_FROM_SPLITS = 64
-
-
-def _input_splits(df: DataFrame) -> int:
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return PRUNE_FROM_SPLITS
-
-
 def hot_items(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
-              slide_s: int = SLIDE_S, behavior: str = "pv",
-              prune: bool | None = None) -> DataFrame:
-    """Top ``n`` most viewed items in every sliding window.
-
-    Large logs go through :func:`hot_items_pruned`; a log read in fewer than
-    ``PRUNE_FROM_SPLITS`` input splits is ranked directly from all window
-    counts.  ``prune`` forces either plan; both give the same rows.
-    """
-    if prune is None:
-        prune = _input_splits(clicks) >= PRUNE_FROM_SPLITS
-    if not prune:
-        return rank_items(item_window_counts(clicks, size_s, slide_s, behavior), n)
-    return hot_items_pruned(clicks, n, size_s, slide_s, behavior)
+              slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
+    """Top ``n`` most viewed items in every sliding window."""
+    return rank_items(item_window_counts(clicks, size_s, slide_s, behavior), n)
 
 
 def hot_items_pruned(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
@@ -201,13 +178,11 @@ def read_reports(spark: SparkSession, path: str, time_label: str = "time: ") ->
 # --- approximate top-N --------------------------------------------------------
 
 def _heavy_hitters(counters: int):
-    """Per-partition Misra-Gries summaries of item views per slice.
+    """The most viewed items of each slice in one partition, with their counts there.
 
-    Exact counts of the partition are reduced to at most ``counters`` items per
-    slice by subtracting the (counters+1)-th largest count.  Each item's count
-    is then low by at most ``rows_in_slice / (counters + 1)``; summed over
-    partitions and slices the error stays below ``N / (counters + 1)`` for a
-    window of N views (mergeable summaries, Agarwal et al. 2012).
+    An item that a partition leaves out has at most ``rows_in_slice / (counters + 1)`` views in
+    it, since ``counters`` others have as many; summed over partitions and slices, a count is
+    low by less than ``N / (counters + 1)`` for a window of N views, and no window loses all items.
     """
     def summarize(batches):
         parts = []
@@ -221,13 +196,7 @@ def _heavy_hitters(counters: int):
         df = df.sort_values(["slice", "n", "item_id"], ascending=[True, False, True],
                             kind="mergesort")
         df["pos"] = df.groupby("slice", sort=False).cumcount()
-        cut = (df.loc[df["pos"] == counters, ["slice", "n"]]
-               .rename(columns={"n": "cut"}))
-        df = df.merge(cut, on="slice", how="left")
-        df["cut"] = df["cut"].fillna(0).astype(np.int64)
-        df["n"] = df["n"].astype(np.int64) - df["cut"]
-        df = df[(df["pos"] < counters) & (df["n"] > 0)]
-        yield df[["slice", "item_id", "n"]]
+        yield df.loc[df["pos"] < counters, ["slice", "item_id", "n"]].astype({"n": "int64"})
     return summarize
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import checked_broadcast_join
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import window_start
 from eventide.sources.tables import marks as read_marks
@@ -63,17 +62,15 @@ def latest_enrich(a: DataFrame, b: DataFrame, default: int = 0, **scan) -> DataF
                                   F.coalesce("latest_b", F.lit(default)).alias("latest_b_timestamp"))
 
 
-def broadcast_connect(a: DataFrame, b: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_connect(a: DataFrame, b: DataFrame) -> DataFrame:
     """Make a small per-name summary of ``b`` visible to every partition of ``a``.
 
-    The summary (marks and latest time per name) is broadcast only when its
-    size is checked to be at most ``max_rows``; otherwise it is joined with a
-    shuffle.  Rows of ``a`` whose name never occurs in ``b`` keep null summaries.
+    Adaptive execution broadcasts the summary (marks and latest time per name) when its measured
+    size allows, and joins it with a shuffle otherwise.  Rows of ``a`` whose name never occurs in ``b`` keep null summaries.
     """
     summary = b.groupBy("name").agg(F.count(F.lit(1)).alias("b_marks"),
                                     F.max("timestamp").alias("b_latest_timestamp"))
-    joined = checked_broadcast_join(a.select("seq", "name", "timestamp"), summary, "name",
-                                    how="left", max_rows=max_rows)
+    joined = a.select("seq", "name", "timestamp").join(summary, "name", "left")
     return joined.select("seq", "name", "timestamp", "b_marks", "b_latest_timestamp")
 
 

@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "eventide",
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_utc(spark)
     return spark
 
 
@@ -80,7 +80,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ensure_utc(spark: SparkSession) -> None:
+    """Apply the settings that results depend on: UTC times, and JSON objects that may repeat a
+    field, whose last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def materialize(df):

@@ -10,6 +10,7 @@ consecutive across restarts).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,17 +31,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_state(spark: SparkSession, root: str, name: str, batch_id: int,
                schema: T.StructType) -> DataFrame:
-    """The state written by batch ``batch_id`` (empty when there is none)."""
-    path = batch_path(root, name, batch_id)
-    if batch_id < 0 or not _exists(spark, path):
+    """The state written by batch ``batch_id``; empty before the first batch.
+
+    Missing or damaged state of an earlier batch raises an error: going on without it would
+    forget open windows.
+    """
+    if batch_id < 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(batch_path(root, name, batch_id))
 
 
 def read_outputs(spark: SparkSession, root: str, name: str,

@@ -70,9 +70,11 @@ def read_grand_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def start_hot_items(clicks: DataFrame, out: str, checkpoint: str, delay: str = "3 hours",
                     n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    views = (clicks.where(F.col("behavior") == "pv")
-             .select("item_id", F.timestamp_seconds("timestamp").alias("ts"))
-             .withWatermark("ts", delay))
+    # Every click moves the watermark, not views only: a filter that reads the event time stays
+    # behind the watermark in the plan.
+    view = F.when(F.col("ts").isNotNull(), F.col("behavior") == "pv")
+    views = (clicks.select("item_id", "behavior", F.timestamp_seconds("timestamp").alias("ts"))
+             .withWatermark("ts", delay).where(view))
     counts = views.groupBy(F.window("ts", "60 minutes", "5 minutes").alias("w"), "item_id").agg(
         F.count(F.lit(1)).alias("view_count"))
 

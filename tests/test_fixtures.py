@@ -169,8 +169,8 @@ def test_rising_alarms_doubling_equals_serial(spark, tiny):
 def test_pruned_top_n_equals_full_ranking(spark, small):
     from eventide.sources.tables import clicks as read_clicks
     log = read_clicks(spark, small)
-    full = clicks.hot_items(log, prune=False)
-    pruned = clicks.hot_items(log, prune=True)
+    full = clicks.hot_items(log)
+    pruned = clicks.hot_items_pruned(log)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
 
 
@@ -204,36 +204,25 @@ def test_latest_value_enrich_follows_arrival(spark):
     assert got == [(1, 0), (4, 200), (5, 200), (9, 300)]
 
 
-def test_partition_function_keeps_matching_index(spark):
-    import pandas as pd
+def test_partition_function_numbers_rows(spark):
     from eventide.operators.udf import PartitionFunction, map_partitions
 
-    class KeepMatching(PartitionFunction):
+    class Numbered(PartitionFunction):
         def open(self, partition_index):
-            self.index = partition_index
+            self.label, self.seen = f"part-{partition_index}", 0
 
         def process(self, pdf):
-            keep = pdf[pdf["x"] % 2 == self.index]
-            return pd.DataFrame({"index": self.index, "x": keep["x"]})
+            first, self.seen = self.seen, self.seen + len(pdf)
+            return pdf.assign(label=[f"{self.label}/{k}" for k in range(first, self.seen)])[["label", "x"]]
 
-    df = spark.createDataFrame([(i,) for i in range(1, 6)], "x int").coalesce(1)
-    got = sorted(tuple(r) for r in map_partitions(df, KeepMatching, "index int, x int").collect())
-    assert got == [(0, 2), (0, 4)]
+    df = spark.createDataFrame([(i,) for i in (7, 8, 9)], "x int").coalesce(1)
+    got = [tuple(r) for r in map_partitions(df, Numbered, "label string, x int").collect()]
+    assert got == [("part-0/0", 7), ("part-0/1", 8), ("part-0/2", 9)]
 
 
 def test_pruned_top_n_on_odd_rows(spark, odd):
     from eventide.sources.tables import clicks as read_clicks
     log = read_clicks(spark, odd)
-    full = clicks.hot_items(log, prune=False)
+    full = clicks.hot_items(log)
     pruned = clicks.hot_items_pruned(log)
     assert pruned.exceptAll(full).count() == 0 and full.exceptAll(pruned).count() == 0
-
-
-def test_top_n_plan_switch_follows_input_splits(spark, tiny):
-    from eventide.sources.tables import clicks as read_clicks
-    log = read_clicks(spark, tiny)
-    assert clicks._input_splits(log) < clicks.PRUNE_FROM_SPLITS
-    wide = log.repartition(clicks.PRUNE_FROM_SPLITS)
-    assert clicks._input_splits(wide) >= clicks.PRUNE_FROM_SPLITS
-    a, b = clicks.hot_items(wide), clicks.hot_items(log)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

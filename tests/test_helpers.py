@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from eventide.functions.keys import composite_key
 from eventide.functions.parsing import parse_delimited
 from eventide.operators import routing, windows
-from eventide.operators.joins import checked_broadcast_join
 from eventide.operators.time import with_event_time
 from eventide.sources.text import csv_scan, literal_table, text_scan
 
@@ -52,14 +51,6 @@ def test_composite_key_writes_null(spark):
     assert (r.a, r.b) == ("CARD\u00014", "null\u00014")
 
 
-def test_checked_broadcast_join_falls_back(spark):
-    big = spark.range(100).withColumn("k", F.col("id") % 10)
-    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    a = checked_broadcast_join(big, small, "k", max_rows=100)
-    b = checked_broadcast_join(big, small, "k", max_rows=5)
-    assert a.exceptAll(b).count() == 0 and a.count() == 100
-
-
 def test_event_time_units(spark):
     df = spark.createDataFrame([(1622450400, 1622450400123)], "s long, ms long")
     r = with_event_time(with_event_time(df, "s"), "ms", "ms", "t2").first()

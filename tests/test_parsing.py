@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from eventide.plans import events, kafka, sensors
 from eventide.sources.tables import KAFKA_RECORDS, TEXT_LINES
 
@@ -69,3 +71,22 @@ def test_people_values(spark):
     records = spark.createDataFrame(rows, KAFKA_RECORDS)
     words = {r.word: r.occurrences for r in kafka.word_count(records).collect()}
     assert words == {"data": 2, "data\tx": 1}
+
+
+def test_a_line_holds_exactly_one_object(spark):
+    # Made-up lines for the test.
+    from eventide.functions.parsing import is_json_object, json_string, json_value
+    from eventide.session import ensure_utc
+    ensure_utc(spark)
+    good = ['{"a":"1"}', ' {"a":"1"}\t', '{"a":"0","a":"1"}']
+    bad = ['{"a":"1"} {"a":"2"}', '{"a":"1"}}', '{"a":"1"} junk}', '{"a":"1"},{"a":"2"}', '{"a":"1"}],[{"a":"2"}', "[1]"]
+    rows = (spark.createDataFrame([(t,) for t in good + bad], "t string").withColumn("v", json_value("t"))
+            .select("t", is_json_object("t", F.col("v")).alias("ok"), json_string(F.col("v"), "a").alias("a")).collect())
+    assert [r.ok for r in rows] == [True] * 3 + [False] * 6 and [r.a for r in rows[:3]] == ["1"] * 3
+
+
+def test_numbers_are_finite_and_whole_texts(spark):
+    from eventide.functions.parsing import strict_double, strict_long
+    rows = spark.createDataFrame([("7",), ("7\n",), ("1e999",), ("-2.5e1",)], "t string").select(
+        strict_long("t"), strict_double("t")).collect()
+    assert [tuple(r) for r in rows] == [(7, 7.0), (None, None), (None, None), (None, -25.0)]
