@@ -144,9 +144,13 @@ def decontaminate(docs: DataFrame, items: DataFrame, threshold: float = 0.5) ->
     seeds = passages.select("item_id", "passage", F.explode("grams").alias("gram")).join(found, "gram")
     usual = seeds.groupBy("item_id", "passage").agg(F.percentile("n", 0.5).alias("usual"))
     seeds = seeds.join(usual, ["item_id", "passage"]).where(F.col("n") <= COMMON * F.col("usual"))
-    pairs = (blocks.select("id", "block", F.explode("grams").alias("gram"))
-             .join(seeds.select("gram", "item_id", "passage"), "gram")
-             .select("id", "item_id", "block", "passage").distinct())
+    # Candidates are found by hashes; words follow once for each pair that is left.
+    own, other = F.xxhash64("block").alias("words"), F.xxhash64("passage").alias("part")
+    pairs = (blocks.select("id", own, F.explode("grams").alias("gram"))
+             .join(seeds.select("gram", "item_id", other), "gram").select("id", "words", "item_id", "part").distinct())
+    pairs = (pairs.join(blocks.select("id", own, "block"), ["id", "words"])
+             .join(passages.select("item_id", other, "passage"), ["item_id", "part"])
+             .select("id", "item_id", "block", "passage"))
     return (pairs.mapInArrow(_aligned, "doc_id long, item_id long, score double")
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= threshold))
 
