@@ -45,12 +45,14 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that connect each bucket of ``buckets(bucket, id)`` several times over.
+    """Pairs (a, b) of ids that connect each bucket of ``buckets(bucket, near, id)`` several times over.
 
-    Every id is paired with the first, the last and the previous id of each of its buckets, so the
-    number of pairs grows with the rows, not with the square of a bucket.
+    Every id is paired with the smallest and the largest id of each of its buckets, and with the one
+    before it in the order of ``near``, so the number of pairs grows with the rows, not with the
+    square of a bucket.  Ids that resemble each other should have equal values of ``near``: then they
+    meet even in a bucket that holds many groups.
     """
-    own = Window.partitionBy("bucket").orderBy("id")
+    own = Window.partitionBy("bucket").orderBy("near", "id")
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     others = F.array(F.min("id").over(whole), F.max("id").over(whole), F.lag("id").over(own))
     return (buckets.select("id", others.alias("others")).select("id", F.explode("others").alias("other"))

@@ -225,3 +225,16 @@ def test_repeated_lines(spark):
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert kept[0] == "short\n" + lines[0] + "\nshort" and kept[999] is None
     assert sum(t == "short\nshort" for t in kept.values()) == sum(r.repeated for r in found)
+
+
+def test_similar_lines_meet_among_many_groups_of_one_template(spark):
+    pick = random.Random(8)
+    words = [a + b for a in "ka lo mi ne ru ta vi zo".split() for b in "bar den fil gos hum jar kel".split()]
+    frame, rows = pick.choices(words, k=49), []
+    for group in range(400):
+        own = frame + [f"{pick.choice(words)}{pick.randrange(10**6)}" for _ in range(11)]
+        for copy in range(3):
+            rows.append((3 * group + copy, " ".join(own + [f"no{copy}"])))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.doc_id // 3 == r.first_doc_id // 3 for r in found)
+    assert sum(r.repeated for r in found) >= 0.97 * 800
