@@ -18,11 +18,22 @@ def slot(column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 64 - BITS).cast("int")
 
 
+def _words(rows: DataFrame, column: str) -> DataFrame:
+    """The slots of a column's values, 64 in a row: at most 2^19 rows (word, bits)."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot") % 64)
+    return (rows.select(slot(column).alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word"))
+            .agg(F.bit_or(bit).alias("bits")))
+
+
+def possible_matches(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose value of ``column`` may occur in ``wanted``, found without a shuffle of ``rows``."""
+    found = rows.withColumn("word", (slot(column) / 64).cast("int")).join(F.broadcast(_words(wanted, column)), "word")
+    return found.where(F.getbit("bits", slot(column) % 64) == 1).select(rows.columns)
+
+
 def bitmap(rows: DataFrame, column: str) -> np.ndarray:
     """The slots of a column's values as packed bits."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot") % 64)
-    found = (rows.select(slot(column).alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word"))
-             .agg(F.bit_or(bit).alias("bits")).toArrow())
+    found = _words(rows, column).toArrow()
     out = np.zeros(1 << BITS - 6, np.int64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out.view(np.uint8)
