@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from eventide.plans import (alarms, clicks, custom, events, kafka, marks, payments, sales,
-                            sensor_lateness, sensors)
+from eventide.plans import (alarms, clicks, custom, episodes, events, kafka, marks, payments, sales,
+                            sensor_lateness, sensors, visits)
 
 BATCH_JOBS = {
     "category_running_sum": sales.category_running_sum_job,
@@ -66,4 +66,11 @@ BATCH_JOBS = {
     "window_apply": custom.window_apply_job,
     "custom_source": custom.custom_source_job,
     "custom_sink": custom.custom_sink_job,
+    "user_sessions": visits.user_sessions_job,
+    "item_conversion": visits.item_conversion_job,
+    "hourly_visitors": visits.hourly_visitors_job,
+    "payment_success_rates": payments.payment_success_rates_job,
+    "marks_window_pair_counts": marks.marks_window_pair_counts_job,
+    "freezing_episodes": episodes.freezing_episodes_job,
+    "sensor_silence_alarms": episodes.sensor_silence_alarms_job,
 }

@@ -169,3 +169,25 @@ SELECT a.window_end, a.name, a.seq AS a_seq, b.seq AS b_seq, a."timestamp" AS a_
 FROM live a JOIN live b ON a.side = 'a' AND b.side = 'b' AND a.name = b.name
                        AND a.window_end = b.window_end
 """
+
+
+def window_pair_counts(a: DataFrame, b: DataFrame, size_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Marks on each side of every window, and how many pairs a join of whole windows would form."""
+    both = a.select("timestamp", F.lit(1).alias("a")).unionByName(b.select("timestamp", F.lit(0).alias("a")))
+    counts = with_window_end(both, size_ms).groupBy("window_end").agg(
+        F.sum("a").alias("a_count"), F.sum(1 - F.col("a")).alias("b_count"))
+    return counts.withColumn("pair_count", F.col("a_count") * F.col("b_count"))
+
+
+def marks_window_pair_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Marks and possible pairs of every 3-second window."""
+    return window_pair_counts(read_marks(spark, folder, "a"), read_marks(spark, folder, "b"))
+
+
+MARKS_WINDOW_PAIR_COUNTS_SQL = """
+WITH a AS (SELECT ("timestamp" // 3000 + 1) * 3000 AS window_end, count(*) AS n FROM marks_a GROUP BY 1),
+b AS (SELECT ("timestamp" // 3000 + 1) * 3000 AS window_end, count(*) AS n FROM marks_b GROUP BY 1)
+SELECT window_end, coalesce(a.n, 0) AS a_count, coalesce(b.n, 0) AS b_count,
+       coalesce(a.n, 0) * coalesce(b.n, 0) AS pair_count
+FROM a FULL JOIN b USING (window_end)
+"""

@@ -75,3 +75,43 @@ SELECT pay_channel, CAST(ws + 3600000 AS BIGINT) AS window_end,
        CAST(sum(amount) // count(*) AS DOUBLE) AS avg_amount
 FROM w GROUP BY pay_channel, ws
 """
+
+
+def payment_success_rates(payments: DataFrame) -> DataFrame:
+    """Hourly success rate and succeeded amount under each of a payment's three composite keys.
+
+    The last record of a payment gives its status, amount, time and keys.
+    """
+    last = payments.groupBy("pay_id").agg(F.max(F.struct(
+        "update_time", "status", "id", "amount", "create_time", "pay_type", "pay_channel", "network", "bank_code"))
+        .alias("last")).select("last.*")
+    names = {"channel_business": "pay_channel", "network_pay_type": "network", "bank_code_pay_type": "bank_code"}
+    keys = F.explode(F.array(*[F.struct(F.lit(name).alias("key_type"), composite_key(part, "pay_type").alias("key_value"))
+                               for name, part in names.items()]))
+    done, failed = F.col("status") == 2, F.col("status") == 3
+    hours = last.select("status", "amount", (window_start("create_time", 3_600_000) + 3_600_000).alias("window_end"),
+                        keys.alias("key")).groupBy("key.key_type", "key.key_value", "window_end").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.count_if(done).alias("succeeded"), F.count_if(failed).alias("failed"),
+        F.coalesce(F.sum(F.when(done, F.col("amount"))), F.lit(0).cast("long")).alias("succeeded_amount"))
+    return hours.select("key_type", "key_value", "window_end", "payment_count", "succeeded", "failed",
+                        F.try_divide("succeeded", F.col("succeeded") + F.col("failed")).alias("success_rate"),
+                        "succeeded_amount")
+
+
+def payment_success_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly success rates of payments per channel, network and bank."""
+    return payment_success_rates(read_payments(spark, folder))
+
+
+PAYMENT_SUCCESS_RATES_SQL = """
+WITH p AS (SELECT DISTINCT ON (pay_id) * FROM payments ORDER BY pay_id, update_time DESC, status DESC, id DESC),
+k AS (SELECT *, 'channel_business' AS key_type, pay_channel AS part FROM p
+      UNION ALL SELECT *, 'network_pay_type', network FROM p
+      UNION ALL SELECT *, 'bank_code_pay_type', bank_code FROM p)
+SELECT key_type, coalesce(part, 'null') || chr(1) || coalesce(CAST(pay_type AS VARCHAR), 'null') AS key_value,
+       (create_time // 3600000 + 1) * 3600000 AS window_end, count(*) AS payment_count,
+       count(*) FILTER (status = 2) AS succeeded, count(*) FILTER (status = 3) AS failed,
+       count(*) FILTER (status = 2) / nullif(count(*) FILTER (status IN (2, 3)), 0) AS success_rate,
+       CAST(coalesce(sum(amount) FILTER (status = 2), 0) AS BIGINT) AS succeeded_amount
+FROM k GROUP BY ALL
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import (alarms, clicks, custom, events, kafka, marks, payments, sales,
-                            sensor_lateness, sensors)
+from eventide.plans import (alarms, clicks, custom, episodes, events, kafka, marks, payments, sales,
+                            sensor_lateness, sensors, visits)
 from tests.oracle import assert_same
 
 CASES = [
@@ -34,6 +34,13 @@ CASES = [
     (events, "json_event_quarantine"), (sensors, "sensor_ingest_quarantine"),
     (kafka, "kafka_people_quarantine"), (marks, "marks_window_join_on_time"),
     (clicks, "hot_categories"),
+    (visits, "user_sessions"),
+    (visits, "item_conversion"),
+    (visits, "hourly_visitors"),
+    (payments, "payment_success_rates"),
+    (marks, "marks_window_pair_counts"),
+    (episodes, "freezing_episodes"),
+    (episodes, "sensor_silence_alarms"),
 ]
 
 
