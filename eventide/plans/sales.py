@@ -8,12 +8,18 @@ Rows with a null quantity neither produce output nor add to any total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, prefix_scan
+from eventide.operators.scan import Agg, order_bounds, prefix_scan
 from eventide.sources.tables import category_sales as read_sales
 
+#: Map entries that a task gathers before it hands them on.
+MAP_ENTRIES = 1_000_000
+
 
 def counted(sales: DataFrame) -> DataFrame:
     return (sales.where(F.col("quantity").isNotNull())
@@ -41,34 +47,53 @@ def category_final_totals(sales: DataFrame) -> DataFrame:
         F.count("quantity").alias("sale_count"))
 
 
-def category_totals_snapshot(sales: DataFrame, max_categories: int = 4096,
-                             **scan) -> DataFrame:
+def _snapshots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Emit the map of totals after each sale of rows (bucket, seq, category, total).
+
+    A bucket begins with rows without ``seq``, the totals that earlier buckets leave.
+    """
+    current, totals = None, {}
+    seqs, ends, keys, values = [], [0], [], []
+
+    def batch() -> pa.RecordBatch:
+        maps = pa.MapArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys, pa.string()), pa.array(values, pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(seqs, pa.int64()), maps], ["seq", "totals"])
+
+    for part in batches:
+        for bucket, seq, category, total in zip(*(column.to_pylist() for column in part.columns)):
+            if bucket != current:
+                current, totals = bucket, {}
+            totals[category] = total
+            if seq is not None:
+                seqs.append(seq)
+                keys.extend(totals)
+                values.extend(totals.values())
+                ends.append(len(keys))
+                if len(keys) > MAP_ENTRIES:
+                    yield batch()
+                    seqs, ends, keys, values = [], [0], [], []
+    yield batch()
+
+
+def category_totals_snapshot(sales: DataFrame, rows_per_bucket: int = 100_000, **scan) -> DataFrame:
     """After every counted sale, the map of every category's running total so far.
 
-    The output holds one map entry per category seen so far on every row, so
-    its size is rows x categories; the category list is read first (at most
-    ``max_categories``) and each category becomes one running sum in a single
-    prefix scan over the whole table.
+    The output holds one map entry per category seen so far on every row, so its size is rows x
+    categories.  Running totals come from a prefix scan; sales are then cut into buckets by arrival,
+    and each bucket starts from the totals that the earlier ones leave.
     """
-    rows = counted(sales)
-    # One small aggregate gives the category list and the scan's seq range.
-    per_cat = (rows.groupBy("category")
-               .agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                    F.count(F.lit(1)).alias("n"))
-               .limit(max_categories + 1).collect())
-    if len(per_cat) > max_categories:
-        raise ValueError(f"more than {max_categories} categories; a per-row map is unsuitable")
-    cats = sorted(r["category"] for r in per_cat)
-    if per_cat:
-        scan.setdefault("bounds", (min(r["lo"] for r in per_cat), max(r["hi"] for r in per_cat),
-                                   sum(r["n"] for r in per_cat)))
-    aggs = [Agg(f"__t{i}", "sum", F.when(F.col("category") == F.lit(c), F.col("quantity")))
-            for i, c in enumerate(cats)]
-    scanned = prefix_scan(rows, "seq", aggs, **scan)
-    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(f"__t{i}").alias("value"))
-                        for i, c in enumerate(cats)]) if cats else F.array()
-    present = F.filter(entries, lambda e: e["value"].isNotNull())
-    return scanned.select("seq", F.map_from_entries(present).alias("totals"))
+    lo, hi, n = order_bounds(sales, "seq")
+    count = max(1, -(-n // rows_per_bucket))
+    width = ((hi or 0) - (lo or 0)) // count + 1
+    rows = category_running_sum(sales, **scan).select(
+        F.expr(f"(seq - {lo or 0}L) div {width}L").alias("bucket"), "seq", "category", F.col("running_quantity").alias("total"))
+    # A category's total at the end of a bucket holds up to its next bucket with a sale.
+    following = F.lead("bucket", 1, count - 1).over(Window.partitionBy("category").orderBy("bucket"))
+    left = (rows.groupBy("category", "bucket").agg(F.max_by("total", "seq").alias("total")).withColumn("upto", following)
+            .where("bucket < upto").select(F.explode(F.sequence(F.col("bucket") + 1, F.col("upto"))).alias("bucket"),
+                                           F.lit(None).cast("long").alias("seq"), "category", "total"))
+    return (left.unionByName(rows).repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("seq"))
+            .mapInArrow(_snapshots, "seq long, totals map<string, long>"))
 
 
 def category_running_sum_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,22 +148,24 @@ def test_rising_alarm_cases(spark):
         assert got == expected, case
 
 
-def test_rising_alarm_cases_by_doubling(spark):
-    for case, expected in fx.RISING_CASES:
-        rows = [(i + 1, "s", 0, t, c * 1000) for i, (c, t) in enumerate(case)]
-        r = spark.createDataFrame(rows, SENSOR_READINGS)
-        got = sorted(x.fired_ms // 1000 for x in alarms.rising_alarms_by_doubling(r).collect())
-        assert got == expected, case
-
-
-def test_rising_alarms_doubling_equals_serial(spark, tiny):
+def test_rising_alarms_do_not_depend_on_buckets(spark, tiny):
     from eventide.sources.tables import sensor_readings
     r = sensor_readings(spark, tiny)
-    a = alarms.rising_alarms_by_doubling(r, min_buckets=5)
-    b = alarms.sensor_rising_alerts(r)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = alarms.sensor_rising_alerts(r, serial_limit=0)
-    assert c.exceptAll(b).count() == 0 and b.exceptAll(c).count() == 0
+    a = alarms.sensor_rising_alerts(r, min_buckets=1)
+    b = alarms.sensor_rising_alerts(r.repartition(7), min_buckets=29)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_snapshot_of_many_categories(spark):
+    rows = [(3 * k, f"c{k % 5000}", k % 7) for k in range(5400)] + [(20_000, "c1", None)]
+    table = spark.createDataFrame(rows, "seq long, category string, quantity int")
+    found = sales.category_totals_snapshot(table, rows_per_bucket=500).where("seq % 1000 = 0 or seq > 16190").collect()
+    assert len(found) == 9
+    for row in found:
+        want: dict[str, int] = {}
+        for seq, category, quantity in rows[:row.seq // 3 + 1]:
+            want[category] = want.get(category, 0) + quantity
+        assert row.totals == want
 
 
 def test_pruned_top_n_equals_full_ranking(spark, small):
