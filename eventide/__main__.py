@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     from eventide.session import build_session
     spark = build_session(args.master, f"eventide-{args.job}")
     result = BATCH_JOBS[args.job](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    result.write.format(args.format).save(args.out)
     return 0
 
 

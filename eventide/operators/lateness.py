@@ -57,7 +57,8 @@ def first_reaching(rows: DataFrame, time_col: str, thresholds: DataFrame,
 
     Returns ``(threshold_col, fire_seq)``; ``fire_seq`` is null when no row
     reaches the threshold.  Works on one row per distinct time plus one per
-    threshold, scanned in descending time order.
+    threshold, scanned in descending time order.  Buckets are cut at quantiles,
+    so a single far-off time does not crowd all others into one of them.
     """
     per_time = rows.groupBy(F.col(time_col).alias("__t")).agg(F.min(order).alias("__s"))
     queries = thresholds.select(F.col(threshold_col).alias("__t")).distinct()
@@ -65,6 +66,7 @@ def first_reaching(rows: DataFrame, time_col: str, thresholds: DataFrame,
             .unionByName(queries.select("__t", F.lit(None).cast("long").alias("__s"),
                                         F.lit(1).alias("__kind")))
             .withColumn("__neg", -F.col("__t")))
-    scanned = prefix_scan(both, ["__neg", "__kind"], [Agg("fire_seq", "min", "__s")], **scan)
+    scanned = prefix_scan(both, ["__neg", "__kind"], [Agg("fire_seq", "min", "__s")],
+                          **{"balance": "quantile", **scan})
     return scanned.where(F.col("__kind") == 1).select(
         F.col("__t").alias(threshold_col), "fire_seq")

@@ -18,9 +18,9 @@ splits the order into ranges ("buckets") instead:
 
 Only associative aggregates qualify: sum, count, max, min and "last/first
 non-null value in order".  A segment holds one bucket's rows of one key, so a
-hot key is spread over as many tasks as there are buckets.  The unkeyed
-segment table has exactly ``buckets`` rows (capped by ``max_buckets``) and is
-broadcast; keyed segment tables are joined like any other table.
+hot key is spread over as many tasks as there are buckets.  When a key can have
+more than ``level`` segments, the segment table is itself scanned this way, so
+no task ever sees more segments than that.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import materialize
+
 KINDS = ("sum", "count", "max", "min", "last", "first")
 
 
@@ -47,10 +49,8 @@ class Agg:
         return F.col(self.column) if isinstance(self.column, str) else self.column
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int, min_buckets: int,
-                 max_buckets: int) -> int:
-    wanted = max(math.ceil(n_rows / max(rows_per_bucket, 1)), min_buckets)
-    return int(max(1, min(wanted, max_buckets)))
+def bucket_count(n_rows: int, rows_per_bucket: int, min_buckets: int) -> int:
+    return int(max(1, math.ceil(n_rows / max(rows_per_bucket, 1)), min_buckets))
 
 
 def _default_parallelism(df: DataFrame) -> int:
@@ -87,7 +87,7 @@ def _quantile_buckets(df: DataFrame, column: str, buckets: int, out: str) -> Dat
 def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
                 keys: list[str] | str | None = None, exclusive: bool = False,
                 rows_per_bucket: int = 2_000_000, min_buckets: int | None = None,
-                max_buckets: int = 50_000, bounds: tuple | None = None,
+                level: int = 50_000, bounds: tuple | None = None,
                 balance: str = "width") -> DataFrame:
     """Add one running-aggregate column per ``Agg`` to every row of ``df``.
 
@@ -119,7 +119,7 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
     lo, hi, n = bounds
     if n == 0 or lo is None:
         lo, hi = 0, 0
-    buckets = bucket_count(n, rows_per_bucket, min_buckets, max_buckets)
+    buckets = bucket_count(n, rows_per_bucket, min_buckets)
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
     bkt = "__bucket"
@@ -180,7 +180,15 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
         else:
             e = F.first(v, ignorenulls=True).over(wseg)
         carry_exprs.append(e.alias(carry[a.name]))
-    carry_df = seg.select(*seg_cols, bkt, *carry_exprs)
+    if buckets <= level:
+        carry_df = seg.select(*seg_cols, bkt, *carry_exprs)
+    else:
+        plain = [f"key{i}" for i in range(len(seg_cols))]
+        upper = materialize(seg.toDF(*plain, "bucket", *val.values()))
+        parts = [Agg(carry[a.name], "sum" if a.kind == "count" else a.kind, val[a.name]) for a in aggs]
+        carry_df = (prefix_scan(upper, "bucket", parts, keys=plain, exclusive=True, rows_per_bucket=level,
+                                min_buckets=1, level=level, bounds=(0, buckets - 1, buckets))
+                    .select(*plain, "bucket", *carry.values()).toDF(*seg_cols, bkt, *carry.values()))
 
     # 4. running value inside each segment: the only shuffle of the full table
     end = -1 if exclusive else 0
@@ -204,12 +212,8 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
         inner[a.name] = f"__i_{a.name}"
         base = base.withColumn(inner[a.name], e)
 
-    # 5. join the carry on the segment keys (rows are already clustered by
-    #    them); the unkeyed carry table has `buckets` rows at most and is broadcast
-    if keys:
-        joined = base.join(carry_df, on=[*seg_cols, bkt], how="left")
-    else:
-        joined = base.join(F.broadcast(carry_df), on=[bkt], how="left")
+    # 5. join the carry on the segment keys; rows are already clustered by them
+    joined = base.join(carry_df, on=[*seg_cols, bkt], how="left")
 
     outs = []
     for a in aggs:

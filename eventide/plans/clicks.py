@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import slices_to_windows, window_start
+from eventide.session import run_folder, written
 from eventide.sources.tables import clicks as read_clicks
 
 WINDOW_S = 3600
@@ -161,8 +162,7 @@ REPORT_SEPARATOR = "\n\n"
 
 def write_reports(reports: DataFrame, path: str) -> None:
     """Write one text block per window to a text folder, blocks separated by a blank line."""
-    (reports.select("report").write.mode("overwrite")
-     .option("lineSep", REPORT_SEPARATOR).text(path))
+    reports.select("report").write.option("lineSep", REPORT_SEPARATOR).text(path)
 
 
 def read_reports(spark: SparkSession, path: str, time_label: str = "time: ") -> DataFrame:
@@ -236,13 +236,15 @@ def item_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 3 viewed items in every 60-minute window sliding by 5 minutes."""
-    return hot_items(read_clicks(spark, folder))
+    """Top 3 viewed items in every 60-minute window sliding by 5 minutes, written as a table."""
+    return written(hot_items(read_clicks(spark, folder)), "hot-items")
 
 
 def hot_items_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One text report per sliding window listing its top 3 items."""
-    return hot_items_report(read_clicks(spark, folder))
+    """One text report per sliding window listing its top 3 items, written to a text folder."""
+    path = run_folder(spark, "hot-items-report")
+    write_reports(hot_items_report(read_clicks(spark, folder)), path)
+    return read_reports(spark, path)
 
 
 def hot_categories_job(spark: SparkSession, folder: str) -> DataFrame:

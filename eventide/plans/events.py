@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import (evaluate_once, is_json_object, json_string,
                                         json_value, strict_datetime)
 from eventide.operators.lateness import with_watermark
-from eventide.operators.scan import order_bounds
+from eventide.session import materialize
 from eventide.sources.tables import event_lines as read_lines
 
 DELAY = "INTERVAL 10 SECONDS"
@@ -68,31 +68,24 @@ def event_windows(classified: DataFrame) -> DataFrame:
              F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
-def _scan_kw(lines: DataFrame, kw: dict) -> dict:
-    """Bucket the arrival order by the raw lines' seq range, so the parse runs
-    only in the passes that need parsed events."""
-    kw = dict(kw)
-    kw.setdefault("bounds", order_bounds(lines, "seq"))
-    return kw
+def _typed_events(lines: DataFrame) -> DataFrame:
+    """Valid events as a typed table, so that the passes of a scan share one parse."""
+    return materialize(json_event_parse(lines)[0])
 
 
 def json_event_windows(lines: DataFrame, **kw) -> DataFrame:
-    events, _ = json_event_parse(lines)
-    return event_windows(classified_events(events, **_scan_kw(lines, kw)))
+    return event_windows(classified_events(_typed_events(lines), **kw))
 
 
 def json_event_late_lines(lines: DataFrame, **kw) -> DataFrame:
     """Events that arrive after their window has closed."""
-    events, _ = json_event_parse(lines)
-    c = classified_events(events, **_scan_kw(lines, kw))
+    c = classified_events(_typed_events(lines), **kw)
     return c.where(~F.col("accepted")).select("seq", "name", "event_time")
 
 
 def watermark_audit(lines: DataFrame, delay: str = DELAY, **scan) -> DataFrame:
     """Every valid event with the running maximum event time and the watermark."""
-    events, _ = json_event_parse(lines)
-    scan = _scan_kw(lines, scan)
-    e = with_watermark(events, "event_time", F.expr(delay), name="__wm_before",
+    e = with_watermark(_typed_events(lines), "event_time", F.expr(delay), name="__wm_before",
                        inclusive_max="max_event_time", **scan)
     return e.select("seq", "name", "event_time", "max_event_time",
                     (F.col("max_event_time") - F.expr(delay)).alias("watermark"))

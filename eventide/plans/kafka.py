@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import (evaluate_once, is_json_object, json_int,
                                         json_string, json_value)
 from eventide.functions.text import double_text
+from eventide.session import written
 from eventide.sources.tables import kafka_records as read_records
 from eventide.sources.tables import sensor_readings as read_readings
 
@@ -82,9 +83,13 @@ def temperature_messages(readings: DataFrame) -> DataFrame:
 
 def as_kafka_messages(messages: DataFrame, value: str = "value",
                       key: str | None = None) -> DataFrame:
-    """Rows in the shape Spark's Kafka sink writes: binary ``key`` and ``value``."""
+    """Rows in the shape Spark's Kafka sink writes: binary ``key`` and ``value``.
+
+    Other columns stay beside them; the sink does not send them.
+    """
     k = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
-    return messages.select(k.alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))
+    return messages.select(*[c for c in messages.columns if c not in (key, value)],
+                           k.alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -122,8 +127,13 @@ def kafka_line_decode_job(spark, folder):
 
 
 def kafka_temperature_sink_job(spark, folder):
-    """Each reading's temperature as a text message value (with its seq)."""
-    return temperature_messages(read_readings(spark, folder))
+    """Each reading's temperature as a text message value (with its seq).
+
+    The messages are written as a table of keys and values; :func:`write_kafka` sends the same
+    rows to a broker.
+    """
+    sent = written(as_kafka_messages(temperature_messages(read_readings(spark, folder))), "messages")
+    return sent.select("seq", F.decode("value", "UTF-8").alias("value"))
 
 
 # The same results as DuckDB SQL, an independent check used by the tests, over views named kafka_records and sensor_readings.

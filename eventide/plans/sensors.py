@@ -17,6 +17,7 @@ from eventide.functions.text import double_text, labelled_tuple
 from eventide.operators.routing import select_tags, side_output, tag_rows
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import assign_tumbling, slices_to_windows, window_start
+from eventide.session import run_folder
 from eventide.sources.tables import sensor_lines as read_lines
 from eventide.sources.tables import sensor_readings as read_readings
 
@@ -60,8 +61,8 @@ def sensor_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_ingest(lines: DataFrame, readings_path: str, quarantine_path: str) -> None:
     """Write valid readings as a typed Parquet table and the quarantine beside it."""
     good, bad = sensor_ingest(lines)
-    good.write.mode("overwrite").parquet(readings_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(readings_path)
+    bad.write.parquet(quarantine_path)
 
 
 # --- routing -----------------------------------------------------------------------
@@ -81,13 +82,11 @@ def low_readings(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> Data
 
 
 def sensor_warning_merge(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    """Merge the high stream as warnings and the low stream as a bare status."""
-    tagged = temperature_split(readings, threshold)
-    high = select_tags(tagged, "tag", "high").select(
-        "seq", "id", "temperature", F.lit("warning").alias("status"))
-    low = select_tags(tagged, "tag", "low").select("seq", "id", F.lit("low").alias("status"))
-    return high.unionByName(low, allowMissingColumns=True).select(
-        "seq", "id", "temperature", "status")
+    """High readings as warnings with their temperature, low ones as a bare status, in one pass."""
+    high = F.col("tag") == "high"
+    return temperature_split(readings, threshold).select(
+        "seq", "id", F.when(high, F.col("temperature")).alias("temperature"),
+        F.when(high, "warning").otherwise("low").alias("status"))
 
 
 def freezing_alarms(readings: DataFrame, threshold: float = FREEZING_THRESHOLD,
@@ -155,7 +154,7 @@ def sensor_labelled_lines(readings: DataFrame, label: str = "result",
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column ``line`` table as a text folder."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.text(path)
 
 
 def as_event_table(readings: DataFrame, time_col: str = "timestamp",
@@ -250,8 +249,10 @@ def arrival_tumbling_argmin(readings: DataFrame, size_ms: int = 10_000) -> DataF
 # --- jobs over a folder of tables ----------------------------------------------------------
 
 def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings parsed from the raw sensor lines."""
-    return sensor_ingest(read_lines(spark, folder))[0]
+    """Typed readings parsed from the raw sensor lines, written as a table beside the quarantine."""
+    path = run_folder(spark, "sensor-ingest")
+    write_ingest(read_lines(spark, folder), f"{path}/readings", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/readings")
 
 
 def temperature_split_job(spark, folder):
@@ -295,8 +296,10 @@ def sensor_window_min_job(spark, folder):
 
 
 def sensor_labelled_lines_job(spark, folder):
-    """The window minimums as labelled text lines."""
-    return sensor_labelled_lines(read_readings(spark, folder))
+    """The window minimums as labelled text lines, written to a text folder."""
+    path = run_folder(spark, "sensor-lines")
+    write_lines(sensor_labelled_lines(read_readings(spark, folder)), path)
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def sensor_table_windows_job(spark, folder):

@@ -79,6 +79,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df, job: str):
+    """Write ``df`` as a Parquet table in the folder of one run of ``job``, and read it back."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Apply the settings that results depend on: UTC times, and JSON objects that may repeat a
     field, whose last value counts."""

@@ -33,15 +33,15 @@ def brute(rows, exclusive):
 
 @settings(max_examples=6, deadline=None)
 @given(rows=ROWS, exclusive=st.booleans(), buckets=st.integers(1, 9),
-       balance=st.sampled_from(["width", "quantile"]))
-def test_keyed_scan_matches_brute_force(spark, rows, exclusive, buckets, balance):
+       balance=st.sampled_from(["width", "quantile"]), level=st.sampled_from([3, 50_000]))
+def test_keyed_scan_matches_brute_force(spark, rows, exclusive, buckets, balance, level):
     data = [(seq * 7 + 3, k, v) for seq, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(pd.DataFrame(data, columns=["seq", "k", "v"]).astype({"v": "Int64"}),
                                "seq long, k string, v long")
     aggs = [Agg(n, n, F.col("v")) for n in ("sum", "count", "max", "last", "first")]
     got = {r.seq: r for r in prefix_scan(df, "seq", aggs, keys="k", exclusive=exclusive,
                                          min_buckets=buckets, rows_per_bucket=3,
-                                         balance=balance).collect()}
+                                         balance=balance, level=level).collect()}
     want = brute(rows, exclusive)
     for seq, w in want.items():
         g = got[seq]
@@ -58,12 +58,26 @@ def test_unkeyed_scan_survives_repartitioning(spark, small):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_unkeyed_scan_plan_has_no_single_partition_window(spark, small):
-    from eventide.plans.sales import category_running_grand_total
-    from eventide.sources.tables import category_sales
-    plan = category_running_grand_total(category_sales(spark, small))._jdf.queryExecution() \
+def test_segments_are_scanned_in_levels(spark):
+    """With two segments to a task, 40 buckets take several levels and give the same sums."""
+    df = spark.range(400).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("v"))
+    aggs = [Agg("s", "sum", "v"), Agg("n", "count", "v")]
+    got = prefix_scan(df, "seq", aggs, min_buckets=40, level=2).orderBy("seq").collect()
+    total = 0
+    for row in got:
+        total += row.v
+        assert (row.s, row.n) == (total, row.seq + 1)
+    assert len(got) == 400
+
+
+def test_only_segments_share_one_task(spark):
+    """Rows are dealt by bucket; the only single partition is that of the segment totals."""
+    df = spark.range(400).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("v"))
+    plan = prefix_scan(df, "seq", [Agg("s", "sum", "v")], min_buckets=40)._jdf.queryExecution() \
         .executedPlan().toString()
-    assert "SinglePartition" not in plan or "BroadcastExchange" in plan
+    assert plan.count("SinglePartition") == 1
+    single = plan[plan.index("SinglePartition"):].splitlines()[1]
+    assert "HashAggregate" in single and "hashpartitioning(__bucket" in plan
 
 
 def test_quantile_buckets_on_clustered_order(spark):
