@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import materialize
@@ -44,22 +44,6 @@ def components(links: DataFrame) -> DataFrame:
             .union(edges.select("b", "b").distinct()))
 
 
-def neighbour_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that connect each bucket of ``buckets(bucket, near, id)`` several times over.
-
-    Every id is paired with the smallest and the largest id of each of its buckets, and with the one
-    before it in the order of ``near``, so the number of pairs grows with the rows, not with the
-    square of a bucket.  Ids that resemble each other should have equal values of ``near``: then they
-    meet even in a bucket that holds many groups.
-    """
-    own = Window.partitionBy("bucket").orderBy("near", "id")
-    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = F.array(F.min("id").over(whole), F.max("id").over(whole), F.lag("id").over(own))
-    return (buckets.select("id", others.alias("others")).select("id", F.explode("others").alias("other"))
-            .where("id <> other")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-
-
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets(bucket, id, ...)`` that hold more than one id, with the smallest as ``pivot``."""
     own = Window.partitionBy("bucket")
@@ -107,3 +91,76 @@ def similar_components(shared: DataFrame, verify, need) -> DataFrame:
     if pairs.isEmpty():
         return groups
     return components(links.union(materialize(verify(pairs))))
+
+
+def needed(percent: int, matches: int):
+    """How many listed elements linked sets share at least, by their sizes.
+
+    A set of n lists its first n - ceil(t n) + ``matches`` elements in an order common to all sets.
+    Sets of n and m with a Jaccard similarity of t share t / (1 + t) (n + m) elements or more.
+    Those that are not in both lists lie behind the list of one of them, where ceil(t n) -
+    ``matches`` elements remain.  Over a range of sizes the bound is lowest at one of the ends, or
+    by rounding one less between them.
+    """
+    t = percent / 100
+
+    def need(size: Column, low: Column, high: Column) -> Column:
+        def bound(other: Column) -> Column:
+            rest = F.greatest(F.ceil(size * t), F.ceil(other * t)) - matches
+            return F.ceil((size + other) * (t / (1 + t)) - 1e-6) - F.greatest(rest, F.lit(0))
+        low, high = F.greatest(low, F.ceil(size * t - 1e-6)), F.least(high, F.floor(size / t + 1e-6))
+        least = F.least(bound(low), bound(high)) - F.when(low < high, 1).otherwise(0)
+        return F.when(low <= high, F.greatest(least, F.lit(1)))
+
+    return need
+
+
+def bucket_components(buckets: DataFrame, values, pieces, percent: int, matches: int = 3) -> DataFrame:
+    """Components of the ids that share a bucket of ``buckets(bucket, id)`` and have similar sets.
+
+    ``values`` takes a table of ids and returns (id, value); ``pieces`` turns a value into its set,
+    an array of distinct elements.  Values are stored and moved, as they are smaller than their
+    sets.  Ids are linked at a Jaccard similarity of ``percent`` / 100.
+
+    First every id is compared with the smallest one of its buckets.  A bucket that then still
+    holds several groups, such as lines of one template, is split by rare elements: every id lists
+    those of its elements that the fewest others in such buckets have, and linked ids have some of
+    them in common (see ``needed``).  So no link is lost, and groups that only share what
+    the whole bucket shares are not compared.
+
+    Returns (id, component) for every id with a link.
+    """
+    shared = shared_buckets(buckets)
+    held_values = materialize(values(shared.select("id").distinct()))
+
+    def similar(both: Column) -> Column:
+        same = F.size(F.array_intersect(both["x"], both["y"]))
+        return 100 * same >= percent * (F.size(both["x"]) + F.size(both["y"]) - same)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        left = held_values.select(F.col("id").alias("a"), F.col("value").alias("x"))
+        right = held_values.select(F.col("id").alias("b"), F.col("value").alias("y"))
+        both = F.struct(pieces(F.col("x")).alias("x"), pieces(F.col("y")).alias("y"))
+        # Inside the array, each set is made once.
+        return pairs.join(right, "b").join(left, "a").where(F.exists(F.array(both), similar)).select("a", "b")
+
+    links = materialize(verify(shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+                               .distinct()))
+    groups = components(links)
+    mixed = (shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+             .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("n > 2 and low < high").select("bucket"))
+    held = materialize(shared.select("bucket", "id").join(mixed, "bucket"))
+    if held.isEmpty():
+        return groups
+    cells = (held_values.join(held.select("id").distinct(), "id").select("id", F.explode(pieces(F.col("value"))).alias("piece"))
+             .select("id", F.xxhash64("piece").alias("piece")))
+    rare = cells.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    size = F.size("all").alias("size")
+    length = (F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-6) + matches).cast("int")
+    listed = (cells.join(rare, "piece").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("all"))
+              .select("id", size, "all").select("id", "size", F.slice("all", F.lit(1), length).alias("listed")))
+    parts = held.join(listed, "id").select("bucket", "id", "size", F.explode("listed.piece").alias("piece"))
+    found = similar_components(shared_buckets(parts.select(F.xxhash64("bucket", "piece").alias("bucket"), "id", "size")),
+                               verify, needed(percent, matches))
+    return components(links.union(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))

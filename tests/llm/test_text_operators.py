@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import (ann, decontamination, html_extraction, licenses, line_dedup, mixing, ngram_join,
+from eventide.llm import (ann, decontamination, graph, html_extraction, licenses, line_dedup, mixing, ngram_join,
                           substring_dedup, token_counts, toxicity)
 from tests.llm.brute import ngram_components, without_repeats
 
@@ -238,3 +238,21 @@ def test_similar_lines_meet_among_many_groups_of_one_template(spark):
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert all(r.doc_id // 3 == r.first_doc_id // 3 for r in found)
     assert sum(r.repeated for r in found) >= 0.97 * 800
+
+
+def test_every_similar_pair_of_a_crowded_bucket_is_found(spark):
+    pick = random.Random(12)
+    sets = {}
+    for k in range(250):  # 60 elements that all share, and 40 of which each pair of sets shares 35 at most
+        own = [1000 * k + j for j in range(40)]
+        edits = pick.randrange(15)
+        sets[pick.randrange(10**9)] = [*range(-60, 0), *own]
+        sets[pick.randrange(10**9)] = [*range(-60, 0), *own[edits:], *range(-1000 * (k + 1), edits - 1000 * (k + 1))]
+    table = spark.createDataFrame(list(sets.items()), "id long, value array<long>")
+    found = {r.id: r.component for r in graph.bucket_components(
+        table.select(F.lit(7).alias("bucket"), "id"), lambda ids: table.join(ids, "id", "left_semi"),
+        lambda value: value, 80).collect()}
+    whole = {k: set(v) for k, v in sets.items()}
+    pairs = {(a, b) for a in whole for b in whole
+             if a < b and 100 * len(whole[a] & whole[b]) >= 80 * len(whole[a] | whole[b])}
+    assert len(pairs) > 150 and {(c, k) for k, c in found.items() if c != k} == pairs
