@@ -220,11 +220,14 @@ def test_repeated_lines(spark):
             group.append(g)
     docs = spark.createDataFrame([(k, "short\n" + t + "\nshort") for k, t in enumerate(lines)] + [(999, None)], SCHEMA)
     found = line_dedup.repeated_lines(docs).collect()
+    short = [r for r in found if r.line_no != 1]
+    assert len(short) == 480 and all((r.first_doc_id, r.first_line_no) == (0, 0) for r in short)
+    found = [r for r in found if r.line_no == 1]
     assert len(found) == 240 and all(group[r.doc_id] == group[r.first_doc_id] for r in found)
     assert sum(r.repeated for r in found) >= 0.97 * 180
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert kept[0] == "short\n" + lines[0] + "\nshort" and kept[999] is None
-    assert sum(t == "short\nshort" for t in kept.values()) == sum(r.repeated for r in found)
+    assert kept[0] == "short\n" + lines[0] and kept[999] is None
+    assert sum(t == "" for t in kept.values()) == sum(r.repeated for r in found)
 
 
 def test_similar_lines_meet_among_many_groups_of_one_template(spark):
@@ -240,6 +243,20 @@ def test_similar_lines_meet_among_many_groups_of_one_template(spark):
     assert sum(r.repeated for r in found) >= 0.97 * 800
 
 
+def test_lines_with_one_changed_letter_are_similar(spark):
+    pick = random.Random(11)
+    rows = []
+    for k in range(300):  # made-up lines of about 15 words
+        line = " ".join("".join(pick.choices("abcdefghijklmnoprstuvw", k=pick.randrange(2, 9))) for _ in range(15))
+        at = pick.randrange(len(line))
+        rows += [(2 * k, line), (2 * k + 1, line[:at] + "z" + line[at + 1:])]
+    rows += [(1000, "x = 1"), (1001, "x = 2\n\n"), (1002, "x = 1\n\n")]
+    found = {(r.doc_id, r.line_no): r for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(r.first_doc_id in (k, k - k % 2) for (k, _), r in found.items() if k < 1000)
+    assert sum(found[2 * k + 1, 0].repeated for k in range(300)) >= 297
+    assert [found[k, 0].first_doc_id for k in (1000, 1001, 1002)] == [1000, 1001, 1000] and len(found) == 603
+
+
 def test_every_similar_pair_of_a_crowded_bucket_is_found(spark):
     pick = random.Random(12)
     sets = {}
