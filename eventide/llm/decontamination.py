@@ -1,7 +1,7 @@
 """Find training documents that hold benchmark items, whole or edited.
 
-Every benchmark item is cut into passages.  Rare word n-grams of a passage are seeds: a document
-that shares one is a candidate, and the Smith-Waterman alignment of the words round the seed with
+Every benchmark item is cut into passages.  The word n-grams of a passage are seeds: a document
+that shares one, however common, is a candidate, and the Smith-Waterman alignment of the words round the seed with
 the passage tells a copy, edited or not, from a chance match.  Documents are read once and never
 shuffled; only the blocks of words that hold a possible seed leave the scan.
 """
@@ -20,9 +20,6 @@ from eventide.session import materialize
 
 SEED = 4
 PASSAGE = 100
-#: An n-gram that so many times more documents hold than the typical one of its passage is common
-#: language, not a seed.
-COMMON = 10
 #: Bits of the filter that the scan applies, 4 MB at any size of the benchmark.  An n-gram that
 #: passes it by chance goes no further than the join that follows.
 FILTER_BITS = 25
@@ -110,14 +107,19 @@ def align(blocks: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return best / np.array([len(p) for p in passages])
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        for row in range(0, len(batch), 500):
-            part = batch.slice(row, 500)
-            block, passage = ([np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(k)] for k in (2, 3))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(align(block, passage).astype(float))],
-                ["doc_id", "item_id", "score"])
+def _aligned(threshold: float):
+    """Align pairs whose score can reach ``threshold``: it is at most the share of the passage's words in the block."""
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for row in range(0, len(batch), 500):
+                part = batch.slice(row, 500)
+                block, passage = ([np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(k)] for k in (2, 3))
+                able = [k for k, (b, p) in enumerate(zip(block, passage)) if np.isin(p, b).mean() >= threshold]
+                if able:
+                    score = align([block[k] for k in able], [passage[k] for k in able]).astype(float)
+                    ids = part.select([0, 1]).take(pa.array(able))
+                    yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(score)], ["doc_id", "item_id", "score"])
+    return run
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -140,10 +142,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, threshold: float = 0.5) ->
     marked[bits.to_numpy()] = True
     blocks = materialize(ided(docs, "doc_id").mapInArrow(
         _blocks(np.packbits(marked, bitorder="little")), "id long, block binary, grams array<long>"))
-    found = blocks.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.countDistinct("id").alias("n"))
-    seeds = passages.select("item_id", "passage", F.explode("grams").alias("gram")).join(found, "gram")
-    usual = seeds.groupBy("item_id", "passage").agg(F.percentile("n", 0.5).alias("usual"))
-    seeds = seeds.join(usual, ["item_id", "passage"]).where(F.col("n") <= COMMON * F.col("usual"))
+    seeds = passages.select("item_id", "passage", F.explode("grams").alias("gram"))
     # Candidates are found by hashes; words follow once for each pair that is left.
     own, other = F.xxhash64("block").alias("words"), F.xxhash64("passage").alias("part")
     pairs = (blocks.select("id", own, F.explode("grams").alias("gram"))
@@ -151,7 +150,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, threshold: float = 0.5) ->
     pairs = (pairs.join(blocks.select("id", own, "block"), ["id", "words"])
              .join(passages.select("item_id", other, "passage"), ["item_id", "part"])
              .select("id", "item_id", "block", "passage"))
-    return (pairs.mapInArrow(_aligned, "doc_id long, item_id long, score double")
+    return (pairs.mapInArrow(_aligned(threshold), "doc_id long, item_id long, score double")
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= threshold))
 
 

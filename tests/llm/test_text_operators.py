@@ -273,3 +273,12 @@ def test_every_similar_pair_of_a_crowded_bucket_is_found(spark):
     pairs = {(a, b) for a in whole for b in whole
              if a < b and 100 * len(whole[a] & whole[b]) >= 80 * len(whole[a] | whole[b])}
     assert len(pairs) > 150 and {(c, k) for k, c in found.items() if c != k} == pairs
+
+
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"word{k}" for k in range(60)]
+    edited = " ".join("other" if k % 6 == 5 else w for k, w in enumerate(item))
+    docs = [(0, " ".join(item)), *((k, edited) for k in range(1, 101))]
+    found = decontamination.decontaminate(
+        spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(101))
