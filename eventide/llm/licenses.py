@@ -83,10 +83,10 @@ def normal(sentence: str) -> str:
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A sentence ends at a full stop, colon or semicolon before a space, or at an empty line; line
-    breaks and comment marks inside it do not matter.
+    A sentence ends at a full stop, colon or semicolon before a space, or at an empty line, but not
+    at the short form "v." of a version; line breaks and comment marks inside it do not matter.
     """
-    sentences = F.split(text, r"[.:;]+\s+|\n\s*\n")
+    sentences = F.split(text, r"(?<!\b[vV])[.:;]+\s+|\n\s*\n")
     known = F.array(*[F.struct(F.lit(normal(s)).alias("words"), F.lit(name).alias("name"))
                       for name, s in SENTENCES.items()])
 

@@ -275,6 +275,44 @@ def test_every_similar_pair_of_a_crowded_bucket_is_found(spark):
     assert len(pairs) > 150 and {(c, k) for k, c in found.items() if c != k} == pairs
 
 
+def test_every_licence_is_found_in_its_official_words(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{}"
+    later = "; either version {} of the License, or\n * (at your option) any later version."
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+             "documentation files, to deal in the Software.\n\nThe above copyright notice and this permission notice shall "
+             "be included in all\ncopies or substantial portions of the Software.\n\n")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is granted.\n\n"
+    as_is = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright\nnotice.\n\n")
+    cases = [
+        ("MIT", grant + as_is), ("MIT", grant), ("MIT", "Released under the MIT License."),
+        ("ISC", isc + as_is), ("ISC", isc), ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", bsd + "3. Neither the name of the copyright holder nor the names of its contributors\nmay be used "
+                               "to endorse or promote products derived from\nthis software without permission."),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'),
+        ("GPL-2.0-or-later", gnu.format("", later.format(2))), ("GPL-3.0-or-later", gnu.format("", later.format(3))),
+        ("LGPL-2.0-or-later", gnu.format("Lesser ", later.format(2))),
+        ("LGPL-3.0-or-later", gnu.format("Lesser ", later.format(3))),
+        ("AGPL-3.0-or-later", gnu.format("Affero ", later.format(3))),
+        ("GPL", gnu.format("", ".")), ("LGPL", gnu.format("Lesser ", ".")), ("AGPL", gnu.format("Affero ", ".")),
+        ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+        ("MPL-2.0", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of "
+                    "the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        *((f"CC-{x}-4.0", f"This work is licensed under CC {x} 4.0.") for x in ("BY", "BY-SA", "BY-NC", "BY-NC-SA")),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ]
+    found = {r.doc_id: r for r in licenses.scan_licences(
+        spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], SCHEMA)).collect()}
+    assert [(found[k].licences, text) for k, (_, text) in enumerate(cases)] == [([name], text) for name, text in cases]
+    assert {x for r in found.values() for x in r.sentences} == set(licenses.SENTENCES)
+    assert {name for name, _ in cases} == {name for name, _ in licenses.RULES}
+
+
 def test_edited_copies_are_found_however_many_there_are(spark):
     item = [f"word{k}" for k in range(60)]
     edited = " ".join("other" if k % 6 == 5 else w for k, w in enumerate(item))
