@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.filters import bitmap, passes, slot
-from eventide.llm.graph import shared_buckets, similar_components
+from eventide.llm.graph import needed, shared_buckets, similar_components
 from eventide.llm.words import Words, chunks, mix, runs, words
 from eventide.session import materialize
 
@@ -127,25 +127,6 @@ def _verifier(texts: DataFrame, size: int, percent: int):
     return verify
 
 
-def _needed(percent: int):
-    """How many listed n-grams linked sets share at least, by their sizes.
-
-    Sets of n and m share t / (1 + t) (n + m) n-grams or more.  Those that are not in both lists lie
-    behind the list of one of them, where ceil(t n) - ``MATCHES`` n-grams remain.  Over a range of
-    sizes the bound is lowest at one of the ends.
-    """
-    t = percent / 100
-
-    def need(size: Column, low: Column, high: Column) -> Column:
-        def bound(other: Column) -> Column:
-            rest = F.greatest(F.ceil(size * t), F.ceil(other * t)) - MATCHES
-            return F.ceil((size + other) * (t / (1 + t)) - 1e-6) - F.greatest(rest, F.lit(0))
-        low, high = F.greatest(low, F.ceil(size * t - 1e-6)), F.least(high, F.floor(size / t + 1e-6))
-        return F.when(low <= high, F.greatest(F.least(bound(low), bound(high)), F.lit(1)))
-
-    return need
-
-
 def ngram_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Link ``docs(doc_id, text)`` whose ``size``-gram sets have a Jaccard similarity of
     ``percent`` / 100 or more, and give each its component.
@@ -163,7 +144,7 @@ def ngram_join(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     buckets = (sets.join(equal.select(F.col("first").alias("id")), "id", "left_semi")
                .select(F.explode("listed").alias("bucket"), "id", F.col("n").alias("size")))
     shared = shared_buckets(buckets)
-    found = similar_components(shared, _verifier(texts, size, percent), _needed(percent))
+    found = similar_components(shared, _verifier(texts, size, percent), needed(percent, MATCHES))
     return (sets.join(equal, ["n", "sum1", "sum2"], "left")
             .join(found.select(F.col("id").alias("first"), "component"), "first", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

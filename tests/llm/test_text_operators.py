@@ -320,3 +320,11 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     found = decontamination.decontaminate(
         spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
     assert {r.doc_id for r in found} == set(range(101))
+
+
+def test_bound_for_a_group_holds_for_each_of_its_sizes(spark):
+    need = graph.needed(80, 6)
+    rows = spark.createDataFrame([(13, 13, 15)], "size long, low long, high long")
+    group, *single = rows.select(need(F.col("size"), F.col("low"), F.col("high")),
+                                 *[need(F.col("size"), F.lit(n), F.lit(n)) for n in (13, 14, 15)]).first()
+    assert group <= min(single)
