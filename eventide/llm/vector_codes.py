@@ -46,7 +46,7 @@ def squared(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
 class EntryTree:
     """A GNAT over the rows of ``entries``; numbers in ``own`` are those that a node is built from."""
 
-    def __init__(self, entries: np.ndarray, own: np.ndarray | None = None, splits: int = 8, leaf: int = 16):
+    def __init__(self, entries: np.ndarray, own: np.ndarray | None = None, splits: int = 8, leaf: int = 64):
         own = np.arange(len(entries)) if own is None else own
         self.entries, self.groups = entries, []
         if len(own) <= leaf:

@@ -68,7 +68,7 @@ def test_few_and_repeated_rows(spark):
 @pytest.mark.parametrize("spread", [1, 3, 1000, 2 ** 25])
 def test_tree_finds_the_lowest_nearest_entry(spread):
     draw = np.random.default_rng(spread)
-    entries = draw.integers(-spread, spread + 1, (256, 3))
+    entries = draw.integers(-spread, spread + 1, (400, 3))
     points = np.concatenate([entries[:50], draw.integers(-spread, spread + 1, (500, 3))])
     number, distance = EntryTree(entries).nearest(points)
     every = ((points[:, None] - entries) ** 2).sum(2)
