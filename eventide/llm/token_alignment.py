@@ -19,6 +19,8 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
+from itertools import chain, count as counter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.perfect_hash import PerfectHash
-from eventide.llm.token_counts import byte_characters
+from eventide.llm.token_counts import SETTLED, SPLIT, byte_characters
 from eventide.llm.trees import tree_sum
 from eventide.session import materialize, written
 
 #: Characters of text that are aligned at once.
-CHUNK = 4_000_000
+CHUNK = 12_000_000
 #: Pairs in one table.  With more, further tables follow, each in a pass of its own.
 TABLE_PAIRS = 8_000_000
 
@@ -40,7 +42,18 @@ TABLE_PAIRS = 8_000_000
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Lists end to end, and their lengths."""
     lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((x for one in lists for x in one), np.int64, int(lengths.sum())), lengths
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(lengths.sum())), lengths
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of successive runs of ``values``, which may be empty."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum(counts)], prepend=0)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted, each value once."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -68,6 +81,7 @@ class TokenizerPair:
     """
 
     def __init__(self, a: str, b: bytes):
+        import regex
         import sentencepiece
         from tokenizers import Tokenizer
 
@@ -81,21 +95,39 @@ class TokenizerPair:
         names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace("▁", " ").encode()
                         for k, name in enumerate(names)]
+        self.settled, self.ranked = regex.compile(SETTLED), self._ranked(json.loads(a))
         kind = json.loads(a)["pre_tokenizer"] or {}
         apart = (kind.get("type") == "ByteLevel" and kind.get("use_regex", True)
                  and not any(re.search("[^▁]▁", name) for name in names))
         self.cut = re.compile(r"(?<=\S) (?=\S)" if apart else r"(?!)")
 
-    def align(self, pieces: list[str]) -> Alignment:
-        """Align each of ``pieces`` for itself."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+    def _ranked(self, tokenizer: dict):
+        """A faster encoder with the same merges, if ids follow their order; else None."""
+        import tiktoken
+
+        model = tokenizer["model"]
+        merged = [model["vocab"].get("".join(m) if isinstance(m, list) else m.replace(" ", "", 1)) for m in model["merges"]]
+        if None in merged or merged != sorted(merged) or len(merged) + 256 != len(model["vocab"]):
+            return None
+        return tiktoken.Encoding("ranked", pat_str=SPLIT, special_tokens={},
+                                 mergeable_ranks={self.bytes_a[k]: k for k in model["vocab"].values()})
+
+    def encode_a(self, pieces: list[str]) -> list[list[int]]:
+        """A's ids of each piece after a space.  Characters whose class may be disputed are left to A itself."""
+        fast = [self.ranked is not None and self.settled.fullmatch(p) is not None for p in pieces]
+        slow = iter(self.a.encode_batch_fast([" " + p for p, f in zip(pieces, fast) if not f], add_special_tokens=False))
+        return [self.ranked.encode_ordinary(" " + p) if f else next(slow).ids for p, f in zip(pieces, fast)]
+
+    def align(self, pieces: list[str], with_groups: bool = True) -> Alignment:
+        """Align each of ``pieces`` for itself; the groups are written out only on demand."""
+        a = self.encode_a(pieces)
         b = self.b.encode(pieces, num_threads=1)
-        size_a, size_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
-        good = np.fromiter((b"".join(map(size_a, x)) == b"".join(map(size_b, y)) == (" " + p).encode()
-                            for p, x, y in zip(pieces, a, b)), bool, len(pieces))
-        none: list[int] = []
-        a, n_a = flat([x if g else none for x, g in zip(a, good)])
-        b, n_b = flat([y if g else none for y, g in zip(b, good)])
+        text = np.frombuffer("".join([" " + p for p in pieces]).encode(), np.uint8)
+        length = np.fromiter((len(p.encode()) + 1 for p in pieces), np.int64, len(pieces))
+        (a, n_a), (b, n_b) = flat(a), flat(b)
+        good = self._exact(a, n_a, self.bytes_a, text, length) & self._exact(b, n_b, self.bytes_b, text, length)
+        a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
+        n_a, n_b = n_a * good, n_b * good
         # Good pieces have equally many bytes on both sides, so one row of byte offsets serves them all.
         end_a = np.cumsum(np.fromiter(map(len, self.bytes_a), np.int64)[a])
         end_b = np.cumsum(np.fromiter(map(len, self.bytes_b), np.int64)[b])
@@ -103,31 +135,45 @@ class TokenizerPair:
         cuts, both = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
         pairs = a[np.searchsorted(end_a, cuts)] * len(self.bytes_b) + b[np.searchsorted(end_b, cuts)]
         last_link, last_group = np.searchsorted(cuts, stop, "right"), np.searchsorted(both, stop, "right")
-        # The groups as text: A's ids, then B's.
+        n_links, n_groups = np.diff(last_link, prepend=0), np.diff(last_group, prepend=0)
+        groups = self._written(a, b, end_a, end_b, both, n_a, n_b, good) if with_groups else []
+        return Alignment(good, n_a, n_b, n_groups, groups, last_link - n_links, n_links, pairs)
+
+    @staticmethod
+    def _exact(ids, counts, table, text, length) -> np.ndarray:
+        """Which pieces of ``text``, with ``length`` bytes each, their tokens give back exactly."""
+        good = sums(np.fromiter(map(len, table), np.int64)[ids], counts) == length
+        joined = np.frombuffer(b"".join(map(table.__getitem__, ids[np.repeat(good, counts)].tolist())), np.uint8)
+        wrong = np.flatnonzero(joined != text[np.repeat(good, length)])
+        good[np.flatnonzero(good)[np.searchsorted(np.cumsum(length[good]), wrong, "right")]] = False
+        return good
+
+    @staticmethod
+    def _written(a, b, end_a, end_b, both, n_a, n_b, good) -> list[str]:
+        """The groups of each piece as text: A's ids, then B's."""
         side = np.concatenate([2 * np.searchsorted(both, end_a), 2 * np.searchsorted(both, end_b) + 1])
         order = np.argsort(side, kind="stable")
         side = side[order]
         mark = np.where(np.diff(side, append=-1) == 0, 0, 1 + side % 2)
         last = np.cumsum(n_a + n_b)
         mark[last[good] - 1] = 3
-        words = [f"{k}{',|;'[m:m + 1]}" if m < 3 else str(k)
-                 for k, m in zip(np.concatenate([a, b])[order].tolist(), mark.tolist())]
-        groups = ["".join(words[x:y]) for x, y in zip((last - n_a - n_b).tolist(), last.tolist())]
-        n_links = np.diff(last_link, prepend=0)
-        return Alignment(good, n_a, n_b, np.diff(last_group, prepend=0), groups, last_link - n_links, n_links, pairs)
+        ids = np.concatenate([a, b])[order]
+        text = np.array([f"{k}{m}" for m in (",", "|", ";", "") for k in range(int(ids.max(initial=0)) + 1)], object)
+        words = text[mark * (len(text) // 4) + ids].tolist()
+        return ["".join(words[x:y]) for x, y in zip((last - n_a - n_b).tolist(), last.tolist())]
 
-    def align_texts(self, texts: list[str | None]) -> tuple[Alignment, np.ndarray, np.ndarray]:
+    def align_texts(self, texts: list[str | None], with_groups: bool = True) -> tuple[Alignment, np.ndarray, np.ndarray]:
         """Align whole texts.
 
         Returns the aligned distinct pieces, then for the pieces of all texts in order their
         numbers, and how many each text has (0 if it is empty, null or not given back exactly).
         """
-        number: dict[str, int] = {}
-        held = [[number.setdefault(p, len(number)) for p in self.cut.split(t)] if t else [] for t in texts]
-        found = self.align(list(number))
-        if not found.good.all():
-            held = [x if all(found.good[x]) else [] for x in held]
-        return found, *flat(held)
+        number: dict[str, int] = defaultdict(counter().__next__)  # in order of first occurrence
+        held = [list(map(number.__getitem__, self.cut.split(t))) if t else [] for t in texts]
+        found = self.align(list(number), with_groups)
+        piece, count = flat(held)
+        whole = sums(~found.good[piece], count) == 0
+        return found, piece[np.repeat(whole, count)], count * whole
 
 
 def text_chunks(batch: pa.RecordBatch, size: int = CHUNK):
@@ -146,10 +192,10 @@ def text_chunks(batch: pa.RecordBatch, size: int = CHUNK):
 def document_pairs(found: Alignment, piece: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of some texts, and how many of the texts hold each."""
     text = np.repeat(np.arange(len(count)), count)
-    text, piece = np.divmod(np.unique(text * len(found.good) + piece), max(len(found.good), 1))
+    text, piece = np.divmod(distinct(text * len(found.good) + piece), max(len(found.good), 1))
     known, local = np.unique(found.pairs, return_inverse=True)
     places = local[ranges(found.first[piece], found.n_links[piece])]
-    held = np.unique(np.repeat(text, found.n_links[piece]) * len(known) + places)
+    held = distinct(np.repeat(text, found.n_links[piece]) * len(known) + places)
     number = np.bincount(held % max(len(known), 1), minlength=len(known))
     return known[number > 0], number[number > 0]
 
@@ -177,7 +223,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, table_pairs: int = T
         both = tokenizers()
         for batch in batches:
             for _, texts in text_chunks(batch):
-                pair, number = document_pairs(*both.align_texts(texts))
+                pair, number = document_pairs(*both.align_texts(texts, with_groups=False))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], pa.list_(pa.int64())) for x in (pair, number)], ["pair", "documents"])
 
