@@ -24,23 +24,25 @@ LINES_TOPIC = "lines"
 WORD_SEPARATORS = "[ ,]"
 
 
-def decode_people(records: DataFrame, topic: str = PEOPLE_TOPIC
+def decode_people(records: DataFrame, topic: str = PEOPLE_TOPIC, keep: tuple[str, ...] = ()
                   ) -> tuple[DataFrame, DataFrame]:
     """Decoded ``(partition, offset, name, age)`` and the quarantine of the rest.
 
+    ``keep`` names further record columns that decoded rows keep.
+
     A value that is null or not one JSON object goes to quarantine with its
     topic, partition and offset.
     """
     r = records.where(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "value", F.col("value").cast("string").alias("__text"))
+        "topic", "partition", "offset", "value", *keep, F.col("value").cast("string").alias("__text"))
     parsed = r.select("*", json_value("__text").alias("__v"))
     v = F.col("__v")
-    judged = parsed.select("topic", "partition", "offset", "value",
+    judged = parsed.select("topic", "partition", "offset", "value", *keep,
                            is_json_object(F.col("__text"), v).alias("ok"),
                            json_string(v, "name").alias("name"), json_int(v, "age").alias("age"))
     judged = evaluate_once(judged)
     ok = F.coalesce(F.col("ok"), F.lit(False))
-    return (judged.where(ok).select("partition", "offset", "name", "age"),
+    return (judged.where(ok).select("partition", "offset", "name", "age", *keep),
             judged.where(~ok).select("topic", "partition", "offset", "value"))
 
 

@@ -16,7 +16,8 @@ from eventide.operators.lateness import (CORRECTION, LATE, ON_TIME, classify,
                                          first_reaching, with_watermark)
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import assign_sliding, window_start
-from eventide.session import materialize
+from eventide.session import materialize, run_folder
+from eventide.sources.live_table import LiveTable
 from eventide.sources.tables import sensor_readings as read_readings
 
 SIZE_S = 15
@@ -98,6 +99,21 @@ def sensor_window_latest(readings: DataFrame, **kw) -> DataFrame:
          + F.count(F.when(F.col("cls") == CORRECTION, 1))).cast("long").alias("emissions"))
 
 
+def latest_windows_table(spark: SparkSession, root: str, log: bool = False) -> LiveTable:
+    """A table of each window's last emission and their number, kept up to date by emissions."""
+    return LiveTable(
+        spark, root, "id string, window_start long, min_timestamp long, min_temperature double, emissions long, last_seq long",
+        ["id", "window_start"],
+        {"min_timestamp": F.max_by("min_timestamp", "last_seq"), "min_temperature": F.max_by("min_temperature", "last_seq"),
+         "emissions": F.sum("emissions"), "last_seq": F.max("last_seq")}, log=log)
+
+
+def as_window_changes(emissions: DataFrame) -> DataFrame:
+    """Emissions in the columns of that table; a flush at the end of input comes last."""
+    return emissions.select("id", "window_start", "min_timestamp", "min_temperature", F.lit(1).cast("long").alias("emissions"),
+                            F.coalesce("emit_seq", F.lit((1 << 63) - 1)).alias("last_seq"))
+
+
 # --- sliding windows with late drop --------------------------------------------------
 
 def sliding_pairs(readings: DataFrame, size_s: int = 2, slide_s: int = 1,
@@ -145,8 +161,10 @@ def sensor_late_rows_job(spark, folder):
 
 
 def sensor_window_latest_job(spark, folder):
-    """Each window's final minimum after all corrections, with its emission count."""
-    return sensor_window_latest(read_readings(spark, folder))
+    """Each window's final minimum after all corrections, as a table that its emissions update."""
+    table = latest_windows_table(spark, run_folder(spark, "window-latest"))
+    table.upsert(as_window_changes(sensor_window_emissions(read_readings(spark, folder))), 0)
+    return table.read().drop("last_seq")
 
 
 def sensor_sliding_collect_job(spark, folder):

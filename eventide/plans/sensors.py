@@ -17,7 +17,7 @@ from eventide.functions.text import double_text, labelled_tuple
 from eventide.operators.routing import select_tags, side_output, tag_rows
 from eventide.operators.scan import Agg, prefix_scan
 from eventide.operators.windows import assign_tumbling, slices_to_windows, window_start
-from eventide.session import run_folder
+from eventide.session import run_folder, written
 from eventide.sources.tables import sensor_lines as read_lines
 from eventide.sources.tables import sensor_readings as read_readings
 
@@ -303,8 +303,12 @@ def sensor_labelled_lines_job(spark, folder):
 
 
 def sensor_table_windows_job(spark, folder):
-    """Row count and mean temperature per sensor and 10-second window."""
-    return sensor_table_windows(read_readings(spark, folder))
+    """Row count and mean temperature per sensor and 10-second window, written as a table of results
+    and as additions to it."""
+    path = run_folder(spark, "sensor-windows")
+    written_windows = written(sensor_table_windows(read_readings(spark, folder)), "sensor-windows")
+    retract_output(written_windows).write.parquet(f"{path}/changes")
+    return written_windows
 
 
 def sensor_sql_windows_job(spark, folder):

@@ -86,6 +86,12 @@ def written(df, job: str):
     return df.sparkSession.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself, on whatever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Apply the settings that results depend on: UTC times, and JSON objects that may repeat a
     field, whose last value counts."""

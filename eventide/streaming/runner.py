@@ -65,16 +65,6 @@ def read_outputs(spark: SparkSession, root: str, name: str,
     return df
 
 
-def read_latest(spark: SparkSession, root: str, name: str, keys: list[str],
-                schema: T.StructType | None = None) -> DataFrame:
-    """The upsert view of output ``name``: each key's row from its latest batch."""
-    from pyspark.sql import functions as F
-    df = read_outputs(spark, root, name, schema, with_batch=True)
-    latest = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("__b"))
-    out = df.join(latest, keys).where(F.col(BATCH_COL) == F.col("__b")).drop("__b", BATCH_COL)
-    return out
-
-
 def run_available(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
     """Wait until an ``availableNow`` query has processed everything, then stop it."""
     query.awaitTermination(timeout_s)

@@ -4,8 +4,8 @@
   the map of totals and the grand total
 * hot items        -- watermarked sliding-window counts in append mode; each
   batch ranks the windows that closed in it
-* character / word counts -- update-mode aggregates upserted per batch, with a
-  separate quarantine query for undecodable records
+* character / word counts, latest people -- each batch is merged into a table by
+  key, beside the quarantine of undecodable records
 * sensor ingest and freezing alarms -- stateless; each batch is read once and
   written to both of its outputs
 """
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans.clicks import rank_items
-from eventide.plans.kafka import char_count, decode_people, read_lines_topic, words
+from eventide.plans.kafka import char_count, decode_people, word_count
 from eventide.plans.sensors import freezing_alarms, sensor_ingest
-from eventide.streaming.runner import (BATCH_COL, read_latest, read_outputs, write_batch)
+from eventide.sources.live_table import LiveTable
+from eventide.streaming.runner import BATCH_COL, read_outputs, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -90,34 +91,67 @@ def read_hot_items(spark: SparkSession, out: str) -> DataFrame:
     return read_outputs(spark, out, "ranked")
 
 
-# --- message counts ------------------------------------------------------------------------
+# --- tables kept up to date from messages ---------------------------------------------------
 
-def _upsert(name: str, out: str):
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, name, batch_id)
-    return per_batch
+def counts_table(spark: SparkSession, out: str, key: str) -> LiveTable:
+    """Occurrences by ``key``, which every batch adds to."""
+    return LiveTable(spark, f"{out}/counts", f"{key} string, occurrences long", [key],
+                     {"occurrences": F.sum("occurrences")})
 
 
 def start_char_count(records: DataFrame, out: str, checkpoint: str,
-                     trigger: dict | None = None) -> list[StreamingQuery]:
-    """Running per-character counts (upserted) and the quarantine of undecodable records."""
-    decoded, quarantine = decode_people(records)
-    counts = _sink(char_count(decoded), _upsert("counts", out), f"{checkpoint}/counts",
-                   "update", trigger)
-    bad = _sink(quarantine.select("topic", "partition", "offset"), _upsert("quarantine", out),
-                f"{checkpoint}/quarantine", "append", trigger)
-    return [counts, bad]
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Running per-character counts of names, and the quarantine of undecodable records."""
+    table = counts_table(records.sparkSession, out, "char")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded, quarantine = decode_people(batch)
+        table.upsert(char_count(decoded), batch_id)
+        write_batch(quarantine.select("topic", "partition", "offset"), out, "quarantine", batch_id)
+
+    return _sink(records, per_batch, checkpoint, "append", trigger)
 
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    counts = (words(read_lines_topic(records)).groupBy("word")
-              .agg(F.count(F.lit(1)).alias("occurrences")))
-    return _sink(counts, _upsert("counts", out), checkpoint, "update", trigger)
+    """Running word counts of the text-lines topic."""
+    table = counts_table(records.sparkSession, out, "word")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(word_count(batch), batch_id)
+
+    return _sink(records, per_batch, checkpoint, "append", trigger)
 
 
 def read_counts(spark: SparkSession, out: str, key: str) -> DataFrame:
-    return read_latest(spark, out, "counts", [key])
+    return counts_table(spark, out, key).read()
+
+
+def people_table(spark: SparkSession, out: str) -> LiveTable:
+    """Each name with its latest known age and the time of its last record."""
+    return LiveTable(
+        spark, f"{out}/people", "name string, age int, age_at struct<timestamp: timestamp, partition: int, offset: bigint>, "
+        "last_seen timestamp", ["name"],
+        {"age": F.max_by("age", "age_at"), "age_at": F.max("age_at"), "last_seen": F.max("last_seen")})
+
+
+def start_people_latest(records: DataFrame, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """A current table of people.  Records count by their own time, in whatever order they arrive."""
+    table = people_table(records.sparkSession, out)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded, quarantine = decode_people(batch, keep=("timestamp",))
+        at = F.when(F.col("age").isNotNull(), F.struct("timestamp", "partition", "offset"))
+        table.upsert(decoded.where(F.col("name").isNotNull()).select(
+            "name", "age", at.alias("age_at"), F.col("timestamp").alias("last_seen")), batch_id)
+        write_batch(quarantine, out, "quarantine", batch_id)
+
+    return _sink(records, per_batch, checkpoint, "append", trigger)
+
+
+def read_people(spark: SparkSession, out: str) -> DataFrame:
+    return people_table(spark, out).read().select("name", "age", F.col("age_at.timestamp").alias("age_time"), "last_seen")
 
 
 # --- stateless sensor jobs -------------------------------------------------------------------

@@ -22,7 +22,10 @@ from eventide.operators.lateness import CORRECTION, LATE, ON_TIME, classify, fir
 from eventide.operators.scan import Agg, order_bounds, prefix_scan
 from eventide.operators.windows import window_start
 from eventide.plans.events import judge_event_lines
-from eventide.streaming.runner import StateRetention, read_state, write_batch
+from eventide.plans.sensor_lateness import as_window_changes
+from eventide.plans.sensors import as_event_table, retract_output
+from eventide.sources.live_table import LiveTable
+from eventide.streaming.runner import StateRetention, batch_path, read_state, write_batch
 from eventide.streaming.simple import AVAILABLE_NOW
 
 
@@ -113,8 +116,11 @@ SENSOR_WINDOWS = T.StructType([
 
 def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: int = 15,
                       delay_ms: int = 3_000, lateness_ms: int = 60_000,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Window minimums with firings, corrections and late rows, carried across batches."""
+                      trigger: dict | None = None, latest: LiveTable | None = None) -> StreamingQuery:
+    """Window minimums with firings, corrections and late rows, carried across batches.
+
+    ``latest`` may give a table from ``latest_windows_table`` that every emission updates.
+    """
     spark = readings.sparkSession
     retention = StateRetention(out, ["windows", "clock"])
 
@@ -167,6 +173,8 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
             F.least("on_temp", "acc_temp", "run_temp").alias("min_temperature"),
             F.col("seq").alias("emit_seq"), F.lit(True).alias("is_correction"))
         write_batch(emissions.unionByName(corrections), out, "emissions", batch_id)
+        if latest is not None:
+            latest.upsert(as_window_changes(spark.read.parquet(batch_path(out, "emissions", batch_id))), batch_id)
         # new state: corrections folded in, fired flags set, expired windows dropped
         corr_mins = r.where(F.col("cls") == CORRECTION).groupBy("id", "window_start").agg(
             F.min("timestamp").alias("c_ts"), F.min("temperature").alias("c_temp"))
@@ -192,6 +200,147 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
     return _start(readings, per_batch, checkpoint, trigger)
 
 
+# --- table windows ------------------------------------------------------------------------------
+
+OPEN_COUNTS = "id string, window_end timestamp, row_count long, known long, total double"
+TABLE_WINDOWS_SQL_TEXT = """
+SELECT id, window(event_time, '{size} seconds').end AS window_end, count(*) AS row_count,
+       count(temperature) AS known, sum(temperature) AS total
+FROM {{readings}}
+GROUP BY id, window(event_time, '{size} seconds')
+"""
+
+
+def start_table_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int = 10, delay_ms: int = 1_000,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Row count and mean temperature of every sensor and window, written once the window closes.
+
+    The stream is a table with an event time, and SQL text over its accepted rows counts them.
+    Closed windows go to ``windows``, and to ``changes`` as additions to a table of results.
+    """
+    spark = readings.sparkSession
+    retention = StateRetention(out, ["open", "clock"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        clock = _scalar(read_state(spark, out, "clock", batch_id - 1, CLOCK_MS), "max_ms")
+        r = batch.withColumn("t_ms", F.col("timestamp") * 1000)
+        r = prefix_scan(r, "seq", [Agg("before", "max", "t_ms")], exclusive=True)
+        wm = F.greatest(F.lit(clock).cast("long"), F.col("before")) - delay_ms
+        last = (window_start("timestamp", size_s) + size_s) * 1000 - 1
+        new = batch.sparkSession.sql(TABLE_WINDOWS_SQL_TEXT.format(size=size_s), readings=r.where(wm.isNull() | (wm < last)))
+        opened = read_state(spark, out, "open", batch_id - 1, OPEN_COUNTS)
+        new_clock = max([t for t in (clock, _scalar(r.agg(F.max("t_ms").alias("m")), "m")) if t is not None], default=None)
+        closed = F.lit(False) if new_clock is None else F.unix_millis("window_end") - 1 <= new_clock - delay_ms
+        merged = opened.unionByName(new).groupBy("id", "window_end").agg(
+            F.sum("row_count").alias("row_count"), F.sum("known").alias("known"), F.sum("total").alias("total")
+        ).withColumn("closed", closed).persist()
+        results = merged.where("closed").select("id", "window_end", "row_count",
+                                                (F.col("total") / F.nullif("known", F.lit(0))).alias("avg_temperature"))
+        write_batch(results, out, "windows", batch_id)
+        write_batch(retract_output(results), out, "changes", batch_id)
+        write_batch(merged.where(~F.col("closed")).drop("closed"), out, "open", batch_id)
+        write_batch(spark.createDataFrame([(new_clock,)], CLOCK_MS), out, "clock", batch_id)
+        retention.wrote(batch_id)
+        merged.unpersist()
+
+    return _start(as_event_table(readings), per_batch, checkpoint, trigger)
+
+
+# --- event-time order -----------------------------------------------------------------------------
+
+CLOCK_S = "latest long"
+HELD = "seq long, id string, timestamp long, temperature double"
+RELEASED = "id string, released long"
+
+
+def start_time_order(readings: DataFrame, out: str, checkpoint: str, delay_s: int = 3,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Readings in event-time order for each sensor; late ones go to an output of their own.
+
+    A reading is held until the watermark, the largest time so far less the delay, reaches its time.
+    From then on nothing earlier can follow that is not late.  Held readings and each sensor's number
+    of released ones are carried from batch to batch.
+    """
+    spark = readings.sparkSession
+    retention = StateRetention(out, ["held", "released", "latest"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        clock = _scalar(read_state(spark, out, "latest", batch_id - 1, CLOCK_S), "latest")
+        rows = prefix_scan(batch.select("seq", "id", "timestamp", "temperature"), "seq",
+                           [Agg("before", "max", "timestamp")], exclusive=True)
+        wm = F.greatest(F.lit(clock).cast("long"), F.col("before")) - delay_s
+        rows = rows.withColumn("late", F.coalesce(F.col("timestamp") <= wm, F.lit(False))).persist()
+        write_batch(rows.where("late").drop("late", "before"), out, "late", batch_id)
+        newest = _scalar(rows.agg(F.max("timestamp").alias("m")), "m")
+        now = max([t for t in (clock, newest) if t is not None], default=None)
+        waiting = read_state(spark, out, "held", batch_id - 1, HELD).unionByName(
+            rows.where(~F.col("late")).drop("late", "before")).withColumn("lift", F.col("timestamp") + delay_s)
+        free = F.lit(False) if now is None else F.col("lift") <= now
+        leaving = waiting.where(free)
+        lifted = first_reaching(rows, "timestamp", leaving.select("lift"), "lift")
+        leaving = leaving.join(lifted, "lift").select("seq", "id", "timestamp", "temperature",
+                                                      F.col("fire_seq").alias("release_seq"))
+        before = read_state(spark, out, "released", batch_id - 1, RELEASED)
+        placed = prefix_scan(leaving, ["timestamp", "seq"], [Agg("n", "count", F.lit(1))], keys="id")
+        placed = placed.join(before.withColumnRenamed("id", "sensor"), F.col("id").eqNullSafe(F.col("sensor")), "left")
+        write_batch(placed.select("seq", "id", "timestamp", "temperature",
+                                  (F.col("n") + F.coalesce("released", F.lit(0))).alias("position"), "release_seq"),
+                    out, "ordered", batch_id)
+        more = leaving.groupBy("id").agg(F.count(F.lit(1)).alias("released"))
+        write_batch(before.unionByName(more).groupBy("id").agg(F.sum("released").alias("released")),
+                    out, "released", batch_id)
+        write_batch(waiting.where(~free).drop("lift"), out, "held", batch_id)
+        write_batch(spark.createDataFrame([(now,)], CLOCK_S), out, "latest", batch_id)
+        retention.wrote(batch_id)
+        rows.unpersist()
+
+    return _start(readings, per_batch, checkpoint, trigger)
+
+
+# --- readings against a small table that changes while the stream runs -----------------------------
+
+USUAL = "id string, period long, n long, mean double, squares double"
+
+
+def start_anomalies(readings: DataFrame, out: str, checkpoint: str, period_ms: int = 600_000, deviations: float = 3.0,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Readings outside their sensor's usual range, learned from the period before.
+
+    A small table holds the number, mean and sum of squared deviations of each sensor's temperatures
+    in the running period and the one before.  Every batch reads the table anew, so a finished period
+    takes effect at once.  Batches must arrive in order of ``received_ms``.
+    """
+    spark = readings.sparkSession
+    retention = StateRetention(out, ["usual"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("temperature").isNotNull()).select(
+            "seq", "id", "temperature", F.expr(f"received_ms div {int(period_ms)}").alias("period")).persist()
+        old = read_state(spark, out, "usual", batch_id - 1, USUAL)
+        new = rows.groupBy("id", "period").agg(F.count(F.lit(1)).alias("m"), F.avg("temperature").alias("new_mean"),
+                                               (F.var_pop("temperature") * F.count(F.lit(1))).alias("new_squares"))
+        n, m = F.coalesce("n", F.lit(0)), F.coalesce("m", F.lit(0))
+        shift = F.coalesce(F.col("new_mean") - F.col("mean"), F.lit(0.0))
+        usual = old.join(new, ["id", "period"], "full").select(
+            "id", "period", (n + m).alias("n"),
+            (F.coalesce("mean", "new_mean") + shift * m / (n + m)).alias("mean"),
+            (F.coalesce("squares", F.lit(0.0)) + F.coalesce("new_squares", F.lit(0.0)) + shift * shift * n * m / (n + m))
+            .alias("squares")).persist()
+        spread = deviations * F.sqrt(F.col("squares") / (F.col("n") - 1))
+        ranges = usual.where("n > 1").select("id", (F.col("period") + 1).alias("period"),
+                                             (F.col("mean") - spread).alias("low"), (F.col("mean") + spread).alias("high"))
+        alerts = rows.join(ranges, ["id", "period"]).where(
+            (F.col("temperature") < F.col("low") - 1e-6) | (F.col("temperature") > F.col("high") + 1e-6))
+        write_batch(alerts.select("seq", "id", "temperature", "low", "high"), out, "alerts", batch_id)
+        latest = _scalar(usual.agg(F.max("period").alias("p")), "p")
+        write_batch(usual.where(F.col("period") >= F.lit(latest) - 1), out, "usual", batch_id)
+        retention.wrote(batch_id)
+        rows.unpersist()
+        usual.unpersist()
+
+    return _start(readings, per_batch, checkpoint, trigger)
+
+
 # --- window join of two mark streams -------------------------------------------------------------
 
 SIDE_CLOCKS = T.StructType([T.StructField("max_a", T.LongType()),
