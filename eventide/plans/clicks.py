@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.parsing import evaluate_once, strict_long
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import slices_to_windows, window_start
 from eventide.session import run_folder, written
 from eventide.sources.tables import clicks as read_clicks
+from eventide.sources.text import numbered_lines
 
 WINDOW_S = 3600
 SLIDE_S = 300
@@ -42,6 +44,32 @@ def views(clicks: DataFrame, behavior: str = "pv", key: str = "item_id") -> Data
     return clicks.where(F.col("behavior") == F.lit(behavior)).select(key, "timestamp")
 
 
+def parse_click_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed clicks from ``(seq, line)`` text of five fields, and the lines that do not parse.
+
+    All fields but the behavior are whole numbers without spaces; further fields are ignored.
+    """
+    parts = F.split("line", ",", -1)
+    numbers = {"user_id": (1, "long"), "item_id": (2, "long"), "category_id": (3, "int"), "timestamp": (5, "long")}
+    typed = evaluate_once(lines.select(
+        F.col("seq").alias("line_number"), "line", F.try_element_at(parts, F.lit(4)).alias("behavior"),
+        *[strict_long(F.try_element_at(parts, F.lit(k))).try_cast(kind).alias(c) for c, (k, kind) in numbers.items()]))
+    valid = F.lit(True)
+    for c in numbers:
+        valid &= F.col(c).isNotNull()
+    return (typed.where(valid).select("line_number", "user_id", "item_id", "category_id", "behavior", "timestamp"),
+            typed.where(~valid).select("line_number", "line"))
+
+
+def load_click_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of click-log text files into a typed table, beside a quarantine of other lines."""
+    path = run_folder(spark, "click-log")
+    clicks, quarantine = parse_click_lines(numbered_lines(spark, folder))
+    clicks.write.parquet(f"{path}/clicks")
+    quarantine.write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/clicks")
+
+
 def item_window_counts(clicks: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S,
                        behavior: str = "pv", key: str = "item_id") -> DataFrame:
     """View count of every item (or other ``key``) in every sliding window (window_end in ms)."""
