@@ -53,7 +53,7 @@ def bucket_count(n_rows: int, rows_per_bucket: int, min_buckets: int) -> int:
     return int(max(1, math.ceil(n_rows / max(rows_per_bucket, 1)), min_buckets))
 
 
-def _default_parallelism(df: DataFrame) -> int:
+def default_parallelism(df: DataFrame) -> int:
     try:
         return int(df.sparkSession.sparkContext.defaultParallelism)
     except Exception:
@@ -112,7 +112,7 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
             raise ValueError(f"unsupported running aggregate {a.kind!r}")
     o0 = order[0]
     if min_buckets is None:
-        min_buckets = _default_parallelism(df)
+        min_buckets = default_parallelism(df)
 
     if bounds is None:
         bounds = order_bounds(df, o0)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.keyed import KeyedProcessor, keyed_process
+from eventide.operators.walk import Steps, walk
 
 
 def _schema(s) -> T.StructType:
@@ -153,37 +153,9 @@ def mergeable_aggregate(df: DataFrame, keys: list[str] | str, acc: Accumulator)
     return ordered.mapInPandas(final, out_schema)
 
 
-class _FoldProcessor(KeyedProcessor):
-    def __init__(self, zero, step, finish, value_cols):
-        self.zero, self.step, self.finish_fn, self.cols = zero, step, finish, value_cols
-
-    def initial_state(self, key):
-        return [self.zero(), 0]
-
-    def on_row(self, key, clock, row, state, timers, emit):
-        if state[1] == 0:
-            timers.register(-1)  # end-of-key marker: fires after the key's last row
-        state[0] = self.step(state[0], *(getattr(row, c) for c in self.cols))
-        state[1] += 1
-        return state
-
-    def on_timer(self, key, due, state, timers, emit):
-        emit((key, *self.finish_fn(state[0])))
-        return state
-
-
-def ordered_fold(df: DataFrame, key: str, order: list[str], zero: Callable, step: Callable,
-                 finish: Callable, value_cols: list[str], schema) -> DataFrame:
-    """Fold each key's rows in ``order`` with ``step(acc, *values)``; one row per key.
-
-    ``schema`` describes ``(key, *finish(acc))``.  Rows of one key are walked in
-    order by a single task without being collected into memory.
-    """
-    proc = _FoldProcessor(zero, step, finish, value_cols)
-    # The clock never reaches the end-of-key marker, so it fires only at the key's end.
-    data = df.select(key, *order, *[c for c in value_cols if c not in order and c != key])
-    data = data.withColumn("__clock", F.lit(-2).cast("long"))
-    return keyed_process(data, key, order, "__clock", proc, schema)
+def ordered_fold(df: DataFrame, key: str, order: list[str], steps: Steps, **segments) -> DataFrame:
+    """Fold each key's rows in ``order`` into one row ``(key, *state)`` by the user's ``steps``."""
+    return walk(df, key, order, steps, **segments)[1]
 
 
 def window_apply(pre_aggregated: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],

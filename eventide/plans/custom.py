@@ -135,18 +135,36 @@ def item_view_stats(clicks_df: DataFrame) -> DataFrame:
 SMOOTHING = 0.25
 
 
-def _ewma_step(acc, temperature):
-    n, level = acc
-    if temperature is None or (isinstance(temperature, float) and np.isnan(temperature)):
-        return acc
-    return (n + 1, temperature if n == 0 else level + SMOOTHING * (temperature - level))
+class Smoothing(udf.Steps):
+    """An exponentially smoothed level that starts at the first temperature.
 
+    Further readings do the same to any level: multiply it by one number and add another.
+    """
 
-def smoothed_temperatures(readings: DataFrame) -> DataFrame:
+    state = "readings long, smoothed double"
+    summary = "n long, first double, factor double, added double"
+
+    def __init__(self, weight: float = SMOOTHING):
+        self.weight = weight
+
+    def start(self):
+        return 0, None
+
+    def summarise(self, rows):
+        values = rows["temperature"].to_numpy(float)
+        factors = (1 - self.weight) ** np.arange(len(values) - 1, -1, -1)
+        return len(values), values[0], factors[0], float(self.weight * (values[1:] * factors[1:]).sum())
+
+    def carry(self, state, summary):
+        (readings, level), (n, first, factor, added) = state, summary
+        level = first if readings == 0 else level + self.weight * (first - level)
+        return readings + int(n), float(factor * level + added)
+
+
+def smoothed_temperatures(readings: DataFrame, **segments) -> DataFrame:
     """Per sensor, in arrival order: readings folded into an exponentially smoothed level."""
-    return udf.ordered_fold(readings, "id", ["seq"], lambda: (0, None), _ewma_step,
-                            lambda acc: (acc[0], acc[1]), ["temperature"],
-                            "id string, readings long, smoothed double")
+    rows = readings.where(F.col("temperature").isNotNull()).select("id", "seq", "temperature")
+    return udf.ordered_fold(rows, "id", ["seq"], Smoothing(), **segments)
 
 
 # --- window function ---------------------------------------------------------------------------

@@ -151,8 +151,8 @@ def test_rising_alarm_cases(spark):
 def test_rising_alarms_do_not_depend_on_buckets(spark, tiny):
     from eventide.sources.tables import sensor_readings
     r = sensor_readings(spark, tiny)
-    a = alarms.sensor_rising_alerts(r, min_buckets=1)
-    b = alarms.sensor_rising_alerts(r.repartition(7), min_buckets=29)
+    a = alarms.sensor_rising_alerts(r, min_segments=1)
+    b = alarms.sensor_rising_alerts(r.repartition(7), min_segments=29)
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
