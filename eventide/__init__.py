@@ -7,7 +7,7 @@ plans it and the work is partitioned across the cluster.
 
 Sub-packages:
 
-* ``sources``   -- table loaders, text/CSV/JSON readers, Kafka framing, custom connectors
+* ``sources``   -- table loaders, text/CSV/JSON readers, Kafka framing, tables kept up to date by key
 * ``functions`` -- column expressions (parsing, formatting, composite keys)
 * ``operators`` -- reusable operators (prefix scans, windows, top-N, lateness, joins, routing)
 * ``plans``     -- the jobs: click ranking, sensor alerts, JSON events, sales totals, ...

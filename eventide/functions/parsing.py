@@ -63,10 +63,11 @@ def json_value(text) -> Column:
     """The text parsed as exactly one JSON value (a variant), or null when it is anything else.
 
     The parser stops after the first complete value, so the text is parsed as the first element
-    of an array that ends in a mark: text behind the value would move or hide the mark.
+    of an array that ends in a mark: text behind the value would move or hide the mark.  The mark is
+    a hash of the text, so no text can hold its own.
     """
-    mark = "end of text"
-    both = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{mark}"]')))
+    mark = F.md5(_c(text))
+    both = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), mark, F.lit('"]')))
     return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 

@@ -73,4 +73,8 @@ BATCH_JOBS = {
     "marks_window_pair_counts": marks.marks_window_pair_counts_job,
     "freezing_episodes": episodes.freezing_episodes_job,
     "sensor_silence_alarms": episodes.sensor_silence_alarms_job,
+    "payment_timeouts": payments.payment_timeouts_job,
+    "visitor_retention": visits.visitor_retention_job,
+    "watermark_delay_costs": sensor_lateness.watermark_delay_costs_job,
+    "sensor_regular_series": episodes.sensor_regular_series_job,
 }

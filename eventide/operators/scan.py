@@ -233,16 +233,3 @@ def prefix_scan(df: DataFrame, order: list[str] | str, aggs: list[Agg],
             e = F.coalesce(c, i)
         outs.append(e.alias(a.name))
     return joined.select(*[F.col(c) for c in df.columns], *outs)
-
-
-def running_count(df: DataFrame, order, keys=None, name: str = "n", **kw) -> DataFrame:
-    """1-based position of each row within its key, in ``order``."""
-    return prefix_scan(df, order, [Agg(name, "count", F.lit(1))], keys=keys, **kw)
-
-
-def previous_value(df: DataFrame, column: str, order, keys=None, name: str | None = None,
-                   **kw) -> DataFrame:
-    """The value of ``column`` on the key's previous row (null for the first)."""
-    name = name or f"prev_{column}"
-    return prefix_scan(df, order, [Agg(name, "last", F.col(column))], keys=keys,
-                       exclusive=True, **kw)

@@ -18,11 +18,6 @@ def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:
     return df.withColumn(name, F.current_timestamp())
 
 
-def bounded_watermark(df: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermark trailing the largest event time seen by ``delay``."""
-    return df.withWatermark(column, delay)
-
-
 def ascending_watermark(df: DataFrame, column: str) -> DataFrame:
     """Watermark for input already in time order; rows tying the newest time still count."""
     return df.withWatermark(column, "1 millisecond")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,10 @@ from pyspark.sql import types as T
 
 from eventide.operators import udf
 from eventide.plans.events import json_event_parse
+from eventide.plans.sales import category_final_totals
 from eventide.session import run_folder
-from eventide.sources import custom
-from eventide.sources.tables import (category_sales, clicks, event_lines, sensor_readings,
-                                     table_path)
+from eventide.sources.tables import (SENSOR_READINGS, category_sales, clicks, event_lines,
+                                     sensor_readings, table_path)
 
 # --- scalar mapping and predicate ------------------------------------------------------
 
@@ -224,21 +225,28 @@ def window_apply_job(spark, folder):
     return described_event_windows(event_lines(spark, folder))
 
 
+def hand_over(rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Hand a finished result to user code that writes it with whatever sink it likes.
+
+    The rows are computed once, also if the code reads them several times.
+    """
+    kept = rows.persist()
+    try:
+        write(kept)
+    finally:
+        kept.unpersist()
+
+
 def custom_source_job(spark, folder):
-    """Sensor readings read through the row-group connector."""
-    from eventide.sources.tables import SENSOR_READINGS
-    custom.register(spark)
-    return (spark.read.format("eventide_rowgroups").schema(SENSOR_READINGS)
-            .load(table_path(folder, "sensor_readings")))
+    """Sensor readings through a reader that is named by its format, one task for each part of the source."""
+    return spark.read.format("parquet").schema(SENSOR_READINGS).load(table_path(folder, "sensor_readings"))
 
 
 def custom_sink_job(spark, folder):
-    """Category totals handed to the JSON-lines sink, read back from what it wrote."""
-    from eventide.plans.sales import category_final_totals
-    custom.register(spark)
+    """Category totals handed to user code that writes them as JSON lines, read back from there."""
     out = run_folder(spark, "custom-sink")
     totals = category_final_totals(category_sales(spark, folder))
-    totals.write.format("eventide_jsonl").mode("append").save(out)
+    hand_over(totals, lambda rows: rows.write.json(out))
     return spark.read.schema(totals.schema).json(out)
 
 

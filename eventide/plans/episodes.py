@@ -1,15 +1,16 @@
-"""Episodes of a sensor's readings: runs of freezing readings, and silences.
+"""Episodes of a sensor's readings: runs of freezing readings, and silences; and an even series of them.
 
-Both look at neighbouring readings of one sensor through the bucketed prefix scan, so a sensor that
+The first two look at neighbouring readings of one sensor through the bucketed prefix scan, so a sensor that
 sends a third of all readings is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Agg, prefix_scan
+from eventide.operators.windows import window_start
 from eventide.sources.tables import sensor_readings as read_readings
 
 
@@ -67,3 +68,36 @@ FROM (SELECT id, received_ms, lead(received_ms) OVER (PARTITION BY id ORDER BY r
       FROM (SELECT DISTINCT id, received_ms FROM sensor_readings))
 WHERE following IS NULL OR following >= received_ms + 60000
 """
+
+
+def sensor_regular_series(readings: DataFrame, step_s: int = 10, longest_gap: int = 60) -> DataFrame:
+    """One temperature for each sensor and step of time; gaps of up to ``longest_gap`` seconds lie on a line.
+
+    Steps are averaged before a sensor's neighbouring ones are compared, so a busy sensor has no more
+    rows there than a quiet one.
+    """
+    steps = (readings.where("temperature is not null").groupBy("id", window_start("timestamp", step_s).alias("step"))
+             .agg(F.avg("temperature").alias("mean"), F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("id").orderBy("step")
+    steps = steps.select("*", F.lead("step").over(order).alias("next"), F.lead("mean").over(order).alias("next_mean"))
+    gap, past = F.col("next") - F.col("step"), F.col("step_start") - F.col("step")
+    last = F.when(gap <= longest_gap, F.col("next") - step_s).otherwise(F.col("step"))
+    line = F.col("mean") + F.coalesce((F.col("next_mean") - F.col("mean")) * past / gap, F.lit(0.0))
+    return steps.select("*", F.explode(F.sequence("step", last, F.lit(step_s).cast("long"))).alias("step_start")).select(
+        "id", "step_start", F.round(line, 6).alias("temperature"), F.when(past == 0, F.col("n")).otherwise(0).alias("reading_count"))
+
+
+def sensor_regular_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures every 10 seconds, short gaps filled."""
+    return sensor_regular_series(read_readings(spark, folder))
+
+
+SENSOR_REGULAR_SERIES_SQL = """
+WITH s AS (SELECT id, "timestamp" - "timestamp" % 10 AS t, avg(temperature) AS m, count(*) AS n
+           FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, lead(t) OVER w AS t2, lead(m) OVER w AS m2 FROM s WINDOW w AS (PARTITION BY id ORDER BY t))
+SELECT id, t AS step_start, round(m, 6) AS temperature, n AS reading_count FROM g
+UNION ALL
+SELECT id, t + 10 * k, round(m + (m2 - m) * 10 * k / (t2 - t), 6), 0 FROM g, range(1, 6) q(k)
+WHERE t2 - t <= 60 AND t + 10 * k < t2
+"""

@@ -53,12 +53,6 @@ def char_count(decoded: DataFrame, column: str = "name") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def as_strings(records: DataFrame) -> DataFrame:
-    """Message values decoded as UTF-8 text, with the record position."""
-    return records.select("topic", "partition", "offset",
-                          F.col("value").cast("string").alias("value"))
-
-
 def read_lines_topic(records: DataFrame, topic: str = LINES_TOPIC) -> DataFrame:
     """The text topic as ``(partition, offset, value)`` with values decoded as UTF-8."""
     return records.where(F.col("topic") == topic).select(

@@ -115,3 +115,33 @@ SELECT key_type, coalesce(part, 'null') || chr(1) || coalesce(CAST(pay_type AS V
        CAST(coalesce(sum(amount) FILTER (status = 2), 0) AS BIGINT) AS succeeded_amount
 FROM k GROUP BY ALL
 """
+
+
+def payment_timeouts(payments: DataFrame, limit_ms: int = 900_000) -> DataFrame:
+    """Payments neither completed nor refused within ``limit_ms`` of their creation, up to the newest record.
+
+    Settling exactly at the deadline is too late.
+    """
+    now = payments.agg(F.max("update_time")).first()[0]
+    last = F.max(F.struct("update_time", "status", "id", "pay_channel", "amount"))
+    each = payments.groupBy("pay_id").agg(
+        (F.min("create_time") + limit_ms).alias("deadline_ms"),
+        F.min(F.when(F.col("status").isin(2, 3), F.col("update_time"))).alias("settled_ms"), last.alias("last"))
+    late = F.col("settled_ms").isNull() | (F.col("settled_ms") >= F.col("deadline_ms"))
+    return each.where(late & (F.col("deadline_ms") <= F.lit(now))).select(
+        "pay_id", "deadline_ms", "settled_ms", F.col("last.status").alias("last_status"), "last.pay_channel", "last.amount")
+
+
+def payment_timeouts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that were open for more than 15 minutes."""
+    return payment_timeouts(read_payments(spark, folder))
+
+
+PAYMENT_TIMEOUTS_SQL = """
+WITH p AS (SELECT pay_id, min(create_time) + 900000 AS deadline_ms,
+                  min(update_time) FILTER (status IN (2, 3)) AS settled_ms FROM payments GROUP BY pay_id),
+l AS (SELECT DISTINCT ON (pay_id) pay_id, status AS last_status, pay_channel, amount FROM payments
+      ORDER BY pay_id, update_time DESC, status DESC, id DESC)
+SELECT pay_id, deadline_ms, settled_ms, last_status, pay_channel, amount FROM p JOIN l USING (pay_id)
+WHERE deadline_ms <= (SELECT max(update_time) FROM payments) AND (settled_ms IS NULL OR settled_ms >= deadline_ms)
+"""

@@ -9,7 +9,7 @@ per correction row, and a flush of windows still open at the end of input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.lateness import (CORRECTION, LATE, ON_TIME, classify,
@@ -238,3 +238,50 @@ SENSOR_SLIDING_LATE_ROWS_SQL = f"""
 WITH {_SLIDING_SQL}
 SELECT seq, id, ts AS "timestamp" FROM r WHERE wm >= (ts + 2) * 1000 - 1
 """
+
+
+def watermark_delay_costs(readings: DataFrame, longest: int = 60, size_s: int = SIZE_S, **scan) -> DataFrame:
+    """Rows dropped and windows damaged or lost for every watermark delay from 0 to ``longest`` seconds.
+
+    A row whose window ended x seconds before the newest earlier time is dropped by all delays up to
+    x.  So one number for each row, and its extremes for each window, serve all delays at once.
+    """
+    rows = readings.where(F.col("temperature").isNotNull()).select("seq", "id", "timestamp")
+    rows = with_watermark(rows, "timestamp", 0, **scan)
+    end = window_start("timestamp", size_s) + size_s
+    depth = F.greatest(F.lit(-1), F.least(F.coalesce(F.col("wm") - end, F.lit(-1)), F.lit(longest))).cast("int")
+    each = (rows.select("id", end.alias("end"), depth.alias("depth")).groupBy("id", "end", "depth")
+            .agg(F.count(F.lit(1)).alias("n")))
+    windows = each.groupBy("id", "end").agg(
+        F.collect_list(F.struct("depth", "n")).alias("rows"), F.max("depth").alias("most"), F.min("depth").alias("least"))
+    none = F.lit(0).cast("long")
+    found = windows.select(F.explode(F.concat(
+        F.transform("rows", lambda r: F.struct(r["depth"].alias("depth"), r["n"].alias("rows"), none.alias("damaged"), none.alias("lost"))),
+        F.array(F.struct(F.col("most").alias("depth"), none.alias("rows"), F.lit(1).cast("long").alias("damaged"), none.alias("lost")),
+                F.struct(F.col("least").alias("depth"), none.alias("rows"), none.alias("damaged"), F.lit(1).cast("long").alias("lost")))
+    )).alias("x")).select("x.*").groupBy("depth").agg(*[F.sum(c).alias(c) for c in ("rows", "damaged", "lost")])
+    every = readings.sparkSession.range(-1, longest + 1).select(F.col("id").cast("int").alias("depth"), *[
+        none.alias(c) for c in ("rows", "damaged", "lost")])
+    # At most one row for each delay from here on; delay -1 drops everything and so counts it.
+    costs = (found.unionByName(every).select(F.explode(F.sequence(F.lit(-1), "depth")).alias("delay_seconds"), "rows", "damaged", "lost")
+             .groupBy("delay_seconds").agg(*[F.sum(c).alias(c) for c in ("rows", "damaged", "lost")])
+             .withColumn("all", F.max("rows").over(Window.partitionBy(F.lit(0)))))
+    return costs.where("delay_seconds >= 0").select(
+        "delay_seconds", F.col("rows").alias("dropped_rows"), F.try_divide("rows", "all").alias("dropped_share"),
+        F.col("damaged").alias("damaged_windows"), F.col("lost").alias("lost_windows"))
+
+
+def watermark_delay_costs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each watermark delay up to a minute would cost the 15-second windows."""
+    return watermark_delay_costs(read_readings(spark, folder))
+
+
+WATERMARK_DELAY_COSTS_SQL = """
+WITH r AS (SELECT id, "timestamp" - "timestamp" % 15 + 15 AS we,
+                  max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           FROM sensor_readings WHERE temperature IS NOT NULL),
+w AS (SELECT d, id, we, count(*) AS n, count(*) FILTER (newest - d >= we) AS gone FROM r, range(0, 61) q(d) GROUP BY d, id, we)
+SELECT CAST(d AS INTEGER) AS delay_seconds, CAST(sum(gone) AS BIGINT) AS dropped_rows, sum(gone) / sum(n) AS dropped_share,
+       count(*) FILTER (gone > 0) AS damaged_windows, count(*) FILTER (gone = n) AS lost_windows
+FROM w GROUP BY d
+"""

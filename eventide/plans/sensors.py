@@ -73,14 +73,6 @@ def temperature_split(readings: DataFrame, threshold: float = HIGH_THRESHOLD) ->
     return tag_rows(r, "tag", [("high", F.col("temperature") > F.lit(threshold))], "low")
 
 
-def high_readings(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    return select_tags(temperature_split(readings, threshold), "tag", "high")
-
-
-def low_readings(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    return select_tags(temperature_split(readings, threshold), "tag", "low")
-
-
 def sensor_warning_merge(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
     """High readings as warnings with their temperature, low ones as a bare status, in one pass."""
     high = F.col("tag") == "high"

@@ -115,3 +115,29 @@ SELECT window_end, count(*) AS page_views, count(DISTINCT user_id) AS visitors,
        count(DISTINCT user_id) FILTER (window_end = first_end) AS new_visitors
 FROM p JOIN f USING (user_id) GROUP BY window_end
 """
+
+
+def visitor_retention(clicks: DataFrame) -> DataFrame:
+    """Of the visitors who first came on a day, how many came on each later day."""
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400).cast("int"))
+    active = clicks.select("user_id", day.alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))  # at most one row for each day of a user
+    days = active.withColumn("first_day", first).groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")) \
+        .agg(F.count(F.lit(1)).alias("visitors"))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
+    return days.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning visitors by first day and days since."""
+    return visitor_retention(read_clicks(spark, folder))
+
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS d FROM user_behavior),
+f AS (SELECT user_id, d, min(d) OVER (PARTITION BY user_id) AS first_day FROM a),
+c AS (SELECT first_day, count(DISTINCT user_id) AS cohort_size FROM f GROUP BY first_day)
+SELECT first_day, CAST(d - first_day AS INTEGER) AS days_later, count(*) AS visitors, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS retention
+FROM f JOIN c USING (first_day) GROUP BY first_day, d
+"""

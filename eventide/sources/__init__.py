@@ -1 +1 @@
-"""Sources and sinks: table loaders, text/CSV readers, Kafka framing, custom connectors."""
+"""Sources and sinks: table loaders, text/CSV readers, tables kept up to date by key."""

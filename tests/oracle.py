@@ -36,7 +36,7 @@ def _norm(v):
         if isinstance(v, float) and math.isnan(v):
             return None
         return round(float(v), 6)
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+    if isinstance(v, (pd.Timestamp, datetime.date)):
         t = pd.Timestamp(v)
         return t.tz_convert(None) if t.tzinfo else t
     if isinstance(v, (bytes, bytearray)):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventide.plans import clicks, custom, events, sales
-from eventide.sources import custom as connectors
 from eventide.sources.tables import (category_sales, clicks as read_clicks, sensor_readings,
                                      table_path)
 
@@ -87,7 +86,7 @@ def test_window_apply_describes_every_window(spark, tiny):
     assert got.where(~F.col("summary").rlike(r"^.+: \d+ events over \d+ s$")).count() == 0
 
 
-def test_row_group_source_reads_the_table(spark, small):
+def test_named_source_reads_the_table(spark, small):
     got = custom.custom_source_job(spark, small)
     want = sensor_readings(spark, small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -97,7 +96,6 @@ def test_json_lines_sink_round_trip(spark, tiny):
     got = custom.custom_sink_job(spark, tiny)
     want = sales.category_final_totals(category_sales(spark, tiny))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    connectors.register(spark)
 
 
 def test_pandas_operators_across_small_arrow_batches(spark, tiny):

@@ -105,3 +105,20 @@ def test_command_line_runner(spark, tmp_path, tiny):
     from eventide.plans import clicks
     got, want = spark.read.parquet(out), clicks.hot_items_job(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ordered_stream_closes_windows_at_once(spark, tmp_path):
+    """With a watermark for ordered input, a window closes as soon as a later row has come."""
+    from eventide.operators.time import ascending_watermark, with_arrival_time
+    for k, stamps in enumerate(([1, 4, 9], [10, 12], [21])):
+        spark.createDataFrame([(s,) for s in stamps], "s long").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("s long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    timed = ascending_watermark(with_arrival_time(with_event_time(stream, "s")), "event_time")
+    counts = timed.groupBy(F.window("event_time", "10 seconds").alias("w")).agg(
+        F.count("arrival_ts").alias("n"), F.max("arrival_ts").alias("seen"))
+    query = (counts.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination(120)
+    got = spark.read.parquet(str(tmp_path / "out")).select(F.unix_seconds("w.start").alias("s"), "n", "seen").collect()
+    assert sorted((r.s, r.n) for r in got) == [(0, 3), (10, 2)]
+    assert all(r.seen.year >= 2024 for r in got)

@@ -79,10 +79,11 @@ def test_a_line_holds_exactly_one_object(spark):
     from eventide.session import ensure_utc
     ensure_utc(spark)
     good = ['{"a":"1"}', ' {"a":"1"}\t', '{"a":"0","a":"1"}']
-    bad = ['{"a":"1"} {"a":"2"}', '{"a":"1"}}', '{"a":"1"} junk}', '{"a":"1"},{"a":"2"}', '{"a":"1"}],[{"a":"2"}', "[1]"]
+    bad = ['{"a":"1"} {"a":"2"}', '{"a":"1"}}', '{"a":"1"} junk}', '{"a":"1"},{"a":"2"}', '{"a":"1"}],[{"a":"2"}', "[1]",
+           '{"a":"1"},"end of text"] junk']
     rows = (spark.createDataFrame([(t,) for t in good + bad], "t string").withColumn("v", json_value("t"))
             .select("t", is_json_object("t", F.col("v")).alias("ok"), json_string(F.col("v"), "a").alias("a")).collect())
-    assert [r.ok for r in rows] == [True] * 3 + [False] * 6 and [r.a for r in rows[:3]] == ["1"] * 3
+    assert [r.ok for r in rows] == [True] * 3 + [False] * 7 and [r.a for r in rows[:3]] == ["1"] * 3
 
 
 def test_numbers_are_finite_and_whole_texts(spark):

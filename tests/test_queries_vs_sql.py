@@ -41,6 +41,10 @@ CASES = [
     (marks, "marks_window_pair_counts"),
     (episodes, "freezing_episodes"),
     (episodes, "sensor_silence_alarms"),
+    (episodes, "sensor_regular_series"),
+    (payments, "payment_timeouts"),
+    (visits, "visitor_retention"),
+    (sensor_lateness, "watermark_delay_costs"),
 ]
 
 
