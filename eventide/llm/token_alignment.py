@@ -92,6 +92,7 @@ class TokenizerPair:
         self.bytes_a = [b""] * self.a.get_vocab_size(with_added_tokens=True)
         for token, k in self.a.get_vocab(with_added_tokens=True).items():
             self.bytes_a[k] = bytes(unmapped[c] for c in token) if all(c in unmapped for c in token) else token.encode()
+        self.sizes_a = np.fromiter(map(len, self.bytes_a), np.int64)
         names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace("▁", " ").encode()
                         for k, name in enumerate(names)]
@@ -112,19 +113,33 @@ class TokenizerPair:
         return tiktoken.Encoding("ranked", pat_str=SPLIT, special_tokens={},
                                  mergeable_ranks={self.bytes_a[k]: k for k in model["vocab"].values()})
 
-    def encode_a(self, pieces: list[str]) -> list[list[int]]:
-        """A's ids of each piece after a space.  Characters whose class may be disputed are left to A itself."""
-        fast = [self.ranked is not None and self.settled.fullmatch(p) is not None for p in pieces]
-        slow = iter(self.a.encode_batch_fast([" " + p for p, f in zip(pieces, fast) if not f], add_special_tokens=False))
-        return [self.ranked.encode_ordinary(" " + p) if f else next(slow).ids for p, f in zip(pieces, fast)]
+    def encode_a(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids of each piece after a space, end to end, and their numbers.
+
+        Pieces that neither begin nor end with white space are encoded as one text, since no token
+        crosses the spaces between them.  Characters whose class may be disputed are left to A itself.
+        """
+        fast = np.fromiter((p.strip() == p != "" and self.settled.fullmatch(p) is not None for p in pieces), bool, len(pieces))
+        fast &= self.ranked is not None
+        joined = [" " + p for p, f in zip(pieces, fast) if f]
+        ids = np.array(self.ranked.encode_ordinary("".join(joined)) if joined else [], np.int64)
+        stops = np.cumsum(np.fromiter((len(p.encode()) for p in joined), np.int64, len(joined)))
+        counts = np.diff(np.searchsorted(np.cumsum(self.sizes_a[ids]), stops, "right"), prepend=0)
+        rest = self.a.encode_batch_fast([" " + p for p, f in zip(pieces, fast) if not f], add_special_tokens=False)
+        others, more = flat([x.ids for x in rest])
+        number = np.empty(len(pieces), np.int64)
+        number[fast], number[~fast] = counts, more
+        first = np.empty(len(pieces), np.int64)
+        first[fast], first[~fast] = np.cumsum(counts) - counts, len(ids) + np.cumsum(more) - more
+        return np.concatenate([ids, others])[ranges(first, number)], number
 
     def align(self, pieces: list[str], with_groups: bool = True) -> Alignment:
         """Align each of ``pieces`` for itself; the groups are written out only on demand."""
-        a = self.encode_a(pieces)
+        a, n_a = self.encode_a(pieces)
         b = self.b.encode(pieces, num_threads=1)
         text = np.frombuffer("".join([" " + p for p in pieces]).encode(), np.uint8)
         length = np.fromiter((len(p.encode()) + 1 for p in pieces), np.int64, len(pieces))
-        (a, n_a), (b, n_b) = flat(a), flat(b)
+        b, n_b = flat(b)
         good = self._exact(a, n_a, self.bytes_a, text, length) & self._exact(b, n_b, self.bytes_b, text, length)
         a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
         n_a, n_b = n_a * good, n_b * good
