@@ -147,6 +147,8 @@ def bucket_components(buckets: DataFrame, values, pieces, percent: int, matches:
     links = materialize(verify(shared.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
                                .distinct()))
     groups = components(links)
+    # Ids that share a bucket share its smallest id, and near copies share many buckets with one smallest id.
+    shared = materialize(shared.select(F.col("pivot").alias("bucket"), "id").distinct())
     mixed = (shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("n > 2 and low < high").select("bucket"))

@@ -257,6 +257,15 @@ def test_lines_with_one_changed_letter_are_similar(spark):
     assert [found[k, 0].first_doc_id for k in (1000, 1001, 1002)] == [1000, 1001, 1000] and len(found) == 603
 
 
+def test_rows_with_one_id_and_different_texts_keep_their_own_lines(spark):
+    rows = [(1, "a line that both texts hold\nonly in the first text"), (1, "only in the second\na line that both texts hold"),
+            (2, "-----\nonly in the third text, after a rule"), (3, "------\n\nabc")]
+    kept = sorted(r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+    lines = sorted(line for text in kept for line in text.split("\n") if line.strip("-"))
+    assert lines == ["a line that both texts hold", "abc", "only in the first text", "only in the second",
+                     "only in the third text, after a rule"]
+
+
 def test_every_similar_pair_of_a_crowded_bucket_is_found(spark):
     pick = random.Random(12)
     sets = {}
