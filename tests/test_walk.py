@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from eventide.operators.udf import ordered_fold
+from eventide.operators.walk import Steps
 from eventide.plans import alarms, custom
 from eventide.sources.tables import SENSOR_READINGS
 
@@ -65,6 +67,30 @@ def test_hot_sensor_is_spread(spark):
     assert found.count() == 39 and seen.value >= 8
 
 
+class Pieces(Steps):
+    """Counts the segments of each key."""
+
+    state, summary = "pieces long", "n long"
+
+    def start(self):
+        return (0,)
+
+    def summarise(self, rows):
+        return (len(rows),)
+
+    def carry(self, state, summary):
+        return (state[0] + 1,)
+
+
+def test_small_keys_stay_whole_beside_a_large_one(spark):
+    rows = [(k, f"s{k % 40}", 0, 1.0, 100 * k) for k in range(2000)] + [(k, "hot", 0, 1.0, 100 * k) for k in range(2000)]
+    table = spark.createDataFrame(rows, SENSOR_READINGS)
+    last = dict(map(tuple, ordered_fold(table, "id", ["received_ms", "seq"], Pieces(), rows_per_segment=100,
+                                        min_segments=1).collect()))
+    assert last.pop("hot") == 20
+    assert set(last.values()) == {1} and len(last) == 40
+
+
 def test_smoothing_does_not_depend_on_segments(spark):
     table = spark.createDataFrame(readings("mixed"), SENSOR_READINGS)
     one, many = ({r.id: (r.readings, pytest.approx(r.smoothed)) for r in
