@@ -8,8 +8,8 @@ The plan is
     scan (2 columns, behavior filter pushed to Parquet)
     -> partial count per (item, 5-minute slice)       map-side combine, shuffle
     -> cluster slice counts by item                    at most one row per slice
-    -> fan each slice count out to its 12 windows     12x of slices, not of rows
-    -> sum per (item, window)                          no shuffle: clustered by item
+    -> sums over the last slices, one per window       no shuffle: clustered by item
+    -> drop counts that N others surely exceed         a bound per window from slice counts
     -> row_number per window, rank <= N                partial WindowGroupLimit
 
 A hot item only ever contributes one partial count per map task and slice, so
@@ -70,20 +70,47 @@ def load_click_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{path}/clicks")
 
 
+def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str, key: str = "item_id") -> DataFrame:
+    # At most one row per slice and item, so clustering by item is free of skew.
+    return (views(clicks, behavior, key)
+            .groupBy(key, window_start("timestamp", slide_s).alias("slice"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .repartition(key))
+
+
+def _window_counts(sliced: DataFrame, size_s: int, slide_s: int, key: str) -> DataFrame:
+    """Counts of all windows from slice counts, without grouping the windows.
+
+    A slice gives the windows in which it is the last one with views of its item.  So every window
+    comes from one row, and a task only sorts its slice counts.
+    """
+    if size_s % slide_s:
+        raise ValueError("slice counts need size to be a multiple of slide")
+    own = Window.partitionBy(key).orderBy("slice")
+    sums = [F.sum("n").over(own.rangeBetween(k - size_s, 0)) for k in range(slide_s, size_s + 1, slide_s)]
+    last = sliced.select(key, "slice", F.lead("slice").over(own).alias("next"), F.array(*sums).alias("sums"))
+    end = F.col("slice") + (F.col("k") + 1) * F.lit(slide_s).cast("long")
+    return (last.select(key, "slice", "next", F.posexplode("sums").alias("k", "view_count"))
+            .where(F.col("next").isNull() | (end <= F.col("next")))
+            .select(key, (end * 1000).alias("window_end"), "view_count"))
+
+
 def item_window_counts(clicks: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S,
                        behavior: str = "pv", key: str = "item_id") -> DataFrame:
     """View count of every item (or other ``key``) in every sliding window (window_end in ms)."""
-    # Slice counts are few per item (one per slide), so clustering them by item
-    # is skew-free and lets the fan-out and window sums run without a shuffle.
-    sliced = (views(clicks, behavior, key)
-              .groupBy(key, window_start("timestamp", slide_s).alias("slice"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .repartition(key))
-    per_window = (slices_to_windows(sliced, "slice", size_s, slide_s)
-                  .groupBy(key, "window_end")
-                  .agg(F.sum("n").alias("view_count")))
-    return per_window.select(
-        key, (F.col("window_end") * 1000).alias("window_end"), "view_count")
+    return _window_counts(_slice_counts(clicks, slide_s, behavior, key), size_s, slide_s, key)
+
+
+def _least_counts(sliced: DataFrame, n: int, size_s: int, slide_s: int, key: str) -> DataFrame:
+    """A count that ``n`` items reach in each window: (window_end, least).
+
+    The items are dealt into groups.  The ``n``-th largest of the groups' best counts in a slice is
+    reached by ``n`` items there, and so in every window that covers the slice.
+    """
+    best = (sliced.groupBy("slice", F.pmod(F.xxhash64(key), F.lit(8 * n)).alias("dealt")).agg(F.max("n").alias("best"))
+            .groupBy("slice").agg(F.try_element_at(F.sort_array(F.collect_list("best"), False), F.lit(n)).alias("least")))
+    return (slices_to_windows(best.where(F.col("least").isNotNull()), "slice", size_s, slide_s)
+            .groupBy((F.col("window_end") * 1000).alias("window_end")).agg(F.max("least").alias("least")))
 
 
 def rank_items(counts: DataFrame, n: int = TOP_N, key: str = "item_id") -> DataFrame:
@@ -98,15 +125,7 @@ def hot_categories(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
     """Top ``n`` categories by views in every sliding window (views without a category
     are left out)."""
     known = clicks.where(F.col("category_id").isNotNull())
-    return rank_items(item_window_counts(known, size_s, slide_s, behavior, "category_id"), n,
-                      "category_id")
-
-
-def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str) -> DataFrame:
-    return (views(clicks, behavior)
-            .groupBy("item_id", window_start("timestamp", slide_s).alias("slice"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .repartition("item_id"))
+    return hot_items(known, n, size_s, slide_s, behavior, "category_id")
 
 
 def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
@@ -115,9 +134,16 @@ def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
 
 
 def hot_items(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
-              slide_s: int = SLIDE_S, behavior: str = "pv") -> DataFrame:
-    """Top ``n`` most viewed items in every sliding window."""
-    return rank_items(item_window_counts(clicks, size_s, slide_s, behavior), n)
+              slide_s: int = SLIDE_S, behavior: str = "pv", key: str = "item_id") -> DataFrame:
+    """Top ``n`` most viewed items (or other ``key``) in every sliding window.
+
+    Ranking sorts, so window counts that ``n`` others surely exceed are left out of it.
+    """
+    sliced = _slice_counts(clicks, slide_s, behavior, key)
+    least = F.broadcast(_least_counts(sliced, n, size_s, slide_s, key))  # one row a window
+    counts = _window_counts(sliced, size_s, slide_s, key).join(least, "window_end", "left")
+    high = counts.where(F.col("least").isNull() | (F.col("view_count") >= F.col("least")))
+    return rank_items(high.select(key, "window_end", "view_count"), n, key)
 
 
 def hot_items_pruned(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
