@@ -20,3 +20,9 @@ def test_only_possible_winners_are_ranked(spark, monkeypatch):
     monkeypatch.setattr(clicks, "rank_items", lambda counts, *_: ranked.append(counts) or counts)
     clicks.hot_items(click_log(spark), n=1)
     assert {r.item_id for r in ranked[0].select("item_id").distinct().collect()} == {1}
+
+
+def test_ranking_has_no_more_memory_than_slice_counts_need(spark):
+    plan = clicks.hot_items(click_log(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [item_id" in plan  # slice counts
+    assert not [line for line in plan.splitlines() if "Aggregate [item_id" in line and "window_end" in line]
