@@ -91,6 +91,24 @@ def test_small_keys_stay_whole_beside_a_large_one(spark):
     assert set(last.values()) == {1} and len(last) == 40
 
 
+def summaries(spark, monkeypatch, kind, run):
+    """How many segments of 30 equal sensors ``run`` summarises."""
+    seen, own = spark.sparkContext.accumulator(0), kind.summarise
+
+    def counted(self, rows):
+        seen.add(1)
+        return own(self, rows)
+
+    monkeypatch.setattr(kind, "summarise", counted)
+    run(spark.createDataFrame([(k, f"s{k % 30}", 0, 1.0, 100 * k) for k in range(1500)], SENSOR_READINGS))
+    return seen.value
+
+
+def test_silence_alarms_keep_small_sensors_whole(spark, monkeypatch):
+    assert summaries(spark, monkeypatch, alarms.SilenceAlarm, lambda table: alarms.sensor_silence_alarms(
+        table, rows_per_segment=50, min_segments=1)) == 30
+
+
 def test_smoothing_does_not_depend_on_segments(spark):
     table = spark.createDataFrame(readings("mixed"), SENSOR_READINGS)
     one, many = ({r.id: (r.readings, pytest.approx(r.smoothed)) for r in
