@@ -109,6 +109,11 @@ def test_silence_alarms_keep_small_sensors_whole(spark, monkeypatch):
         table, rows_per_segment=50, min_segments=1)) == 30
 
 
+def test_smoothing_keeps_small_sensors_whole(spark, monkeypatch):
+    assert summaries(spark, monkeypatch, custom.Smoothing, lambda table: custom.smoothed_temperatures(
+        table, rows_per_segment=50, min_segments=1)) == 30
+
+
 def test_smoothing_does_not_depend_on_segments(spark):
     table = spark.createDataFrame(readings("mixed"), SENSOR_READINGS)
     one, many = ({r.id: (r.readings, pytest.approx(r.smoothed)) for r in
