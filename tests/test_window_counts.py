@@ -26,3 +26,15 @@ def test_ranking_has_no_more_memory_than_slice_counts_need(spark):
     plan = clicks.hot_items(click_log(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [item_id" in plan  # slice counts
     assert not [line for line in plan.splitlines() if "Aggregate [item_id" in line and "window_end" in line]
+
+
+def test_every_window_is_counted_once(spark):
+    counts = clicks.item_window_counts(click_log(spark)).where("item_id = 2")
+    want = [(end * 1000, 2 if 2700 <= end <= 4200 else 1) for end in range(900, 6001, 300)]
+    assert [tuple(r) for r in counts.select("window_end", "view_count").orderBy("window_end").collect()] == want
+    assert counts.where(F.col("view_count") == 2).count() == 6
+
+
+def test_window_counts_need_no_grouping_of_windows(spark):
+    plan = clicks.item_window_counts(click_log(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
