@@ -231,26 +231,42 @@ def read_reports(spark: SparkSession, path: str, time_label: str = "time: ") ->
 
 # --- approximate top-N --------------------------------------------------------
 
-def _heavy_hitters(counters: int):
+#: Counts that a task holds before it sums them up and starts anew.
+HELD_COUNTS = 2_000_000
+
+
+def _heavy_hitters(counters: int, held: int = HELD_COUNTS):
     """The most viewed items of each slice in one partition, with their counts there.
 
-    An item that a partition leaves out has at most ``rows_in_slice / (counters + 1)`` views in
-    it, since ``counters`` others have as many; summed over partitions and slices, a count is
+    A partition with more than ``held`` different counts is summarised in several parts, so memory
+    does not grow with it.  An item that a part leaves out has at most ``rows_in_slice / (counters + 1)`` views in
+    it, since ``counters`` others have as many; summed over parts and slices, a count is
     low by less than ``N / (counters + 1)`` for a window of N views, and no window loses all items.
     """
-    def summarize(batches):
-        parts = []
-        for pdf in batches:
-            if len(pdf):
-                parts.append(pdf.groupby(["slice", "item_id"], sort=False).size())
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=[0, 1], sort=False).sum()
+    def top(counts):
         df = counts.rename("n").reset_index()
         df = df.sort_values(["slice", "n", "item_id"], ascending=[True, False, True],
                             kind="mergesort")
         df["pos"] = df.groupby("slice", sort=False).cumcount()
-        yield df.loc[df["pos"] < counters, ["slice", "item_id", "n"]].astype({"n": "int64"})
+        return df.loc[df["pos"] < counters, ["slice", "item_id", "n"]].astype({"n": "int64"})
+
+    def merged(parts):
+        return pd.concat(parts).groupby(level=[0, 1], sort=False).sum()
+
+    def summarize(batches):
+        parts, size = [], 0
+        for pdf in batches:
+            if len(pdf):
+                parts.append(pdf.groupby(["slice", "item_id"], sort=False).size())
+                size += len(parts[-1])
+            if size > held:
+                parts = [merged(parts)]
+                size = len(parts[0])
+                if size > held // 2:
+                    yield top(parts[0])
+                    parts, size = [], 0
+        if parts:
+            yield top(merged(parts))
     return summarize
 
 

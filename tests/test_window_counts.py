@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.plans import clicks
@@ -38,3 +39,10 @@ def test_every_window_is_counted_once(spark):
 def test_window_counts_need_no_grouping_of_windows(spark):
     plan = clicks.item_window_counts(click_log(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [") == 1
+
+
+def test_summaries_hold_a_limited_number_of_counts():
+    batches = [pd.DataFrame({"slice": 0, "item_id": [1, *range(100 * k, 100 * k + 50)]}) for k in range(1, 9)]
+    parts = list(clicks._heavy_hitters(5, held=100)(iter(batches)))
+    assert len(parts) > 1 and max(map(len, parts)) <= 5
+    assert pd.concat(parts).groupby("item_id")["n"].sum()[1] == 8
