@@ -257,6 +257,22 @@ def test_lines_with_one_changed_letter_are_similar(spark):
     assert [found[k, 0].first_doc_id for k in (1000, 1001, 1002)] == [1000, 1001, 1000] and len(found) == 603
 
 
+def test_most_unrelated_lines_share_no_bucket(spark):
+    pick = random.Random(13)
+    words = [a + b + c for a in "ka lo mi ne ru ta vi zo pe su".split() for b in "bar den fil gos hum jar kel".split()
+             for c in ("", "n", "st", "rid", "mo", "ex", "ul")]
+    rows = [(k, " ".join(pick.choices(words, k=60))) for k in range(3000)]
+    lines = spark.createDataFrame(rows, "id long, line string")
+    shared = graph.shared_buckets(line_dedup.candidate_buckets(lines))
+    assert shared.select("id").distinct().count() < 1000
+
+
+def test_long_lines_that_repeat_few_runs_meet(spark):
+    rows = [(1, "=" * 20_000), (2, "=" * 20_001), (3, "ab cd ef gh ij kl mn " * 2000), (4, "ab cd ef gh ij kl mn " * 2000 + "x")]
+    found = {r.doc_id: r.first_doc_id for r in line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_rows_with_one_id_and_different_texts_keep_their_own_lines(spark):
     rows = [(1, "a line that both texts hold\nonly in the first text"), (1, "only in the second\na line that both texts hold"),
             (2, "-----\nonly in the third text, after a rule"), (3, "------\n\nabc")]
