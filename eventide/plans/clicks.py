@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,12 +70,16 @@ def load_click_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{path}/clicks")
 
 
-def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str, key: str = "item_id") -> DataFrame:
-    # At most one row per slice and item, so clustering by item is free of skew.
+def slice_counts(clicks: DataFrame, slide_s: int = SLIDE_S, behavior: str = "pv", key: str = "item_id") -> DataFrame:
+    """Views of every item in every slice of time, of which windows are made: (item_id, slice, n)."""
     return (views(clicks, behavior, key)
             .groupBy(key, window_start("timestamp", slide_s).alias("slice"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .repartition(key))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str, key: str = "item_id") -> DataFrame:
+    # At most one row per slice and item, so clustering by item is free of skew.
+    return slice_counts(clicks, slide_s, behavior, key).repartition(key)
 
 
 def _window_counts(sliced: DataFrame, size_s: int, slide_s: int, key: str) -> DataFrame:
@@ -135,13 +139,21 @@ def _window_sums(sliced: DataFrame, size_s: int, slide_s: int) -> DataFrame:
 
 def hot_items(clicks: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
               slide_s: int = SLIDE_S, behavior: str = "pv", key: str = "item_id") -> DataFrame:
-    """Top ``n`` most viewed items (or other ``key``) in every sliding window.
+    """Top ``n`` most viewed items (or other ``key``) in every sliding window."""
+    return rank_windows(_slice_counts(clicks, slide_s, behavior, key), n, size_s, slide_s, key)
+
+
+def rank_windows(sliced: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S, slide_s: int = SLIDE_S,
+                 key: str = "item_id", wanted: Column | None = None) -> DataFrame:
+    """Top ``n`` keys of every window, or of those ``wanted`` by their ``window_end``, from slice counts.
 
     Ranking sorts, so window counts that ``n`` others surely exceed are left out of it.
     """
-    sliced = _slice_counts(clicks, slide_s, behavior, key)
     least = F.broadcast(_least_counts(sliced, n, size_s, slide_s, key))  # one row a window
-    counts = _window_counts(sliced, size_s, slide_s, key).join(least, "window_end", "left")
+    counts = _window_counts(sliced, size_s, slide_s, key)
+    if wanted is not None:
+        counts = counts.where(wanted)
+    counts = counts.join(least, "window_end", "left")
     high = counts.where(F.col("least").isNull() | (F.col("view_count") >= F.col("least")))
     return rank_items(high.select(key, "window_end", "view_count"), n, key)
 
