@@ -60,6 +60,17 @@ def default_parallelism(df: DataFrame) -> int:
         return 8
 
 
+def parted(df: DataFrame, keys: list[str], rows: int, rows_per_task: int = 2_000_000) -> DataFrame:
+    """``df`` shuffled by ``keys``, into more partitions than the session's usual number if ``rows`` are many.
+
+    A task that sorts or groups its partition then needs no more memory for a larger table.
+    """
+    parts = math.ceil(rows / rows_per_task)
+    if parts <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*keys)  # adaptive execution may merge these
+    return df.repartition(parts, *keys)
+
+
 def order_bounds(df: DataFrame, column: str) -> tuple:
     """``(min, max, rows)`` of an order column: one small aggregate over one column."""
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.parsing import evaluate_once, strict_long
 from eventide.operators.ranking import top_n
+from eventide.operators.scan import parted
 from eventide.operators.windows import slices_to_windows, window_start
 from eventide.session import run_folder, written
 from eventide.sources.tables import clicks as read_clicks
@@ -79,7 +80,7 @@ def slice_counts(clicks: DataFrame, slide_s: int = SLIDE_S, behavior: str = "pv"
 
 def _slice_counts(clicks: DataFrame, slide_s: int, behavior: str, key: str = "item_id") -> DataFrame:
     # At most one row per slice and item, so clustering by item is free of skew.
-    return slice_counts(clicks, slide_s, behavior, key).repartition(key)
+    return parted(slice_counts(clicks, slide_s, behavior, key), [key], clicks.count())
 
 
 def _window_counts(sliced: DataFrame, size_s: int, slide_s: int, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.operators.scan import Agg, prefix_scan
 
 ROWS = st.lists(
@@ -88,3 +89,10 @@ def test_quantile_buckets_on_clustered_order(spark):
     a = prefix_scan(df, "seq", aggs, keys="k", min_buckets=10, balance="width")
     b = prefix_scan(df, "seq", aggs, keys="k", min_buckets=10, balance="quantile")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_large_tables_are_dealt_into_more_partitions(spark):
+    rows = spark.range(400)
+    assert scan.parted(rows, ["id"], 400, rows_per_task=20).rdd.getNumPartitions() == 20
+    plan = scan.parted(rows, ["id"], 400)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [id" in plan
