@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import parted
 from eventide.operators.windows import window_start
 from eventide.sources.tables import clicks as read_clicks
 
@@ -16,11 +17,12 @@ SLICE_S = 3600
 def _pieces(clicks: DataFrame, gap: int) -> DataFrame:
     """Clicks with the start of their piece: a session as far as it lies in one slice of time."""
     own = Window.partitionBy("user_id", "slice").orderBy("timestamp")
-    before = F.max("timestamp").over(own.rangeBetween(Window.unboundedPreceding, -1))
+    # Of clicks at one time the first decides, and the others follow it.
     begins = F.col("before").isNull() | (F.col("timestamp") - F.col("before") >= gap)
-    return (clicks.withColumn("slice", window_start("timestamp", SLICE_S)).withColumn("before", before)
+    sliced = clicks.select("user_id", "item_id", "behavior", "timestamp", window_start("timestamp", SLICE_S).alias("slice"))
+    return (parted(sliced, ["user_id", "slice"], clicks.count()).withColumn("before", F.lag("timestamp").over(own))
             .withColumn("piece", F.max(F.when(begins, F.col("timestamp"))).over(
-                own.rangeBetween(Window.unboundedPreceding, 0))).drop("before"))
+                own.rowsBetween(Window.unboundedPreceding, 0))).drop("before"))
 
 
 def user_sessions(clicks: DataFrame, gap: int = SESSION_GAP_S) -> DataFrame:
