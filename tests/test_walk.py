@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from eventide.operators.udf import ordered_fold
-from eventide.operators.walk import Steps
+from eventide.operators.walk import Steps, _runs
 from eventide.plans import alarms, custom
 from eventide.sources.tables import SENSOR_READINGS
 
@@ -121,6 +122,20 @@ def test_smoothing_does_not_depend_on_segments(spark):
     assert one == {k: (n, level.expected) for k, (n, level) in many.items()}
 
 
+def test_many_keys_share_a_hand_over(spark):
+    table = spark.createDataFrame([(k, f"s{k // 2}", 0, 1.0, 70_000 * k) for k in range(3000)], SENSOR_READINGS)
+    found, last = alarms.walk(table, "id", ["received_ms", "seq"], alarms.SilenceAlarm(), "set_ms long, fired_ms long")
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "GroupsInPandas" not in plan  # these start anew for every key
+    assert found.count() == last.count() == 1500
+
+
+def test_runs_go_over_batches_and_nulls():
+    frames = [pd.DataFrame({"k": k, "s": s}) for k, s in (
+        ([None, None], [0, 0]), ([None, "a"], [0, 0]), (["a", "a"], [0, 1]), ([], []), (["a"], [1]))]
+    assert [(by, len(rows)) for by, rows in _runs(iter(frames), "k", "s")] == [((None, 0), 3), (("a", 0), 2), (("a", 1), 2)]
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], SENSOR_READINGS)
     assert alarms.sensor_rising_alerts(table).collect() == custom.smoothed_temperatures(table).collect() == []
