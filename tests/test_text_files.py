@@ -50,3 +50,14 @@ def test_arriving_lines_keep_their_numbers(spark, tmp_path):
     query.awaitTermination(60)
     got = spark.read.parquet(str(tmp_path / "out")).orderBy(F.col("seq"))
     assert [tuple(r) for r in got.collect()] == [(5, "a\tb"), (7, None), (9, "")]
+
+
+def test_numbering_moves_no_lines(spark, tmp_path):
+    (tmp_path / "1.txt").write_text("a\nb\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = numbered_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
