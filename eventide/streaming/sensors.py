@@ -36,7 +36,8 @@ def start_arrival_windows(readings: DataFrame, out: str, checkpoint: str, slice_
         slices = with_temperature(batch).groupBy("id", window_start("received_ms", slice_ms)).agg(
             F.min_by(F.struct(*READING), F.struct("temperature", "received_ms", "seq")).alias("coldest"),
             F.max_by(F.struct(*READING), arrival).alias("latest"))
-        deciding = slices.select(F.explode(F.array("coldest", "latest")).alias("r")).select("r.*")
+        # In slices of few readings both are often the same one.
+        deciding = slices.select(F.explode(F.array_distinct(F.array("coldest", "latest"))).alias("r")).select("r.*")
         write_batch(deciding, out, "deciding", batch_id)
 
     return _sink(readings, per_batch, checkpoint, "append", trigger)
