sensor_window_latest_stream: read each batch of readings once

Symptom: every batch was read from its files three times, and the search for firing rows ran again for each result that needed it.
Evidence: with 2.4 million readings in four batches the query read 19.2 million rows, 7.2 million of them to lay out the files of the replay; it shuffled 288 MB and took 4728 CPU seconds per GB.
Fix: keep a batch's needed columns while its rows are classified, search firing rows once in one row per time, fold corrections into the same aggregate as the other rows, and compare old and new table rows for the log in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2244 -> 1795 s, shuffle 3.55 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 10.85 -> 7.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 5767 -> 4918 s, shuffle 21.80 -> 17.82 GB, spill 0.00 -> 0.00 GB, read 77.82 -> 52.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2257 -> 1929 s, shuffle 3.50 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 10.66 -> 7.00 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -86,8 +86,10 @@ class LiveTable:
         now = index | dict.fromkeys(touched, version)
         if self.log:
             after = self._rows(dict.fromkeys(touched, version))
-            (old.exceptAll(after).withColumn("is_add", F.lit(False))
-             .unionByName(after.exceptAll(old).withColumn("is_add", F.lit(True)))
+            # A row that is in both cancels out.
+            both = old.withColumn("__more", F.lit(-1)).unionByName(after.withColumn("__more", F.lit(1)))
+            (both.groupBy(*old.columns).agg(F.sum("__more").alias("__more")).where(F.col("__more") != 0)
+             .select(*old.columns, (F.col("__more") > 0).alias("is_add"))
              .write.mode("overwrite").parquet(f"{self.root}/log/version={version}"))
         (self.spark.createDataFrame([(b, v, self.buckets) for b, v in now.items()], "bucket int, written long, buckets int")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/index/version={version}"))

@@ -124,41 +124,39 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
     spark = readings.sparkSession
     retention = StateRetention(out, ["windows", "clock"])
 
+    def least(column: str, cls: str):
+        return F.min(F.when(F.col("cls") == cls, F.col(column)))
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         clock = _scalar(read_state(spark, out, "clock", batch_id - 1, CLOCK_MS), "max_ms")
         state = read_state(spark, out, "windows", batch_id - 1, SENSOR_WINDOWS)
-        r = (batch.where(F.col("temperature").isNotNull())
-             .select("seq", "id", "timestamp", "temperature",
-                     (F.col("timestamp") * 1000).alias("t_ms")))
-        bounds = order_bounds(r, "seq")
-        r = prefix_scan(r, "seq", [Agg("before", "max", "t_ms")], exclusive=True, bounds=bounds)
+        batch = batch.persist()
+        bounds = order_bounds(batch, "seq")
+        r = prefix_scan(batch, "seq", [Agg("before", "max", "t_ms")], exclusive=True, bounds=bounds)
         r = r.withColumn("wm", F.greatest(F.lit(clock).cast("long"), F.col("before")) - delay_ms)
         r = r.withColumn("window_start", window_start("timestamp", size_s))
         r = r.withColumn("last", (F.col("window_start") + size_s) * 1000 - 1)
-        r = r.withColumn("cls", classify(F.col("wm"), F.col("last"), lateness_ms)).persist()
+        r = r.withColumn("cls", classify(F.col("wm"), F.col("last"), lateness_ms)).drop("before", "wm").persist()
         write_batch(r.where(F.col("cls") == LATE).select("seq", "id", "timestamp", "temperature"),
                     out, "late", batch_id)
-        # on-time rows join the window's state
-        on = r.where(F.col("cls") == ON_TIME).groupBy("id", "window_start", "last").agg(
-            F.min("timestamp").alias("on_ts"), F.min("temperature").alias("on_temp"))
-        merged = state.unionByName(
-            on.select("id", "window_start", "last", "on_ts", "on_temp",
-                      F.lit(None).cast("long").alias("acc_ts"),
-                      F.lit(None).cast("double").alias("acc_temp"),
-                      F.lit(False).alias("fired")))
+        batch.unpersist()
+        # accepted rows join the window's state; corrections stay apart until they are emitted
+        new = r.where(F.col("cls") != LATE).groupBy("id", "window_start", "last").agg(
+            least("timestamp", ON_TIME).alias("on_ts"), least("temperature", ON_TIME).alias("on_temp"),
+            least("timestamp", CORRECTION).alias("c_ts"), least("temperature", CORRECTION).alias("c_temp"))
+        merged = state.unionByName(new.withColumn("fired", F.lit(False)), allowMissingColumns=True)
         merged = merged.groupBy("id", "window_start", "last").agg(
-            F.min("on_ts").alias("on_ts"), F.min("on_temp").alias("on_temp"),
-            F.min("acc_ts").alias("acc_ts"), F.min("acc_temp").alias("acc_temp"),
-            F.max("fired").alias("fired")).persist()
+            *[F.min(c).alias(c) for c in ("on_ts", "on_temp", "acc_ts", "acc_temp", "c_ts", "c_temp")],
+            F.max("fired").alias("fired")).withColumn("x", F.col("last") + delay_ms).persist()
         # firings: unfired windows with on-time rows whose threshold a row of this batch reaches
-        pending = merged.where(F.col("on_ts").isNotNull() & ~F.col("fired")).withColumn(
-            "x", F.col("last") + delay_ms)
-        fire = first_reaching(r, "t_ms", pending.select("x"), "x")
-        fired = pending.join(fire, "x").where(F.col("fire_seq").isNotNull())
-        emissions = fired.select("id", "window_start", F.col("on_ts").alias("min_timestamp"),
-                                 F.col("on_temp").alias("min_temperature"),
-                                 F.col("fire_seq").alias("emit_seq"),
-                                 F.lit(False).alias("is_correction"))
+        waiting = F.col("on_ts").isNotNull() & ~F.col("fired")
+        times = r.groupBy("t_ms").agg(F.min("seq").alias("seq")).persist()
+        fire = first_reaching(times, "t_ms", merged.where(waiting).select("x"), "x").persist()
+        windows = merged.join(fire, "x", "left")
+        fires = waiting & F.col("fire_seq").isNotNull()
+        emissions = windows.where(fires).select(
+            "id", "window_start", F.col("on_ts").alias("min_timestamp"), F.col("on_temp").alias("min_temperature"),
+            F.col("fire_seq").alias("emit_seq"), F.lit(False).alias("is_correction"))
         # corrections: running minimum over everything the window accumulated so far
         corr = r.where(F.col("cls") == CORRECTION).select("seq", "id", "window_start",
                                                           "timestamp", "temperature")
@@ -176,28 +174,24 @@ def start_sensor_late(readings: DataFrame, out: str, checkpoint: str, size_s: in
         if latest is not None:
             latest.upsert(as_window_changes(spark.read.parquet(batch_path(out, "emissions", batch_id))), batch_id)
         # new state: corrections folded in, fired flags set, expired windows dropped
-        corr_mins = r.where(F.col("cls") == CORRECTION).groupBy("id", "window_start").agg(
-            F.min("timestamp").alias("c_ts"), F.min("temperature").alias("c_temp"))
-        fired_keys = fired.select("id", "window_start", F.lit(True).alias("now_fired"))
-        batch_max = _scalar(r.agg(F.max("t_ms").alias("m")), "m")
+        batch_max = _scalar(times.agg(F.max("t_ms").alias("m")), "m")
         new_clock = max([t for t in (clock, batch_max) if t is not None], default=None)
-        nxt = (merged.join(corr_mins, ["id", "window_start"], "full")
-               .join(fired_keys, ["id", "window_start"], "left"))
-        nxt = nxt.select(
-            "id", "window_start",
-            F.coalesce("last", (F.col("window_start") + size_s) * 1000 - 1).alias("last"),
-            "on_ts", "on_temp",
+        nxt = windows.select(
+            "id", "window_start", "last", "on_ts", "on_temp",
             F.least("acc_ts", "c_ts").alias("acc_ts"), F.least("acc_temp", "c_temp").alias("acc_temp"),
-            (F.coalesce("fired", F.lit(False)) | F.coalesce("now_fired", F.lit(False))).alias("fired"))
+            # windows without a sensor id are never marked and fire again with every batch
+            (F.col("fired") | (fires & F.col("id").isNotNull())).alias("fired"))
         if new_clock is not None:
             nxt = nxt.where(F.lit(new_clock - delay_ms) < F.col("last") + lateness_ms)
         write_batch(nxt, out, "windows", batch_id)
         write_batch(spark.createDataFrame([(new_clock,)], CLOCK_MS), out, "clock", batch_id)
         retention.wrote(batch_id)
-        r.unpersist()
-        merged.unpersist()
+        for df in (fire, times, merged, r):
+            df.unpersist()
 
-    return _start(readings, per_batch, checkpoint, trigger)
+    counted = readings.where(F.col("temperature").isNotNull()).select(
+        "seq", "id", "timestamp", "temperature", (F.col("timestamp") * 1000).alias("t_ms"))
+    return _start(counted, per_batch, checkpoint, trigger)
 
 
 # --- table windows ------------------------------------------------------------------------------

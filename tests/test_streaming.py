@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventide.plans import events, sales
-from eventide.sources.tables import CATEGORY_SALES, TEXT_LINES
+from eventide.sources.tables import CATEGORY_SALES, SENSOR_READINGS, TEXT_LINES
 from eventide.streaming import simple, stateful
 from eventide.streaming.runner import read_outputs, write_batch
 
@@ -78,7 +78,6 @@ def test_json_event_stream_equals_batch(spark, tmp_path):
 
 
 def test_trace_a_as_a_stream(spark, tmp_path):
-    from eventide.sources.tables import SENSOR_READINGS
     from tests import fixtures as fx
     rows = [(i + 1, f"sensor_{n}", fx.TRACE_A_BASE + off, temp, (fx.TRACE_A_BASE + off) * 1000)
             for i, (n, off, temp) in enumerate(fx.TRACE_A)]
@@ -95,6 +94,31 @@ def test_trace_a_as_a_stream(spark, tmp_path):
     assert sorted(r.seq for r in read_outputs(spark, out, "late").collect()) == fx.TRACE_A_LATE
 
 
+def test_sensor_windows_read_each_batch_once(spark, tmp_path):
+    # Made-up readings; one sensor has no id, and its fired window stays open for the next batch.
+    rows = [(1, None, 0, 5.0, 0), (2, "a", 20, 1.0, 0), (3, "a", 4, None, 0), (4, "a", 5, 3.0, 0),
+            (5, "a", 21, 2.0, 0), (6, "a", 1, 4.0, 0), (7, None, 2, 6.0, 0), (8, "a", 40, 1.0, 0)]
+    watched, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _write_parts(spark, rows, SENSOR_READINGS, watched, 2)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(sensor):
+        read.add(1)
+        return sensor
+    stream = (spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1)
+              .parquet(watched).withColumn("id", counted("id")))
+    query = stateful.start_sensor_late(stream, out, ckpt)
+    query.awaitTermination(180)
+    assert query.exception() is None
+    found = read_outputs(spark, out, "emissions").select(
+        "emit_seq", "id", "window_start", "min_timestamp", "min_temperature", "is_correction").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (2, None, 0, 0, 5.0, False), (4, "a", 0, 5, 3.0, True), (5, None, 0, 0, 5.0, False),
+        (6, "a", 0, 1, 3.0, True), (7, None, 0, 2, 6.0, True), (8, "a", 15, 20, 1.0, False)]
+    assert read.value == 7  # the readings with a temperature
+
+
 def test_mark_join_stream_drops_late_marks(spark, tmp_path):
     from eventide.plans import marks
     from eventide.sources.tables import MARKS
