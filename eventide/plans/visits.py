@@ -10,38 +10,32 @@ from eventide.operators.windows import window_start
 from eventide.sources.tables import clicks as read_clicks
 
 SESSION_GAP_S = 1800
-#: Sessions are first cut inside slices of this length, so a very busy user is spread over tasks.
-SLICE_S = 3600
-
-
-def _pieces(clicks: DataFrame, gap: int) -> DataFrame:
-    """Clicks with the start of their piece: a session as far as it lies in one slice of time."""
-    own = Window.partitionBy("user_id", "slice").orderBy("timestamp")
-    # Of clicks at one time the first decides, and the others follow it.
-    begins = F.col("before").isNull() | (F.col("timestamp") - F.col("before") >= gap)
-    sliced = clicks.select("user_id", "item_id", "behavior", "timestamp", window_start("timestamp", SLICE_S).alias("slice"))
-    return (parted(sliced, ["user_id", "slice"], clicks.count()).withColumn("before", F.lag("timestamp").over(own))
-            .withColumn("piece", F.max(F.when(begins, F.col("timestamp"))).over(
-                own.rowsBetween(Window.unboundedPreceding, 0))).drop("before"))
+#: Clicks that one task holds at a time.
+CLICKS_A_TASK = 500_000
 
 
 def user_sessions(clicks: DataFrame, gap: int = SESSION_GAP_S) -> DataFrame:
     """Visits of each user, cut where ``gap`` seconds or more pass without a click.
 
-    Pieces of sessions are joined across slices on a table with one row for each piece, so no task
-    needs all clicks of a user.
+    Clicks in one slice of time as long as the gap are less than the gap apart, so they belong to one
+    visit.  Only slices are put in order, with one row for each slice of a user, and no task needs all
+    clicks of a user.
     """
-    pieces = _pieces(clicks, gap)
-    key = ["user_id", "slice", "piece"]
-    user = Window.partitionBy("user_id").orderBy("piece")
-    begins = F.col("before").isNull() | (F.col("piece") - F.col("before") >= gap)
-    sessions = (pieces.groupBy(*key).agg(F.max("timestamp").alias("last"))
-                .withColumn("before", F.lag("last").over(user))
-                .select(*key, F.max(F.when(begins, F.col("piece"))).over(user).alias("session_start")))
-    items = pieces.groupBy(*key, "item_id").agg(
+    def dealt(df: DataFrame, *keys: str) -> DataFrame:
+        return parted(df, list(keys), rows, CLICKS_A_TASK)
+
+    rows = clicks.count()
+    sliced = dealt(clicks.select("user_id", "item_id", "behavior", "timestamp",
+                                 window_start("timestamp", max(gap, 1)).alias("slice")), "user_id", "slice")
+    user = Window.partitionBy("user_id").orderBy("slice")
+    begins = F.col("before").isNull() | (F.col("first") - F.col("before") >= gap)
+    slices = sliced.groupBy("user_id", "slice").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    sessions = (dealt(slices, "user_id").withColumn("before", F.lag("last").over(user))
+                .select("user_id", "slice", F.max(F.when(begins, F.col("first"))).over(user).alias("session_start")))
+    items = sliced.join(sessions, ["user_id", "slice"]).groupBy("user_id", "slice", "session_start", "item_id").agg(
         F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("behavior") == "pv").alias("views"), F.count_if(F.col("behavior") == "buy").alias("buys"))
-    return items.join(sessions, key).groupBy("user_id", "session_start").agg(
+    return dealt(items, "user_id", "session_start", "item_id").groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("events").alias("event_count"), F.sum("views").alias("page_views"),
         F.sum("buys").alias("purchases"), F.countDistinct("item_id").alias("item_count"))
 
